@@ -139,7 +139,7 @@ def exact_quantiles(
     wanted = targets.select(*keys, "_q", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_rank")).distinct()
 
     # Which block holds each wanted rank: a join between two small tables.
-    wanted_blocks = wanted.join(block_tot, keys).where(
+    wanted_blocks = (wanted.join(block_tot, keys) if keys else wanted.crossJoin(block_tot)).where(
         (F.col("_rank") >= F.col("_block_start"))
         & (F.col("_rank") < F.col("_block_start") + F.col("_block_weight"))
     ).select(*keys, "_q", "_rank", "_block")
