@@ -15,6 +15,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("quarry-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
