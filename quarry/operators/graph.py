@@ -113,3 +113,145 @@ def modularity(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return m.crossJoin(communities).crossJoin(q).select(
         "edges", "communities", F.coalesce("modularity", F.lit(0.0)).alias("modularity")
     )
+
+
+def _bfs_levels(adj: DataFrame, sources: DataFrame) -> list[DataFrame]:
+    """Shortest-path levels from every source at once.
+
+    Returns one DataFrame per distance ``(s, v, sigma)`` where sigma counts
+    shortest s-v paths.  In an undirected graph the neighbours of level k lie
+    in levels k-1, k or k+1, so the next level is the neighbours of level k
+    minus levels k-1 and k: no ever-growing visited set is joined.
+    """
+    level = cut_lineage(sources.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(1.0).alias("sigma")))
+    levels = [level]
+    previous = None
+    while True:
+        reached = (
+            level.join(adj.withColumnRenamed("src", "v"), "v")
+            .groupBy("s", F.col("dst").alias("v"))
+            .agg(F.sum("sigma").alias("sigma"))
+        )
+        seen = level.select("s", "v") if previous is None else level.select("s", "v").union(previous.select("s", "v"))
+        nxt = cut_lineage(reached.join(seen, ["s", "v"], "left_anti"))
+        if nxt.isEmpty():
+            break
+        previous, level = level, nxt
+        levels.append(level)
+    return levels
+
+
+def edge_credits(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Brandes' dependency accumulation summed over the given sources.
+
+    Returns ``(node_a, node_b, credit)``: the sum over sources s and targets t of
+    the fraction of shortest s-t paths through the edge.  Over all sources
+    every unordered pair is counted twice.
+    """
+    adj = both_directions(without_self_loops(edges))
+    levels = _bfs_levels(adj, sources)
+    credits = None
+    delta = None
+    for k in range(len(levels) - 1, 0, -1):
+        below = levels[k].select("s", F.col("v").alias("w"), F.col("sigma").alias("_sw"))
+        if delta is not None:
+            below = below.join(delta.withColumnRenamed("v", "w"), ["s", "w"], "left")
+        else:
+            below = below.withColumn("_delta", F.lit(0.0))
+        below = below.withColumn("_delta", F.coalesce("_delta", F.lit(0.0)))
+        above = levels[k - 1].select("s", "v", F.col("sigma").alias("_sv"))
+        linked = below.join(adj.select(F.col("src").alias("w"), F.col("dst").alias("v")), "w").join(above, ["s", "v"])
+        c = linked.select(
+            "s", "v", "w", (F.col("_sv") / F.col("_sw") * (1 + F.col("_delta"))).alias("_c")
+        )
+        c = cut_lineage(c)
+        delta = c.groupBy("s", "v").agg(F.sum("_c").alias("_delta"))
+        per_edge = c.groupBy(F.least("v", "w").alias("node_a"), F.greatest("v", "w").alias("node_b")).agg(F.sum("_c").alias("credit"))
+        credits = per_edge if credits is None else credits.unionByName(per_edge)
+    if credits is None:
+        return edges.sparkSession.createDataFrame([], "node_a string, node_b string, credit double")
+    return credits.groupBy("node_a", "node_b").agg(F.sum("credit").alias("credit"))
+
+
+def edge_betweenness(edges: DataFrame) -> DataFrame:
+    """Exact unnormalised edge betweenness of the simple graph (self-loops dropped)."""
+    simple = without_self_loops(edges)
+    credits = edge_credits(simple, graph_nodes(simple))
+    return simple.join(credits, ["node_a", "node_b"], "left").select(
+        "node_a", "node_b", (F.coalesce("credit", F.lit(0.0)) / 2).alias("betweenness")
+    )
+
+
+def approx_edge_betweenness(edges: DataFrame, fraction: float, seed: int = 7) -> DataFrame:
+    """Edge betweenness estimated from shortest paths of a hash-sampled set of sources.
+
+    Credits from the sampled sources are scaled by (nodes / sampled sources),
+    an unbiased estimate of the exact value; cost falls in proportion.
+    """
+    simple = without_self_loops(edges)
+    nodes = graph_nodes(simple)
+    bucket = F.pmod(F.xxhash64(F.col("node"), F.lit(seed)), F.lit(1_000_000))
+    sampled = nodes.where(bucket < F.lit(int(fraction * 1_000_000)))
+    counts = nodes.agg(F.count(F.lit(1)).alias("_n")).crossJoin(sampled.agg(F.count(F.lit(1)).alias("_k")))
+    credits = edge_credits(simple, sampled)
+    scale = F.when(F.col("_k") > 0, F.col("_n") / F.col("_k")).otherwise(F.lit(0.0))
+    return (
+        simple.join(credits, ["node_a", "node_b"], "left")
+        .crossJoin(F.broadcast(counts))
+        .select("node_a", "node_b", (F.coalesce("credit", F.lit(0.0)) * scale / 2).alias("betweenness"), F.col("_k").alias("sources"))
+    )
+
+
+def _significant(v, digits: int = 9):
+    """``v`` rounded to ``digits`` significant digits (0 stays 0)."""
+    e = F.floor(F.log10(F.abs(v))) - (digits - 1)
+    return F.when(v == 0, F.lit(0.0)).otherwise(F.round(v / F.pow(F.lit(10.0), e)) * F.pow(F.lit(10.0), e))
+
+
+def _connected(edges: DataFrame, a, b) -> bool:
+    """Whether ``b`` is reachable from ``a`` (single-source breadth-first search)."""
+    spark = edges.sparkSession
+    adj = both_directions(edges)
+    schema = edges.schema["node_a"].dataType.simpleString()
+    frontier = spark.createDataFrame([(a,)], f"v {schema}")
+    seen = frontier
+    while True:
+        nxt = frontier.join(adj.withColumnRenamed("src", "v"), "v").select(F.col("dst").alias("v")).distinct()
+        nxt = cut_lineage(nxt.join(seen, "v", "left_anti"))
+        if nxt.isEmpty():
+            return False
+        if not nxt.where(F.col("v") == F.lit(b)).isEmpty():
+            return True
+        seen = cut_lineage(seen.union(nxt))
+        frontier = nxt
+
+
+def girvan_newman_split(edges: DataFrame, max_removals: int = 100000) -> DataFrame:
+    """First Girvan-Newman split: ``(node, community)``.
+
+    Repeatedly removes the edge of highest exact betweenness (values equal to 9
+    significant digits tie; the smallest (node_a, node_b) goes first) until the
+    number of components rises, which happens exactly when the removed edge's
+    ends are no longer connected.  Communities are named by their smallest node.
+    """
+    nodes = graph_nodes(edges)
+    current = cut_lineage(without_self_loops(edges).select("node_a", "node_b"))
+    for _ in range(max_removals):
+        if current.isEmpty():
+            break
+        eb = edge_betweenness(current)
+        top = eb.orderBy(_significant(F.col("betweenness")).desc(), "node_a", "node_b").select("node_a", "node_b").first()
+        current = cut_lineage(current.where(~((F.col("node_a") == F.lit(top.node_a)) & (F.col("node_b") == F.lit(top.node_b)))))
+        if not _connected(current, top.node_a, top.node_b):
+            break
+    labels = connected_components(current, nodes)
+    return labels.select("node", F.col("component").alias("community"))
+
+
+def community_sizes(labels: DataFrame) -> DataFrame:
+    """``(community, size, rank)``: sizes descending, ties by community id."""
+    from pyspark.sql import Window
+
+    sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    w = Window.orderBy(F.col("size").desc(), F.col("community"))
+    return sizes.withColumn("rank", F.row_number().over(w).cast("int"))
