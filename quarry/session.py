@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "quarry", master: str | None = None) -> SparkSession:
-    """Session with the settings the jobs are tuned for (AQE on, UI off)."""
+    """Session with the settings the jobs are tuned for (AQE on, UI off, RocksDB state store)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -17,6 +17,10 @@ def build_session(app_name: str = "quarry", master: str | None = None) -> SparkS
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 
