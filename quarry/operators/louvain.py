@@ -1,15 +1,22 @@
 """Louvain community detection (Blondel et al., 2008) as Spark jobs.
 
-Each level runs local-moving rounds: every node computes, from its
-neighbours' communities, the modularity gain of joining each neighbouring
-community and moves to the best one.  Moving all nodes at once can make
-neighbours swap back and forth, so a round moves only a hash-chosen half of
-the nodes, and a round is kept only when modularity rises.  The level's
-communities are then contracted into weighted nodes (a ``groupBy``) and the
-next level starts.  All state is checkpointed per round.
-
-The result is deterministic for a given seed; node visiting order in the
-single-machine algorithm is random, so partitions differ but are judged by
+A level repeats parallel local-moving rounds.  In a round every node scores
+each neighbouring community c by ``k_in(c) - tot(c) * k / 2m`` (the
+modularity gain of joining c, up to a constant factor) against staying put,
+and moves to the best community when that gains.  All nodes decide at once,
+so three rules keep the rounds from undoing each other: of two neighbours
+that both want to move only the one with the larger gain moves, so the nodes
+moving in one round are never adjacent; a node alone in its community moves
+to another lone node's community only if that id is smaller (Lu, Halappanavar
+and Kalyanaraman, 2015); and a round whose moves do not raise modularity is
+retried with only a hash-chosen half of the nodes allowed to move; if that
+fails too the level ends.  Each round is one
+checkpointed proposal and one aggregate that returns the number of moves and
+the new modularity.  The level's communities are then contracted into
+weighted nodes (a ``groupBy``) and the next level starts.
+
+The result is deterministic; the single-machine algorithm visits nodes in a
+random order, so partitions differ between implementations and are judged by
 modularity.
 """
 
@@ -21,11 +28,12 @@ from pyspark.sql import functions as F
 from quarry.operators.graph import graph_nodes, without_self_loops
 from quarry.session import cut_lineage
 
-MIN_GAIN = 1e-12
+# A level stops when a round raises modularity by less than this.
+MIN_GAIN = 1e-7
 
 
-def _weighted_adjacency(g: DataFrame) -> DataFrame:
-    """``(u, v, w)`` both ways for ``u != v``; self-loops once as ``(u, u, 2w)``."""
+def _adjacency(g: DataFrame) -> DataFrame:
+    """``(u, v, w)`` both ways for ``u != v``; a self-loop of weight w once as ``(u, u, 2w)``."""
     loops = g.where(F.col("a") == F.col("b")).select(F.col("a").alias("u"), F.col("b").alias("v"), (2 * F.col("w")).alias("w"))
     other = g.where(F.col("a") != F.col("b"))
     return other.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").union(
@@ -33,82 +41,118 @@ def _weighted_adjacency(g: DataFrame) -> DataFrame:
     ).union(loops)
 
 
-def _modularity(adj: DataFrame, degree: DataFrame, comm: DataFrame, m2: float) -> float:
-    cu = comm.select(F.col("u"), F.col("c").alias("_cu"))
-    cv = comm.select(F.col("u").alias("v"), F.col("c").alias("_cv"))
-    inside = adj.join(cu, "u").join(cv, "v").where(F.col("_cu") == F.col("_cv")).agg(F.sum("w")).first()[0] or 0.0
-    tot = degree.join(comm, "u").groupBy("c").agg(F.sum("k").alias("_t"))
-    spread = tot.agg(F.sum(F.col("_t") * F.col("_t"))).first()[0] or 0.0
-    return inside / m2 - spread / (m2 * m2)
+def _propose(adj: DataFrame, nodes: DataFrame, m2: float, active) -> DataFrame:
+    """New ``(u, k, c, _old)`` after one round of simultaneous moves.
+
+    ``nodes`` is ``(u, k, c)``: weighted degree and current community.
+    """
+    members = nodes.groupBy("c").agg(F.sum("k").alias("_tot"), F.count(F.lit(1)).alias("_size"))
+    links = (
+        adj.where(F.col("u") != F.col("v"))
+        .join(nodes.select(F.col("u").alias("v"), F.col("c").alias("_cv")), "v")
+        .groupBy("u", "_cv")
+        .agg(F.sum("w").alias("_kin"))
+    )
+    me = nodes.join(members, "c").select("u", "k", "c", "_tot", "_size")
+    own = me.join(links.withColumnRenamed("_cv", "c"), ["u", "c"], "left").select(
+        "u",
+        "k",
+        "c",
+        "_size",
+        (F.coalesce("_kin", F.lit(0.0)) - (F.col("_tot") - F.col("k")) * F.col("k") / m2).alias("_stay"),
+    )
+    options = (
+        links.join(members.withColumnRenamed("c", "_cv").withColumnRenamed("_size", "_size_cv"), "_cv")
+        .join(own, "u")
+        .where(F.col("_cv") != F.col("c"))
+        # A lone node joins another lone node only if that node's id is smaller.
+        .where(~((F.col("_size") == 1) & (F.col("_size_cv") == 1) & (F.col("_cv") > F.col("c"))))
+        .select("u", "_cv", (F.col("_kin") - F.col("_tot") * F.col("k") / m2).alias("_gain"), "_stay")
+    )
+    best = options.groupBy("u").agg(
+        # Highest gain; equal gains go to the smallest community id.
+        F.min(F.struct((-F.col("_gain")).alias("_neg"), F.col("_cv"))).alias("_best"),
+        F.first("_stay").alias("_stay"),
+    )
+    wanting = best.where(active & (-F.col("_best._neg") > F.col("_stay") + 1e-12)).select(
+        "u", F.col("_best._cv").alias("_new"), (-F.col("_best._neg") - F.col("_stay")).alias("_delta")
+    )
+    # Of two neighbours that both want to move, only the one with the larger
+    # gain (then the smaller id) moves this round.
+    rank = F.struct(F.col("_delta"), (-F.xxhash64(F.col("u"))).alias("_h"))
+    rivals = (
+        wanting.select(F.col("u").alias("v"), rank.alias("_rv"))
+        .join(adj.where(F.col("u") != F.col("v")).select("u", "v"), "v")
+        .groupBy("u")
+        .agg(F.max("_rv").alias("_rival"))
+    )
+    moves = (
+        wanting.join(rivals, "u", "left")
+        .where(F.col("_rival").isNull() | (rank > F.col("_rival")))
+        .select("u", "_new")
+    )
+    return nodes.join(moves, "u", "left").select(
+        "u", "k", F.coalesce("_new", "c").alias("c"), F.col("c").alias("_old")
+    )
+
 
+def _modularity_and_moves(adj: DataFrame, proposal: DataFrame, m2: float) -> tuple[float, int]:
+    """Modularity of the proposal's communities and the number of nodes that moved, in one job."""
+    cu = proposal.select("u", F.col("c").alias("_cu"))
+    cv = proposal.select(F.col("u").alias("v"), F.col("c").alias("_cv"))
+    inside = (
+        adj.join(cu, "u").join(cv, "v").where(F.col("_cu") == F.col("_cv"))
+        .agg(F.sum("w").alias("x"))
+        .select(F.coalesce("x", F.lit(0.0)).alias("_inside"))
+    )
+    spread = (
+        proposal.groupBy("c").agg(F.sum("k").alias("_t"))
+        .agg(F.sum(F.col("_t") * F.col("_t")).alias("x"))
+        .select(F.coalesce("x", F.lit(0.0)).alias("_spread"))
+    )
+    moved = proposal.agg(F.count_if(F.col("c") != F.col("_old")).alias("_moved"))
+    row = inside.crossJoin(spread).crossJoin(moved).first()
+    return row["_inside"] / m2 - row["_spread"] / (m2 * m2), int(row["_moved"])
 
-def _local_moving(g: DataFrame, max_rounds: int, seed: int) -> tuple[DataFrame, bool]:
-    """One level of local moving; returns ``(u, c)`` and whether any node moved."""
-    adj = cut_lineage(_weighted_adjacency(g))
-    degree = cut_lineage(adj.groupBy("u").agg(F.sum("w").alias("k")))
-    m2 = degree.agg(F.sum("k")).first()[0] or 0.0
-    comm = cut_lineage(degree.select("u", F.col("u").alias("c")))
+
+def _one_level(g: DataFrame, max_rounds: int, seed: int) -> tuple[DataFrame, bool]:
+    """Local moving on the weighted graph ``(a, b, w)``; returns ``(u, c)`` and whether it improved."""
+    adj = cut_lineage(_adjacency(g))
+    nodes = cut_lineage(adj.groupBy("u").agg(F.sum("w").alias("k")).select("u", "k", F.col("u").alias("c")))
+    m2 = adj.agg(F.sum("w")).first()[0] or 0.0
     if m2 == 0:
-        return comm, False
-    best_q = _modularity(adj, degree, comm, m2)
-    moved_any = False
-    idle = 0
+        return nodes.select("u", "c"), False
+    start_q, _ = _modularity_and_moves(adj, nodes.withColumn("_old", F.col("c")), m2)
+    best_q = start_q
     for r in range(max_rounds):
-        tot = comm.join(degree, "u").groupBy("c").agg(F.sum("k").alias("_tot"))
-        links = (
-            adj.where(F.col("u") != F.col("v"))
-            .join(comm.select(F.col("u").alias("v"), F.col("c").alias("_cv")), "v")
-            .groupBy("u", "_cv")
-            .agg(F.sum("w").alias("_kin"))
-        )
-        me = comm.join(degree, "u")
-        own = me.join(links.withColumnRenamed("_cv", "c"), ["u", "c"], "left").join(tot, "c").select(
-            "u",
-            F.col("c").alias("_own"),
-            "k",
-            (F.coalesce("_kin", F.lit(0.0)) - (F.col("_tot") - F.col("k")) * F.col("k") / m2).alias("_stay"),
-        )
-        options = (
-            links.join(tot.withColumnRenamed("c", "_cv"), "_cv")
-            .join(own, "u")
-            .where(F.col("_cv") != F.col("_own"))
-            .select("u", "_cv", (F.col("_kin") - F.col("_tot") * F.col("k") / m2).alias("_gain"), "_stay")
-        )
-        best = options.groupBy("u").agg(
-            # Highest gain; equal gains go to the smallest community id.
-            F.min(F.struct((-F.col("_gain")).alias("_neg"), F.col("_cv"))).alias("_best"),
-            F.first("_stay").alias("_stay"),
-        )
-        active = F.pmod(F.xxhash64(F.col("u"), F.lit(seed + r)), F.lit(2)) == 0
-        moves = best.where(active & (-F.col("_best._neg") > F.col("_stay") + MIN_GAIN)).select("u", F.col("_best._cv").alias("_new"))
-        proposal = cut_lineage(
-            comm.join(moves, "u", "left").select("u", F.coalesce("_new", "c").alias("c"))
-        )
-        changed = proposal.join(comm.withColumnRenamed("c", "_old"), "u").where(F.col("c") != F.col("_old")).count()
-        if changed == 0:
-            idle += 1
-            if idle >= 2:
+        accepted = False
+        for half in (False, True):
+            active = F.lit(True) if not half else F.pmod(F.xxhash64(F.col("u"), F.lit(seed + r)), F.lit(2)) == 0
+            proposal = cut_lineage(_propose(adj, nodes, m2, active))
+            q, moved = _modularity_and_moves(adj, proposal, m2)
+            if moved == 0:
                 break
-            continue
-        q = _modularity(adj, degree, proposal, m2)
-        if q > best_q + MIN_GAIN:
-            best_q, comm, moved_any, idle = q, proposal, True, 0
-        else:
-            idle += 1
-            if idle >= 2:
+            if q > best_q + MIN_GAIN:
+                nodes, best_q, accepted = proposal.select("u", "k", "c"), q, True
                 break
-    return comm, moved_any
+        if not accepted:
+            break
+    return nodes.select("u", "c"), best_q > start_q + MIN_GAIN
+
 
+def louvain(edges: DataFrame, max_levels: int = 20, max_rounds: int = 100, seed: int = 17) -> DataFrame:
+    """``(node, community)`` at resolution 1, communities named by their smallest node.
 
-def louvain(edges: DataFrame, max_levels: int = 10, max_rounds: int = 30, seed: int = 17) -> DataFrame:
-    """``(node, community)`` with communities named by their smallest node."""
+    ``edges`` is an undirected ``(node_a, node_b)`` table; self-loops are
+    ignored and isolated nodes form their own community.
+    """
     nodes = graph_nodes(edges)
     simple = without_self_loops(edges)
     g = cut_lineage(simple.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.lit(1.0).alias("w")))
     membership = cut_lineage(nodes.select("node", F.col("node").alias("c")))
     for level in range(max_levels):
-        comm, moved = _local_moving(g, max_rounds, seed + 1000 * level)
-        if not moved:
+        comm, improved = _one_level(g, max_rounds, seed + 1000 * level)
+        if not improved:
             break
         membership = cut_lineage(
             membership.join(comm.select(F.col("u").alias("c"), F.col("c").alias("_next")), "c", "left")

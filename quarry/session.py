@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,4 +58,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     rounds; a reliable checkpoint survives the loss of executors.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint re-runs the plan unless its result is cached, so
+    # cache it for the duration of the write.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -113,9 +113,67 @@ def test_louvain_recovers_planted_cliques(spark):
     assert sorted(map(sorted, groups.values())) == [list(range(c * 8, c * 8 + 8)) for c in range(4)]
 
 
-def test_louvain_beats_stand_in_partition(spark, sf001):
-    edges = gj.social_graph(spark, sf001)
-    q = g.modularity(edges, louvain(edges)).first().modularity
-    stand_in = gj.partition_modularity_query(spark, sf001).first().modularity
+def sequential_louvain_modularity(pairs, seed=1):
+    """Modularity reached by single-machine Louvain with a random visiting order."""
+    import random
+
+    rng = random.Random(seed)
+    graph = defaultdict(lambda: defaultdict(float))
+    for a, b in pairs:
+        graph[a][b] += 1
+        graph[b][a] += 1
+    original = {u: dict(v) for u, v in graph.items()}
+    m2 = sum(sum(v.values()) for v in original.values())
+    member = {u: u for u in original}
+    current = original
+    while True:
+        k = {u: sum(v.values()) for u, v in current.items()}
+        comm, tot, moved, improved = {u: u for u in current}, dict(k), False, True
+        while improved:
+            improved = False
+            order = list(current)
+            rng.shuffle(order)
+            for u in order:
+                links = defaultdict(float)
+                for v, w in current[u].items():
+                    if v != u:
+                        links[comm[v]] += w
+                tot[comm[u]] -= k[u]
+                best, best_gain = comm[u], links.get(comm[u], 0.0) - tot[comm[u]] * k[u] / m2
+                for c, kin in links.items():
+                    if kin - tot[c] * k[u] / m2 > best_gain + 1e-12:
+                        best, best_gain = c, kin - tot[c] * k[u] / m2
+                tot[best] += k[u]
+                if best != comm[u]:
+                    comm[u], improved, moved = best, True, True
+        if not moved:
+            break
+        member = {n: comm[c] for n, c in member.items()}
+        contracted = defaultdict(lambda: defaultdict(float))
+        for u in current:
+            for v, w in current[u].items():
+                contracted[comm[u]][comm[v]] += w
+        current = {u: dict(v) for u, v in contracted.items()}
+    inside = sum(w for u in original for v, w in original[u].items() if member[u] == member[v])
+    totals = defaultdict(float)
+    for u in original:
+        totals[member[u]] += sum(original[u].values())
+    return inside / m2 - sum(t * t for t in totals.values()) / m2 / m2
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_louvain_matches_sequential_quality(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    edges = gj.social_graph(spark, path)
+    labels = gj.louvain_communities_query(spark, path)
+    q = g.modularity(edges, labels).first().modularity
+    stand_in = gj.partition_modularity_query(spark, path).first().modularity
+    pdf = pd.read_parquet(os.path.join(path, "social_edges.parquet"))
+    pairs = {(min(a, b), max(a, b)) for a, b in zip(pdf.src, pdf.dst) if a != b}
     assert q > stand_in
-    assert q > 0.3
+    assert q >= sequential_louvain_modularity(pairs) - 0.01
+    nodes = {n for pair in pdf.itertuples(index=False) for n in pair}
+    assert {r.node for r in labels.collect()} == nodes
+    sizes = gj.social_communities(labels).collect()
+    assert sum(r["size"] for r in sizes) == len(nodes)
+    assert all(r.communities == len(sizes) for r in sizes)
