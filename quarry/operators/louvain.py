@@ -4,9 +4,9 @@ A level repeats parallel local-moving rounds.  In a round every node scores
 each neighbouring community c by ``k_in(c) - tot(c) * k / 2m`` (the
 modularity gain of joining c, up to a constant factor) against staying put,
 and moves to the best community when that gains.  All nodes decide at once,
-so three rules keep the rounds from undoing each other: of two neighbours
-that both want to move only the one with the larger gain moves, so the nodes
-moving in one round are never adjacent; a node alone in its community moves
+so three rules keep the rounds from undoing each other: when one of two
+neighbours would join the community the other is leaving, only the one with
+the larger gain moves, so no pair swaps or chases the other; a node alone in its community moves
 to another lone node's community only if that id is smaller (Lu, Halappanavar
 and Kalyanaraman, 2015); and a round whose moves do not raise modularity is
 retried with only a hash-chosen half of the nodes allowed to move; if that
@@ -74,21 +74,29 @@ def _propose(adj: DataFrame, nodes: DataFrame, m2: float, active) -> DataFrame:
         F.min(F.struct((-F.col("_gain")).alias("_neg"), F.col("_cv"))).alias("_best"),
         F.first("_stay").alias("_stay"),
     )
-    wanting = best.where(active & (-F.col("_best._neg") > F.col("_stay") + 1e-12)).select(
-        "u", F.col("_best._cv").alias("_new"), (-F.col("_best._neg") - F.col("_stay")).alias("_delta")
+    wanting = (
+        best.where(active & (-F.col("_best._neg") > F.col("_stay") + 1e-12))
+        .join(nodes.select("u", "c"), "u")
+        .select(
+            "u",
+            "c",
+            F.col("_best._cv").alias("_new"),
+            F.struct((-F.col("_best._neg") - F.col("_stay")).alias("_delta"), (-F.xxhash64(F.col("u"))).alias("_h")).alias("_rank"),
+        )
     )
-    # Of two neighbours that both want to move, only the one with the larger
-    # gain (then the smaller id) moves this round.
-    rank = F.struct(F.col("_delta"), (-F.xxhash64(F.col("u"))).alias("_h"))
+    # Two neighbours conflict when one would join the community the other is
+    # leaving; of such a pair only the larger gain (then a hash order) moves.
     rivals = (
-        wanting.select(F.col("u").alias("v"), rank.alias("_rv"))
+        wanting.select(F.col("u").alias("v"), F.col("c").alias("_vc"), F.col("_new").alias("_vnew"), F.col("_rank").alias("_vrank"))
         .join(adj.where(F.col("u") != F.col("v")).select("u", "v"), "v")
+        .join(wanting, "u")
+        .where((F.col("_new") == F.col("_vc")) | (F.col("_vnew") == F.col("c")))
         .groupBy("u")
-        .agg(F.max("_rv").alias("_rival"))
+        .agg(F.max("_vrank").alias("_rival"))
     )
     moves = (
         wanting.join(rivals, "u", "left")
-        .where(F.col("_rival").isNull() | (rank > F.col("_rival")))
+        .where(F.col("_rival").isNull() | (F.col("_rank") > F.col("_rival")))
         .select("u", "_new")
     )
     return nodes.join(moves, "u", "left").select(
