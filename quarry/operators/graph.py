@@ -8,6 +8,7 @@ shared checkpoint folder, so plans stay small and survive lost executors.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,12 +119,13 @@ def modularity(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def _bfs_levels(adj: DataFrame, sources: DataFrame) -> list[DataFrame]:
     """Shortest-path levels from every source at once.
 
-    Returns one DataFrame per distance ``(s, v, sigma)`` where sigma counts
-    shortest s-v paths.  In an undirected graph the neighbours of level k lie
-    in levels k-1, k or k+1, so the next level is the neighbours of level k
-    minus levels k-1 and k: no ever-growing visited set is joined.
+    ``adj`` is ``(src, dst)`` and ``sources`` is ``(s)``.  Returns one DataFrame
+    per distance ``(s, v, sigma)`` where sigma counts shortest s-v paths.  In an
+    undirected graph the neighbours of level k lie in levels k-1, k or k+1, so
+    the next level is the neighbours of level k minus levels k-1 and k: no
+    ever-growing visited set is joined.
     """
-    level = cut_lineage(sources.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(1.0).alias("sigma")))
+    level = cut_lineage(sources.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))
     levels = [level]
     previous = None
     while True:
@@ -141,16 +143,37 @@ def _bfs_levels(adj: DataFrame, sources: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def dense_node_ids(edges: DataFrame) -> DataFrame:
+    """``(node, _id)``: a unique long id for every node, so graph searches shuffle numbers, not text.
+
+    The ids are assigned once and written with the checkpoint, so every later
+    use sees the same ids.
+    """
+    return cut_lineage(graph_nodes(edges).withColumn("_id", F.monotonically_increasing_id()))
+
+
 def edge_credits(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Brandes' dependency accumulation summed over the given sources.
 
     Returns ``(node_a, node_b, credit)``: the sum over sources s and targets t of
     the fraction of shortest s-t paths through the edge.  Over all sources
-    every unordered pair is counted twice.
+    every unordered pair is counted twice.  The searches run on dense long ids;
+    each level's per-path credits are cached only while that level's delta
+    and edge sums are written.
     """
-    adj = both_directions(without_self_loops(edges))
-    levels = _bfs_levels(adj, sources)
-    credits = None
+    ids = dense_node_ids(edges)
+    simple = (
+        without_self_loops(edges)
+        .join(ids.select(F.col("node").alias("node_a"), F.col("_id").alias("a")), "node_a")
+        .join(ids.select(F.col("node").alias("node_b"), F.col("_id").alias("b")), "node_b")
+    )
+    adj = cut_lineage(
+        simple.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
+            simple.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+        )
+    )
+    levels = _bfs_levels(adj, sources.join(ids, "node").select(F.col("_id").alias("s")))
+    credits = []
     delta = None
     for k in range(len(levels) - 1, 0, -1):
         below = levels[k].select("s", F.col("v").alias("w"), F.col("sigma").alias("_sw"))
@@ -161,16 +184,27 @@ def edge_credits(edges: DataFrame, sources: DataFrame) -> DataFrame:
         below = below.withColumn("_delta", F.coalesce("_delta", F.lit(0.0)))
         above = levels[k - 1].select("s", "v", F.col("sigma").alias("_sv"))
         linked = below.join(adj.select(F.col("src").alias("w"), F.col("dst").alias("v")), "w").join(above, ["s", "v"])
-        c = linked.select(
-            "s", "v", "w", (F.col("_sv") / F.col("_sw") * (1 + F.col("_delta"))).alias("_c")
+        c = linked.select("s", "v", "w", (F.col("_sv") / F.col("_sw") * (1 + F.col("_delta"))).alias("_c"))
+        c.persist(StorageLevel.MEMORY_AND_DISK)
+        delta = cut_lineage(c.groupBy("s", "v").agg(F.sum("_c").alias("_delta")))
+        credits.append(
+            cut_lineage(
+                c.groupBy(F.least("v", "w").alias("x"), F.greatest("v", "w").alias("y")).agg(F.sum("_c").alias("credit"))
+            )
         )
-        c = cut_lineage(c)
-        delta = c.groupBy("s", "v").agg(F.sum("_c").alias("_delta"))
-        per_edge = c.groupBy(F.least("v", "w").alias("node_a"), F.greatest("v", "w").alias("node_b")).agg(F.sum("_c").alias("credit"))
-        credits = per_edge if credits is None else credits.unionByName(per_edge)
-    if credits is None:
+        c.unpersist()
+    if not credits:
         return edges.sparkSession.createDataFrame([], "node_a string, node_b string, credit double")
-    return credits.groupBy("node_a", "node_b").agg(F.sum("credit").alias("credit"))
+    total = credits[0]
+    for part in credits[1:]:
+        total = total.unionByName(part)
+    summed = total.groupBy("x", "y").agg(F.sum("credit").alias("credit"))
+    named = summed.join(ids.select(F.col("_id").alias("x"), F.col("node").alias("_nx")), "x").join(
+        ids.select(F.col("_id").alias("y"), F.col("node").alias("_ny")), "y"
+    )
+    return named.select(
+        F.least("_nx", "_ny").alias("node_a"), F.greatest("_nx", "_ny").alias("node_b"), "credit"
+    )
 
 
 def edge_betweenness(edges: DataFrame) -> DataFrame:

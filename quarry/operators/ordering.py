@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 DEFAULT_BLOCKS = 256
 SKETCH_ACCURACY = 10000
 
@@ -25,8 +27,10 @@ def zip_with_index(df: DataFrame, id_col: str = "position") -> DataFrame:
     at ``partition_index << 33``; adding each partition's row offset (a prefix
     sum over one row per partition) gives exact contiguous positions.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mid"), 33)
+    # The ids depend on partition layout and row order, which a re-run after a
+    # shuffle need not repeat; write them once so both uses below agree.
+    tagged = cut_lineage(
+        df.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_part", F.shiftright(F.col("_mid"), 33))
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

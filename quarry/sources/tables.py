@@ -50,16 +50,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | N
 def read_catalog(spark: SparkSession, path: str, id_col: str = "business_id", name_col: str = "name") -> DataFrame:
     """Headerless one-name-per-line catalogue; the 0-based line position is the id.
 
-    Positions are computed with ``zipWithIndex`` semantics through ``row_number``
-    over partition-ordered ids, which is exact for a single text file.
+    Positions follow the file's line order: each split's rows are numbered in
+    place and offset by the row counts of the splits before it, so no task
+    ever holds the whole catalogue.
     """
-    from pyspark.sql import Window
+    from quarry.operators.ordering import zip_with_index
 
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("_pos"), F.col("value").alias(name_col)
-    )
-    w = Window.orderBy("_pos")
-    return lines.select((F.row_number().over(w) - 1).cast("long").alias(id_col), name_col)
+    lines = spark.read.text(path).select(F.col("value").alias(name_col))
+    return zip_with_index(lines, id_col).select(F.col(id_col).cast("long"), name_col)
 
 
 def read_edge_list(spark: SparkSession, path: str, src: str = "src", dst: str = "dst") -> DataFrame:
