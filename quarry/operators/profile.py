@@ -76,17 +76,18 @@ def skewness_profile(values: DataFrame, keys: Sequence[str], value_col: str = "v
     return out.withColumn("label5", skew_label_five(F.col("skewness"))).withColumn("label4", skew_label_four(F.col("skewness")))
 
 
-def equal_width_histogram(values: DataFrame, keys: Sequence[str], bins: int, value_col: str = "value", shared_range: bool = False) -> DataFrame:
-    """``(keys, bin, lower, upper, n)`` over ``bins`` equal-width bins of ``[min, max]``.
-
-    Bin i holds ``lower <= v < upper``; the last bin also holds the maximum; a
-    constant series puts everything in bin 1.  Empty bins appear with n = 0.
-    With ``shared_range`` every key uses the range of all values together.
+def histogram_on_ranges(
+    values: DataFrame, keys: Sequence[str], bins: int, ranges: DataFrame, key_table: DataFrame | None, value_col: str = "value"
+) -> DataFrame:
+    """``(keys, bin, lower, upper, n)`` over ``bins`` equal-width bins of given ranges.
+
+    ``ranges`` holds ``_lo`` and ``_hi`` per key (or one row shared by all
+    keys); ``key_table`` lists the key combinations to report, so keys with
+    empty bins still appear.  ``values`` is read once.
     """
     keys = list(keys)
     v = F.col(value_col)
-    range_keys = [] if shared_range else keys
-    ranges = values.groupBy(*range_keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    range_keys = [k for k in keys if k in ranges.columns]
     width = (F.col("_hi") - F.col("_lo")) / bins
     if range_keys:
         tagged = values.join(F.broadcast(ranges), range_keys)
@@ -104,19 +105,40 @@ def equal_width_histogram(values: DataFrame, keys: Sequence[str], bins: int, val
     )
     bin_expr = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
     counts = tagged.groupBy(*keys, bin_expr.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    key_ranges = values.select(*keys).distinct() if keys else None
-    grid_src = ranges if not keys else (key_ranges.join(F.broadcast(ranges), range_keys) if range_keys else key_ranges.crossJoin(F.broadcast(ranges)))
+    if not keys:
+        grid_src = ranges
+    elif range_keys:
+        grid_src = key_table.join(F.broadcast(ranges), range_keys)
+    else:
+        grid_src = key_table.crossJoin(F.broadcast(ranges))
     grid = grid_src.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    w = (F.col("_hi") - F.col("_lo")) / bins
     return grid.join(counts, [*keys, "bin"], "left").select(
         *keys,
         F.col("bin").cast("int").alias("bin"),
-        (F.col("_lo") + (F.col("bin") - 1) * w).alias("lower"),
-        (F.col("_lo") + F.col("bin") * w).alias("upper"),
+        (F.col("_lo") + (F.col("bin") - 1) * width).alias("lower"),
+        (F.col("_lo") + F.col("bin") * width).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
 
 
+def equal_width_histogram(values: DataFrame, keys: Sequence[str], bins: int, value_col: str = "value", shared_range: bool = False) -> DataFrame:
+    """``(keys, bin, lower, upper, n)`` over ``bins`` equal-width bins of ``[min, max]``.
+
+    Bin i holds ``lower <= v < upper``; the last bin also holds the maximum; a
+    constant series puts everything in bin 1.  Empty bins appear with n = 0.
+    With ``shared_range`` every key uses the range of all values together.
+    One aggregate gives every key's range and the key list, then the values
+    are read a second time to count bins.
+    """
+    keys = list(keys)
+    v = F.col(value_col)
+    per_key = values.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    if not keys:
+        return histogram_on_ranges(values, keys, bins, per_key, None, value_col)
+    ranges = per_key.agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")) if shared_range else per_key
+    return histogram_on_ranges(values, keys, bins, ranges, per_key.select(*keys), value_col)
+
+
 def sigma_threshold(df: DataFrame, col: str, k: float = 1.0) -> DataFrame:
     """One row: ``threshold`` = mean + k * sample standard deviation of ``col``."""
     return df.agg((F.avg(col) + k * F.stddev_samp(col)).alias("threshold"))

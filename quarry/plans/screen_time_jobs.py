@@ -18,6 +18,7 @@ from quarry.operators.profile import (
     at_or_above_threshold,
     drop_sentinel,
     equal_width_histogram,
+    histogram_on_ranges,
     iqr_fences,
     long_values,
     outside_fences,
@@ -91,10 +92,24 @@ def _filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_histograms_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed and filled series on 30 bins over their common range.
+
+    Every fill is an observed value, the observed median or the observed mean,
+    so the common range is the observed range (widened to the mean), taken
+    from the observed rows alone; the filled series are built once, for the
+    bin counts.  A series
+    with no values (nothing observed) is left out.
+    """
+    df = screen_time(spark, data_dir)
     series = _filled_series(spark, data_dir)
+    observed = drop_sentinel(df.select(F.col(ACTUAL).alias("value")), "value", SENTINEL).where(F.col("value").isNotNull())
+    # The mean of equal values can round an ulp outside them, so it joins the range.
+    stats = observed.agg(F.min("value").alias("_min"), F.max("value").alias("_max"), F.avg("value").alias("_mean"))
+    ranges = stats.where(F.col("_min").isNotNull()).select(
+        F.least("_min", "_mean").alias("_lo"), F.greatest("_max", "_mean").alias("_hi")
+    )
     names = spark.createDataFrame([(s,) for s in ("observed", "median", "mean", "random")], "series string")
-    hist = equal_width_histogram(series, ["series"], 30, shared_range=True)
-    return hist.join(names, "series", "right").select("series", "bin", "lower", "upper", "n").where(F.col("bin").isNotNull())
+    return histogram_on_ranges(series, ["series"], 30, ranges, names).select("series", "bin", "lower", "upper", "n")
 
 
 def value_histogram_query(spark: SparkSession, data_dir: str) -> DataFrame:
