@@ -283,9 +283,16 @@ def girvan_newman_split(edges: DataFrame, max_removals: int = 100000) -> DataFra
 
 
 def community_sizes(labels: DataFrame) -> DataFrame:
-    """``(community, size, rank)``: sizes descending, ties by community id."""
-    from pyspark.sql import Window
+    """``(community, size, rank)``: sizes descending, ties by community id.
+
+    The rank is the row position after a global sort: the sorted ranges are
+    numbered in place and offset by the sizes of the ranges before them, so
+    no task holds every community.
+    """
+    from quarry.operators.ordering import zip_with_index
 
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
-    w = Window.orderBy(F.col("size").desc(), F.col("community"))
-    return sizes.withColumn("rank", F.row_number().over(w).cast("int"))
+    ordered = sizes.orderBy(F.col("size").desc(), F.col("community"))
+    return zip_with_index(ordered, "_pos").select(
+        "community", "size", (F.col("_pos") + 1).cast("int").alias("rank")
+    )

@@ -177,3 +177,15 @@ def test_louvain_matches_sequential_quality(spark, request, folder):
     sizes = gj.social_communities(labels).collect()
     assert sum(r["size"] for r in sizes) == len(nodes)
     assert all(r.communities == len(sizes) for r in sizes)
+
+
+def test_community_sizes_rank_by_size_then_id(spark):
+    # Made-up labelling: community ids as text, so "10" sorts before "9".
+    labels = [(f"n{i}", str(i % 23 if i % 5 else i % 7)) for i in range(2000)]
+    df = spark.createDataFrame(labels, "node string, community string").repartition(9)
+    got = [(r.community, r.size, r.rank) for r in g.community_sizes(df).collect()]
+    counts = defaultdict(int)
+    for _, c in labels:
+        counts[c] += 1
+    ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert sorted(got, key=lambda t: t[2]) == [(c, n, i + 1) for i, (c, n) in enumerate(ordered)]
