@@ -169,9 +169,12 @@ def test_louvain_matches_sequential_quality(spark, request, folder):
     q = g.modularity(edges, labels).first().modularity
     stand_in = gj.partition_modularity_query(spark, path).first().modularity
     pdf = pd.read_parquet(os.path.join(path, "social_edges.parquet"))
-    pairs = {(min(a, b), max(a, b)) for a, b in zip(pdf.src, pdf.dst) if a != b}
+    pairs = sorted({(min(a, b), max(a, b)) for a, b in zip(pdf.src, pdf.dst) if a != b})
     assert q > stand_in
-    assert q >= sequential_louvain_modularity(pairs) - 0.01
+    # The single-machine result depends on its random visiting order: compare
+    # with its median over several orders.
+    typical = sorted(sequential_louvain_modularity(pairs, seed) for seed in range(1, 8))[3]
+    assert q >= typical - 0.01
     nodes = {n for pair in pdf.itertuples(index=False) for n in pair}
     assert {r.node for r in labels.collect()} == nodes
     sizes = gj.social_communities(labels).collect()
