@@ -8,7 +8,7 @@ whether perceived time goes missing more often for heavy users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.hypothesis import chi_square_2x2, pooled_t_test
@@ -175,10 +175,9 @@ def screen_time_imputation_study_query(spark: SparkSession, data_dir: str) -> Da
     values = fill_values.unpivot([], ["median", "mean"], "method", "fill_value")
     order = F.when(F.col("method") == "median", 0).when(F.col("method") == "mean", 1).otherwise(2)
     out = tests.join(values, "method", "left").withColumn("_order", order)
-    best = out.orderBy(F.col("p_value").desc_nulls_last(), "_order").limit(1).select("method", F.lit(True).alias("_best"))
-    return out.join(F.broadcast(best), "method", "left").select(
-        "method", "fill_value", "t_statistic", "p_value", F.coalesce("_best", F.lit(False)).alias("best")
-    )
+    # One row per fill method, so this window is over three rows.
+    first = F.row_number().over(Window.orderBy(F.col("p_value").desc_nulls_last(), "_order")) == 1
+    return out.select("method", "fill_value", "t_statistic", "p_value", first.alias("best"))
 
 
 def screen_time_profile(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
