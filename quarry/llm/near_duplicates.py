@@ -165,7 +165,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs whose ends are in different groups so far."""
-    side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"_g{c}"))
+    side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"_g{c}"))
     joined = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
     return joined.where(F.coalesce("_ga", "a") != F.coalesce("_gb", "b")).select("a", "b")
 
