@@ -4,8 +4,8 @@ Documents are sets of word shingles.  In each of several independent trees a doc
 down a path of its own minwise tokens, so two documents stay together from level to level
 with a chance equal to their similarity.  Walking ends in the first node small enough to
 compare all its members; the number of trees follows from the wanted recall.  Nodes still
-large at the bottom hold documents that are nearly all alike: their members are compared
-with one of them, and whoever is not linked to the rest that way is compared with everyone.
+large at the bottom hold documents that are nearly all alike: there every member is compared
+with a few of them, other ones in each node, which links such a group at linear cost.
 
 Equal sets are one class from the start.  Candidates pass a filter on minwise signatures and
 are confirmed on the full sets.  Only links that could still join two groups are confirmed,
@@ -31,6 +31,10 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 RECALL = 0.9999
 LEVELS = 3
+# Further levels for nodes that are still large after those.
+BRANCHED_LEVELS = 2
+# Members of a node that is large to the last with which all its members are compared.
+PIVOTS = 8
 # Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 32
 
@@ -96,30 +100,46 @@ def signatures(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str =
     return rows.mapInArrow(sign, f"doc_id {kind}, n_shingles long, digest binary, tokens array<int>")
 
 
-def _node_pairs(nodes: DataFrame, keys: list[str]) -> DataFrame:
+def _node_pairs(nodes: DataFrame) -> DataFrame:
     """Every pair within small nodes."""
-    members = nodes.groupBy(*keys).agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    members = nodes.groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids"))
     pairs = F.expr("flatten(transform(ids, (x, i) -> transform(slice(ids, i + 2, size(ids)), y -> struct(x AS a, y AS b))))")
     return members.select(F.explode(pairs).alias("p")).select("p.a", "p.b")
 
 
-def chosen_path_candidates(classes: DataFrame, trees: int, small: int = SMALL_NODE) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs ``a < b`` and the nodes left large: ``tree, t0, t1, t2, id, pivot``."""
-    steps = [f"t{i}" for i in range(LEVELS)]
-    fields = ", ".join(f"tokens[t * {LEVELS} + {i}] AS {s}" for i, s in enumerate(steps))
+def chosen_path_candidates(
+    classes: DataFrame, trees: int, small: int = SMALL_NODE, branched: int = BRANCHED_LEVELS
+) -> DataFrame:
+    """Candidate pairs ``a < b``.
+
+    On the first LEVELS levels a document follows one token; in nodes still large it then
+    follows two on each level, so that similar documents rarely part while others do.
+    """
+    length = trees * LEVELS
+    paths = ", ".join(
+        f"xxhash64(t, {', '.join(f'tokens[t * {LEVELS} + {i}]' for i in range(level + 1))}) AS n{level}" for level in range(LEVELS)
+    )
     walk = classes.select(
-        "id", F.explode(F.expr(f"transform(sequence(0, {trees - 1}), t -> struct(t AS tree, {fields}))")).alias("p")
+        "id", F.explode(F.expr(f"transform(sequence(0, {trees - 1}), t -> struct(t AS tree, {paths}))")).alias("p")
     ).select("id", "p.*")
     pairs = None
-    for level in range(LEVELS):
-        keys = ["tree", *steps[: level + 1]]
-        sizes = walk.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("pivot")).where("_n > 1")
-        nodes = cut_lineage(walk.drop("pivot").join(sizes, keys))
-        found = _node_pairs(nodes.where(F.col("_n") <= small), keys)
+    for level in range(LEVELS + branched):
+        if level < LEVELS:
+            walk = walk.withColumn("node", F.col(f"n{level}"))
+        else:
+            at = f"pmod(tree * {LEVELS} + {LEVELS + 2 * (level - LEVELS)} + c, {length})"
+            children = F.explode(F.expr(f"transform(array(0, 1), c -> xxhash64(node, {at}, tokens[{at}]))"))
+            walk = walk.select("id", "tree", "node").join(classes.select("id", "tokens"), "id").select("id", "tree", children.alias("node"))
+        # Pivots are least by a hash that differs from node to node, found without gathering a node.
+        pivots = F.array(*(F.min_by("id", F.xxhash64("id", "node", F.lit(k))) for k in range(PIVOTS)))
+        sizes = walk.groupBy("node").agg(F.count(F.lit(1)).alias("_n"), pivots.alias("pivots")).where("_n > 1")
+        nodes = cut_lineage(walk.join(sizes, "node"))
+        found = _node_pairs(nodes.where(F.col("_n") <= small))
         pairs = found if pairs is None else pairs.union(found)
-        walk = nodes.where(F.col("_n") > small).drop("_n")
-    stars = walk.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-    return pairs.union(stars).distinct(), walk
+        large = nodes.where(F.col("_n") > small)
+        walk = large.drop("_n", "pivots")
+    stars = large.select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
+    return pairs.union(stars.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -170,16 +190,6 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.where(F.coalesce("_ga", "a") != F.coalesce("_gb", "b")).select("a", "b")
 
 
-def _unlinked_in_large_nodes(large: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs between those members of a large node that are not in the pivot's group and the others."""
-    keys = ["tree", *(f"t{i}" for i in range(LEVELS))]
-    named = large.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("_g", F.coalesce("component", "id"))
-    pivot = named.where("id = pivot").select(*keys, F.col("_g").alias("_main"))
-    outside = named.join(pivot, keys).where("_g != _main").select(*keys, F.col("id").alias("_x"), F.col("_g").alias("_gx"))
-    met = outside.join(named.select(*keys, "id", "_g"), keys).where("_g != _gx")
-    return met.select(F.least("_x", "id").alias("a"), F.greatest("_x", "id").alias("b")).distinct()
-
-
 def near_duplicate_groups(
     docs: DataFrame,
     percent: int = SIMILARITY_PERCENT,
@@ -209,9 +219,8 @@ def near_duplicate_groups(
     classes.select("id", "n_shingles", "tokens").dropDuplicates(["id"]).write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
 
-    candidates, large = chosen_path_candidates(classes, trees, small)
-    candidates = cut_lineage(_likely(candidates, classes, percent))
-    wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(large.select("id")).distinct()
+    candidates = cut_lineage(_likely(chosen_path_candidates(classes, trees, small), classes, percent))
+    wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,12 +232,11 @@ def near_duplicate_groups(
     texts.mapInArrow(full_sets, f"id {kind}, shingles binary").write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    # First each document's likeliest partner; then only what could still join two groups.
+    # First each document's likeliest partner, then only what could still join two groups.
     best = candidates.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a")).select("a", "b")
     links = cut_lineage(_confirmed(best, sets, percent))
     groups = _groups(links)
-    rest = _across(candidates, groups).union(_across(_likely(_unlinked_in_large_nodes(large, groups), classes, percent), groups))
-    more = cut_lineage(_confirmed(rest.distinct(), sets, percent))
+    more = cut_lineage(_confirmed(_across(candidates, groups), sets, percent))
     if not more.isEmpty():
         groups = _groups(links.union(more))
     found = names.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
