@@ -179,10 +179,11 @@ def reshard(docs: DataFrame, old_shard: F.Column, shards: int, folder: str, doc_
     )
     result.write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    # Rows that repeat an id are told apart by their text, and equal ones share it.
-    keys = ["doc_id", "text_crc32"]
-    texts = rows.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "text").dropDuplicates(keys)
-    moved = places.where(F.col("shard").isin(changed)).join(texts.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")) & (places["text_crc32"] == texts["text_crc32"]))
+    # Rows that repeat an id are told apart by their text, and equal ones share it.  As one
+    # struct the key is never null, and one shuffle of the texts serves both steps.
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    texts = rows.select(F.struct("doc_id", crc).alias("_key"), "text").dropDuplicates(["_key"])
+    moved = places.where(F.col("shard").isin(changed)).withColumn("_key", F.struct("doc_id", "text_crc32")).join(texts, "_key")
     moved.select("doc_id", "text", "slot", "shard").write.partitionBy("shard").parquet(f"{folder}/shards")
     return places
 

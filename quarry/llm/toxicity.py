@@ -152,7 +152,8 @@ def score_toxicity(
             out = []
             for content in batch.column(1):
                 hits = {f for fs in map(known.__getitem__, set(content.as_py().lower().split())) if fs for f in fs}
-                out.append(1 / (1 + math.exp(min(700.0, -bias - sum(weights[f] for f in sorted(hits))))))
+                z = bias + sum(weights[f] for f in sorted(hits))
+                out.append(1 / (1 + math.exp(-z)) if z > -700 else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.float64())], names=["doc_id", "score"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
