@@ -153,8 +153,10 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         return pairs.withColumn("agree", F.lit(0))
     share = percent / 100
     least = max(1, math.floor(length[0] * share - 5.2 * math.sqrt(length[0] * share * (1 - share))))
-    left = classes.select(F.col("id").alias("a"), F.col("n_shingles").alias("_na"), F.col("tokens").alias("_ta"))
-    right = classes.select(F.col("id").alias("b"), F.col("n_shingles").alias("_nb"), F.col("tokens").alias("_tb"))
+    # Seven bits of each token tell enough, and travel with every pair.
+    short = F.expr("transform(tokens, x -> CAST(x & 127 AS tinyint))")
+    left = classes.select(F.col("id").alias("a"), F.col("n_shingles").alias("_na"), short.alias("_ta"))
+    right = classes.select(F.col("id").alias("b"), F.col("n_shingles").alias("_nb"), short.alias("_tb"))
     agree = F.expr("aggregate(zip_with(_ta, _tb, (x, y) -> int(x = y)), 0, (s, x) -> s + x)")
     return (
         pairs.join(left, "a")
