@@ -1,108 +1,56 @@
 """Tail probabilities of the t and chi-square distributions.
 
-Spark SQL has no incomplete beta or gamma function, so tests aggregate in
-Spark and evaluate the tail on their few aggregate rows through these
-vectorised pandas UDFs.  The numerics are the standard continued-fraction and
-series expansions of the regularised incomplete beta and gamma functions.
+Spark SQL has neither, so tests aggregate in Spark and evaluate the tail on their few
+aggregate rows through these pandas UDFs.  A tail is the density integrated from the
+statistic to infinity, with points spaced doubly exponentially: dense near the statistic,
+reaching far out, and accurate for heavy and light tails alike.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
+_STEP = 1 / 512
+_U = np.arange(-5, 6, _STEP)
+# Logs of the distances from the statistic and of the weights there.
+_LOG_DISTANCE = math.pi / 2 * np.sinh(_U)
+_LOG_WEIGHT = np.log(math.pi / 2 * np.cosh(_U) * _STEP) + _LOG_DISTANCE
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+def _log_gamma_half_step(x: float) -> float:
+    """log(gamma(x + 1/2) / gamma(x)), by its asymptotic series where the two are large."""
+    if x < 30:
+        return math.lgamma(x + 0.5) - math.lgamma(x)
+    return math.log(x) / 2 - 1 / (8 * x) + 1 / (192 * x**3) - 1 / (640 * x**5)
 
 
 def t_two_sided_p(t: float, dof: float) -> float:
     """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom."""
-    if t is None or dof is None or math.isnan(t) or dof <= 0:
+    if t is None or dof is None or math.isnan(t) or math.isnan(dof) or dof <= 0:
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
-
-
-def regularized_gamma_upper(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a)."""
-    if x <= 0.0:
-        return 1.0
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+    if t == 0 or math.isinf(t):
+        return float(t == 0)
+    x = abs(t) + np.exp(_LOG_DISTANCE)
+    # log(1 + x^2 / dof), written so that no square overflows.
+    spread = np.where(x < 1e100, np.log1p(np.minimum(x, 1e100) ** 2 / dof), 2 * np.log(x) - math.log(dof))
+    log_density = _log_gamma_half_step(dof / 2) - math.log(dof * math.pi) / 2 - (dof + 1) / 2 * spread
+    return min(1.0, 2 * float(np.exp(log_density + _LOG_WEIGHT).sum()))
 
 
 def chi2_upper_tail(stat: float, dof: float) -> float:
     """P(X >= stat) for a chi-square variable with ``dof`` degrees of freedom; 1 when dof is 0."""
-    if dof is None or dof <= 0:
+    if dof is None or dof <= 0 or stat <= 0:
         return 1.0
-    return regularized_gamma_upper(dof / 2.0, stat / 2.0)
+    if dof == 1:
+        return math.erfc(math.sqrt(stat / 2))
+    x = stat + np.exp(_LOG_DISTANCE)
+    log_density = (dof / 2 - 1) * np.log(x / 2) - x / 2 - math.lgamma(dof / 2) - math.log(2)
+    return min(1.0, float(np.exp(log_density + _LOG_WEIGHT).sum()))
 
 
 @F.pandas_udf(DoubleType())

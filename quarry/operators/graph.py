@@ -225,7 +225,9 @@ def approx_edge_betweenness(edges: DataFrame, fraction: float, seed: int = 7) ->
     simple = without_self_loops(edges)
     nodes = graph_nodes(simple)
     bucket = F.pmod(F.xxhash64(F.col("node"), F.lit(seed)), F.lit(1_000_000))
-    sampled = nodes.where(bucket < F.lit(int(fraction * 1_000_000)))
+    # The node with the least hash is always a source, so small graphs have one too.
+    first = nodes.orderBy(F.xxhash64(F.col("node"), F.lit(seed)), "node").limit(1)
+    sampled = nodes.where(bucket < F.lit(int(fraction * 1_000_000))).union(first).distinct()
     counts = nodes.agg(F.count(F.lit(1)).alias("_n")).crossJoin(sampled.agg(F.count(F.lit(1)).alias("_k")))
     credits = edge_credits(simple, sampled)
     scale = F.when(F.col("_k") > 0, F.col("_n") / F.col("_k")).otherwise(F.lit(0.0))
@@ -260,7 +262,7 @@ def _connected(edges: DataFrame, a, b) -> bool:
         frontier = nxt
 
 
-def girvan_newman_split(edges: DataFrame, max_removals: int = 100000) -> DataFrame:
+def girvan_newman_split(edges: DataFrame) -> DataFrame:
     """First Girvan-Newman split: ``(node, community)``.
 
     Repeatedly removes the edge of highest exact betweenness (values equal to 9
@@ -270,9 +272,7 @@ def girvan_newman_split(edges: DataFrame, max_removals: int = 100000) -> DataFra
     """
     nodes = graph_nodes(edges)
     current = cut_lineage(without_self_loops(edges).select("node_a", "node_b"))
-    for _ in range(max_removals):
-        if current.isEmpty():
-            break
+    while not current.isEmpty():
         eb = edge_betweenness(current)
         top = eb.orderBy(_significant(F.col("betweenness")).desc(), "node_a", "node_b").select("node_a", "node_b").first()
         current = cut_lineage(current.where(~((F.col("node_a") == F.lit(top.node_a)) & (F.col("node_b") == F.lit(top.node_b)))))

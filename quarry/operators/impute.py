@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import exact_quantiles, global_positions
 
 
+def fill_statistics(df: DataFrame, col: str, sentinel: float = -1.0) -> DataFrame:
+    """One row ``(_mean, _d, _median)``: mean, count and exact median of the observed values."""
+    v = F.col(col)
+    observed = df.where(v != F.lit(sentinel))
+    stats = exact_quantiles(observed.select(F.lit(1).alias("_k"), v.alias("value")), ["_k"], "value", [0.5], ["_median"])
+    # Global aggregates yield one row even when nothing is observed.
+    means = observed.agg(F.avg(v).alias("_mean"), F.count(F.lit(1)).alias("_d"))
+    return means.crossJoin(stats.agg(F.max("_median").alias("_median")))
+
+
 def impute_three_ways(df: DataFrame, id_col: str, col: str, sentinel: float = -1.0) -> DataFrame:
     """Add ``filled_median``, ``filled_mean`` and ``filled_random`` copies of ``col``.
 
@@ -21,11 +31,7 @@ def impute_three_ways(df: DataFrame, id_col: str, col: str, sentinel: float = -1
     v = F.col(col)
     missing = v == F.lit(sentinel)
     observed = df.where(~missing)
-    stats = exact_quantiles(observed.select(F.lit(1).alias("_k"), v.alias("value")), ["_k"], "value", [0.5], ["_median"])
-    means = observed.agg(F.avg(v).alias("_mean"), F.count(F.lit(1)).alias("_d"))
-    # A global aggregate yields one row even when nothing is observed.
-    median = stats.agg(F.max("_median").alias("_median"))
-    one_row = means.crossJoin(median)
+    one_row = fill_statistics(df, col, sentinel)
 
     donors = global_positions(observed.select(F.col(id_col).alias("_donor_id"), v.alias("_donor_value")), "_donor_id", position_col="_pos")
     with_stats = df.crossJoin(F.broadcast(one_row))

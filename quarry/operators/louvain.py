@@ -145,6 +145,8 @@ def _one_level(g: DataFrame, max_rounds: int, seed: int) -> tuple[DataFrame, boo
                 break
         if not accepted:
             break
+    else:
+        raise RuntimeError(f"no local optimum after {max_rounds} rounds")
     return nodes.select("u", "c"), best_q > start_q + MIN_GAIN
 
 
@@ -174,5 +176,7 @@ def louvain(edges: DataFrame, max_levels: int = 20, max_rounds: int = 100, seed:
             .groupBy("a", "b")
             .agg(F.sum("w").alias("w"))
         )
+    else:
+        raise RuntimeError(f"communities still merge after {max_levels} levels")
     named = membership.groupBy("c").agg(F.min("node").alias("community"))
     return membership.join(named, "c").select("node", "community")

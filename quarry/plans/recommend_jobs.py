@@ -123,7 +123,7 @@ def new_user_recommendations_query(spark: SparkSession, data_dir: str) -> DataFr
 def run_new_user_recommendations(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write one headerless line of 100 comma-separated flags per test user, ascending user id."""
     lines = new_user_recommendations_query(spark, data_dir)
-    write_lines(lines.orderBy("user_id").select(F.col("flags").alias("value")), output_dir, single_file=True)
+    write_lines(lines.select("user_id", F.col("flags").alias("value")), output_dir, single_file=True, order_by="user_id")
     return lines
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.hypothesis import chi_square_2x2, pooled_t_test
-from quarry.operators.impute import impute_three_ways
+from quarry.operators.impute import fill_statistics, impute_three_ways
 from quarry.operators.profile import (
     approx_iqr_fences,
     at_or_above_threshold,
@@ -70,8 +70,10 @@ def approx_iqr_fences_query(spark: SparkSession, data_dir: str) -> DataFrame:
     values = observed_long(screen_time(spark, data_dir))
     fences = approx_iqr_fences(values, ["column_name"])
     outliers = outside_fences(values, fences, ["column_name"]).groupBy("column_name").agg(F.count(F.lit(1)).alias("outliers"))
-    return fences.join(outliers, "column_name", "left").select(
-        "column_name", "n", "q1", "q3", "low", "high", F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers")
+    # A column with no observed value still gets its row (n = 0, NULL quartiles).
+    names = spark.createDataFrame([(c,) for c in COLUMNS], "column_name string")
+    return names.join(fences, "column_name", "left").join(outliers, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "q1", "q3", "low", "high", F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers")
     )
 
 
@@ -129,7 +131,7 @@ def missingness_mechanism_test_query(spark: SparkSession, data_dir: str) -> Data
     rows = drop_sentinel(screen_time(spark, data_dir), ACTUAL, SENTINEL)
     threshold = sigma_threshold(rows, ACTUAL)
     tagged = rows.crossJoin(F.broadcast(threshold)).select(
-        (F.col(PERCEIVED) == SENTINEL).alias("missing"), (F.col(ACTUAL) >= F.col("threshold")).alias("high")
+        (F.col(PERCEIVED) == SENTINEL).alias("missing"), F.coalesce(F.col(ACTUAL) >= F.col("threshold"), F.lit(False)).alias("high")
     )
     cells = tagged.agg(
         F.count_if(F.col("missing") & F.col("high")).alias("a"),
@@ -169,9 +171,8 @@ def screen_time_imputation_study_query(spark: SparkSession, data_dir: str) -> Da
     df = screen_time(spark, data_dir)
     filled = impute_three_ways(df.select("individual_id", ACTUAL), "individual_id", ACTUAL, SENTINEL)
     tests = imputation_t_tests(filled)
-    fill_values = filled.where(F.col(ACTUAL) == SENTINEL).agg(
-        F.first("filled_median").alias("median"), F.first("filled_mean").alias("mean")
-    )
+    # From the observed values, so that they are known even if nothing had to be filled.
+    fill_values = fill_statistics(df, ACTUAL, SENTINEL).select(F.col("_median").alias("median"), F.col("_mean").alias("mean"))
     values = fill_values.unpivot([], ["median", "mean"], "method", "fill_value")
     order = F.when(F.col("method") == "median", 0).when(F.col("method") == "mean", 1).otherwise(2)
     out = tests.join(values, "method", "left").withColumn("_order", order)

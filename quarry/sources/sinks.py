@@ -29,11 +29,17 @@ def write_pair_lines(df: DataFrame, key: Column, value: Column, path: str, singl
     write_lines(out, path, single_file)
 
 
-def write_lines(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a one-column string DataFrame as text lines, replacing earlier output."""
+def write_lines(df: DataFrame, path: str, single_file: bool = False, order_by: str | None = None) -> None:
+    """Write a string column ``value`` as text lines, replacing earlier output.
+
+    A single file is in the order of the column ``order_by`` if one is named; it is sorted
+    after the rows have met in one task, since a shuffle keeps no order.
+    """
     if single_file:
         df = df.repartition(1)
-    df.write.mode("overwrite").text(path)
+        if order_by:
+            df = df.sortWithinPartitions(order_by)
+    df.select("value").write.mode("overwrite").text(path)
 
 
 def write_header_csv(df: DataFrame, path: str) -> None:
