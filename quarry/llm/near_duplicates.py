@@ -125,19 +125,19 @@ def chosen_path_candidates(
     pairs = None
     for level in range(LEVELS + branched):
         if level < LEVELS:
-            walk = walk.withColumn("node", F.col(f"n{level}"))
+            walk = walk.drop("node").withColumnRenamed(f"n{level}", "node")
         else:
             at = f"pmod(tree * {LEVELS} + {LEVELS + 2 * (level - LEVELS)} + c, {length})"
             children = F.explode(F.expr(f"transform(array(0, 1), c -> xxhash64(node, {at}, tokens[{at}]))"))
             walk = walk.select("id", "tree", "node").join(classes.select("id", "tokens"), "id").select("id", "tree", children.alias("node"))
-        # Pivots are least by a hash that differs from node to node, found without gathering a node.
-        pivots = F.array(*(F.min_by("id", F.xxhash64("id", "node", F.lit(k))) for k in range(PIVOTS)))
-        sizes = walk.groupBy("node").agg(F.count(F.lit(1)).alias("_n"), pivots.alias("pivots")).where("_n > 1")
+        sizes = walk.groupBy("node").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         nodes = cut_lineage(walk.join(sizes, "node"))
         found = _node_pairs(nodes.where(F.col("_n") <= small))
         pairs = found if pairs is None else pairs.union(found)
-        large = nodes.where(F.col("_n") > small)
-        walk = large.drop("_n", "pivots")
+        walk = nodes.where(F.col("_n") > small).drop("_n")
+    # Pivots are least by a hash that differs from node to node, found without gathering a node.
+    pivots = F.array(*(F.min_by("id", F.xxhash64("id", "node", F.lit(k))) for k in range(PIVOTS)))
+    large = walk.join(walk.groupBy("node").agg(pivots.alias("pivots")), "node")
     stars = large.select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
     return pairs.union(stars.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
 
