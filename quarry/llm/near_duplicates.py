@@ -5,7 +5,8 @@ down a path of its own minwise tokens, so two documents stay together from level
 with a chance equal to their similarity.  Walking ends in the first node small enough to
 compare all its members; the number of trees follows from the wanted recall.  Nodes still
 large at the bottom hold documents that are nearly all alike: there every member is compared
-with a few of them, other ones in each node, which links such a group at linear cost.
+with one of them, another in each node, which links most of such a group at linear cost.
+Members that are still apart are then compared with more of them.
 
 Equal sets are one class from the start.  Candidates pass a filter on minwise signatures and
 are confirmed on the full sets.  Only links that could still join two groups are confirmed,
@@ -33,7 +34,7 @@ RECALL = 0.9999
 LEVELS = 3
 # Further levels for nodes that are still large after those.
 BRANCHED_LEVELS = 2
-# Members of a node that is large to the last with which all its members are compared.
+# Members of a node that is large to the last with which all its members in other groups are compared.
 PIVOTS = 8
 # Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 32
@@ -109,10 +110,10 @@ def _node_pairs(nodes: DataFrame) -> DataFrame:
 
 def chosen_path_candidates(
     classes: DataFrame, trees: int, small: int = SMALL_NODE, branched: int = BRANCHED_LEVELS
-) -> DataFrame:
-    """Candidate pairs ``a < b``.
+) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs ``a < b``, and ``id, node`` of every node that stays large.
 
-    On the first LEVELS levels a document follows one token; in nodes still large it then
+    Large nodes give one pair for each member; ``pivot_pairs`` has the rest.  On the first LEVELS levels a document follows one token; in nodes still large it then
     follows two on each level, so that similar documents rarely part while others do.
     """
     length = trees * LEVELS
@@ -135,11 +136,17 @@ def chosen_path_candidates(
         found = _node_pairs(nodes.where(F.col("_n") <= small))
         pairs = found if pairs is None else pairs.union(found)
         walk = nodes.where(F.col("_n") > small).drop("_n")
+    large = walk.select("id", "node")
+    return pairs.union(pivot_pairs(large.withColumn("group", F.col("id")), 1)).distinct(), large
+
+
+def pivot_pairs(members: DataFrame, pivots: int) -> DataFrame:
+    """Pairs ``a < b`` of each node's members (``id, node, group``) with its pivots in other groups."""
     # Pivots are least by a hash that differs from node to node, found without gathering a node.
-    pivots = F.array(*(F.min_by("id", F.xxhash64("id", "node", F.lit(k))) for k in range(PIVOTS)))
-    large = walk.join(walk.groupBy("node").agg(pivots.alias("pivots")), "node")
-    stars = large.select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
-    return pairs.union(stars.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
+    least = F.array(*(F.min_by(F.struct("id", "group"), F.xxhash64("id", "node", F.lit(k))) for k in range(pivots)))
+    both = members.join(members.groupBy("node").agg(least.alias("pivots")), "node")
+    apart = both.select("id", F.explode(F.expr("filter(pivots, p -> p.group != group)")).alias("p"))
+    return apart.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -221,8 +228,9 @@ def near_duplicate_groups(
     classes.select("id", "n_shingles", "tokens").dropDuplicates(["id"]).write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
 
-    candidates = cut_lineage(_likely(chosen_path_candidates(classes, trees, small), classes, percent))
-    wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
+    pairs, large = chosen_path_candidates(classes, trees, small)
+    candidates = cut_lineage(_likely(pairs, classes, percent))
+    wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(large.select("id")).distinct()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,11 +242,18 @@ def near_duplicate_groups(
     texts.mapInArrow(full_sets, f"id {kind}, shingles binary").write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    # First each document's likeliest partner, then only what could still join two groups.
-    best = candidates.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a")).select("a", "b")
+    # First one likely partner of each document, then only what could still join two groups.
+    # Of partners likely enough the greatest by hash is taken, so that a large group meets in few.
+    likely = math.ceil(trees * LEVELS * percent / 100 + math.sqrt(trees * LEVELS * percent / 100 * (1 - percent / 100)))
+    ends = candidates.select(F.explode(F.expr("array(struct(a AS x, b AS y), struct(b AS x, a AS y))")).alias("e"), "agree")
+    best = ends.groupBy("e.x").agg(F.max_by("e.y", F.struct(F.least("agree", F.lit(likely)), F.xxhash64("e.y"))).alias("y"))
+    best = best.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     links = cut_lineage(_confirmed(best, sets, percent))
     groups = _groups(links)
-    more = cut_lineage(_confirmed(_across(candidates, groups), sets, percent))
+    members = large.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    apart = pivot_pairs(members.select("id", "node", F.coalesce("component", "id").alias("group")), PIVOTS)
+    rest = _across(candidates, groups).union(_likely(apart, classes, percent).select("a", "b")).distinct()
+    more = cut_lineage(_confirmed(rest, sets, percent))
     if not more.isEmpty():
         groups = _groups(links.union(more))
     found = names.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
