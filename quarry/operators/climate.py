@@ -60,3 +60,17 @@ def describe(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
     )
     q = exact_quantiles(values, keys, value_col, [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n")
     return basic.join(q, keys).select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def warming_trend(monthly: DataFrame) -> DataFrame:
+    """``(station_id, months, trend_f_per_decade)`` from monthly means.
+
+    Each month counts by its distance from the station's average for that calendar month, so
+    neither the seasons nor uneven reporting bend the line; one month alone gives no trend.
+    """
+    usual = monthly.groupBy("station_id", "month").agg(F.avg("mean_f").alias("_usual"))
+    years = F.col("year") + (F.col("month") - 1) / 12
+    slope = F.regr_slope(F.col("mean_f") - F.col("_usual"), years)
+    return monthly.join(usual, ["station_id", "month"]).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("months"), F.when(F.count(F.lit(1)) > 1, slope * 10).alias("trend_f_per_decade")
+    )

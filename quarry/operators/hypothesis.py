@@ -59,3 +59,40 @@ def chi_square_2x2(counts: DataFrame) -> DataFrame:
     stat = F.when(dof == 0, F.lit(0.0)).otherwise(term(a, r1, c1) + term(b, r1, c2) + term(c, r2, c1) + term(d, r2, c2))
     out = counts.withColumn("dof", dof).withColumn("statistic", stat)
     return out.withColumn("p_value", chi2_upper_tail_udf(F.col("statistic"), F.col("dof").cast("double")))
+
+
+def contingency_table(counts: DataFrame, keys: Sequence[str], row: str, col: str) -> DataFrame:
+    """Every cell of each key's table, empty ones included: ``observed`` and ``expected`` counts.
+
+    ``counts`` holds ``n`` for the cells that occur.  The table spans the codes that occur;
+    expected counts follow from its margins.
+    """
+    keys = list(keys)
+    rows = counts.groupBy(*keys, row).agg(F.sum("n").alias("_row"))
+    cols = counts.groupBy(*keys, col).agg(F.sum("n").alias("_col"))
+    total = counts.groupBy(*keys).agg(F.sum("n").alias("_n"))
+    grid = rows.join(cols, keys).join(total, keys)
+    return grid.join(counts, [*keys, row, col], "left").select(
+        *keys, row, col, F.coalesce("n", F.lit(0)).alias("observed"), (F.col("_row") * F.col("_col") / F.col("_n")).alias("expected")
+    )
+
+
+def chi_square_independence(table: DataFrame, keys: Sequence[str], row: str, col: str) -> DataFrame:
+    """Chi-square test of each key's contingency table: ``n, dof, statistic, p_value, min_expected``.
+
+    With 1 degree of freedom Yates' correction applies; a table of one row or one column has
+    none, statistic 0 and p 1.
+    """
+    off = F.abs(F.col("observed") - F.col("expected"))
+    corrected = F.greatest(off - 0.5, F.lit(0.0))
+    sums = table.groupBy(*keys).agg(
+        F.sum("observed").alias("n"),
+        ((F.size(F.collect_set(row)) - 1) * (F.size(F.collect_set(col)) - 1)).alias("dof"),
+        F.sum(off * off / F.col("expected")).alias("_plain"),
+        F.sum(corrected * corrected / F.col("expected")).alias("_corrected"),
+        F.min("expected").alias("min_expected"),
+    )
+    stat = F.when(F.col("dof") == 0, F.lit(0.0)).when(F.col("dof") == 1, F.col("_corrected")).otherwise(F.col("_plain"))
+    out = sums.withColumn("statistic", stat)
+    p = chi2_upper_tail_udf(F.col("statistic"), F.col("dof").cast("double"))
+    return out.select(*keys, "n", "dof", "statistic", p.alias("p_value"), "min_expected")

@@ -12,7 +12,7 @@ def fill_statistics(df: DataFrame, col: str, sentinel: float = -1.0) -> DataFram
     """One row ``(_mean, _d, _median)``: mean, count and exact median of the observed values."""
     v = F.col(col)
     observed = df.where(v != F.lit(sentinel))
-    stats = exact_quantiles(observed.select(F.lit(1).alias("_k"), v.alias("value")), ["_k"], "value", [0.5], ["_median"])
+    stats = exact_quantiles(observed.select(F.lit(1).alias("_k"), v.alias("value")), ["_k"], "value", [0.5], ["_median"], few_keys=True)
     # Global aggregates yield one row even when nothing is observed.
     means = observed.agg(F.avg(v).alias("_mean"), F.count(F.lit(1)).alias("_d"))
     return means.crossJoin(stats.agg(F.max("_median").alias("_median")))

@@ -42,16 +42,27 @@ def zip_with_index(df: DataFrame, id_col: str = "position") -> DataFrame:
     )
 
 
-def quantile_blocks(df: DataFrame, keys: Sequence[str], order_col: str, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+def positions_in_blocks(df: DataFrame, file_col: str, line_col: str, position_col: str, width: int = 65536) -> DataFrame:
+    """0-based position of each row by ``(file_col, line_col)``, numbered in blocks of ``width`` line numbers."""
+    tagged = df.withColumn("_block", F.struct(F.col(file_col), F.floor(F.col(line_col) / width)))
+    rows, _ = prefix_in_blocks(tagged, [], line_col)
+    return rows.withColumnRenamed("_before", position_col).drop("_w", "_block")
+
+
+def quantile_blocks(
+    df: DataFrame, keys: Sequence[str], order_col: str, blocks: int = DEFAULT_BLOCKS, few_keys: bool = False
+) -> DataFrame:
     """Add ``_block``: which of ~``blocks`` equal-count ranges of ``order_col`` a row is in.
 
     Block edges are approximate quantiles per key, so blocks hold similar row
     counts whatever the value distribution.  Equal values always share a block.
+    Pass ``few_keys`` where the keys are a fixed list, such as column names: the edges
+    are then sent to the rows, which otherwise meet them in one task per key.
     """
     probs = [i / blocks for i in range(1, blocks)]
     edges = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, SKETCH_ACCURACY).alias("_edges"))
     if keys:
-        tagged = df.join(edges, list(keys))
+        tagged = df.join(F.broadcast(edges) if few_keys else edges, list(keys))
     else:
         tagged = df.crossJoin(F.broadcast(edges))
     value = F.col(order_col)
@@ -105,6 +116,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     blocks: int = DEFAULT_BLOCKS,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Exact quantiles by linear interpolation at 0-based position ``p (n - 1)``.
 
@@ -120,7 +132,7 @@ def exact_quantiles(
         .groupBy(*keys, value_col)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    tagged = quantile_blocks(counts, keys, value_col, blocks)
+    tagged = quantile_blocks(counts, keys, value_col, blocks, few_keys)
     rows, block_tot = prefix_in_blocks(tagged, keys, value_col, weight=F.col("_c"))
     totals = block_tot.groupBy(*keys).agg(F.sum("_block_weight").cast("long").alias("n"))
 

@@ -47,8 +47,8 @@ def sentinel_counts(df: DataFrame, cols: Sequence[str], sentinel: float) -> Data
 
 
 def iqr_fences(values: DataFrame, keys: Sequence[str], value_col: str = "value", k: float = 1.5) -> DataFrame:
-    """Exact quartiles and fences ``q1 - k IQR``, ``q3 + k IQR`` per key."""
-    q = exact_quantiles(values, keys, value_col, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    """Exact quartiles and fences ``q1 - k IQR``, ``q3 + k IQR`` per key; keys are few, such as column names."""
+    q = exact_quantiles(values, keys, value_col, [0.25, 0.5, 0.75], ["q1", "median", "q3"], few_keys=True)
     iqr = F.col("q3") - F.col("q1")
     return q.withColumn("low", F.col("q1") - k * iqr).withColumn("high", F.col("q3") + k * iqr)
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import array_bigrams, tokens_clean, tokens_lower, tokens_raw
+from quarry.session import cut_lineage
 
 TOKENIZERS = {"raw": tokens_raw, "clean": tokens_clean, "lower": tokens_lower}
 
@@ -82,9 +83,13 @@ def _previous_last(rows: DataFrame, levels: list[list[str]]) -> DataFrame:
 
 
 def cross_line_pairs(tok: DataFrame, scope: str, width: int = LEVEL_WIDTH) -> DataFrame:
-    """Pairs (last token of the previous non-empty line, first token of this line)."""
+    """One pair per non-empty line: the last token before the line, and its first token.
+
+    ``w1`` is NULL where a sequence starts.  The end tokens are written once, so that the
+    levels of the search do not tokenize the corpus again.
+    """
     w2 = width * width
-    rows = tok.where(F.size("tokens") > 0).select(
+    ends = tok.where(F.size("tokens") > 0).select(
         F.col("doc_id").alias("_o1"),
         F.col("line_no").alias("_o2"),
         F.element_at("tokens", 1).alias("first"),
@@ -95,24 +100,34 @@ def cross_line_pairs(tok: DataFrame, scope: str, width: int = LEVEL_WIDTH) -> Da
         F.floor(F.col("doc_id") / width).alias("_d1"),
         F.floor(F.col("doc_id") / w2).alias("_d2"),
     )
+    rows = cut_lineage(ends)
     levels = [["_doc", "_l1"], ["_doc", "_l2"], ["_doc"]]
     if scope == "corpus":
         levels += [["_d1"], ["_d2"], []]
-    linked = _previous_last(rows, levels)
-    return linked.where(F.col("prev").isNotNull()).select(F.col("prev").alias("w1"), F.col("first").alias("w2"))
+    return _previous_last(rows, levels).select(F.col("prev").alias("w1"), F.col("first").alias("w2"))
 
 
-def bigram_counts(lines: DataFrame, kind: str = "clean", scope: str = "document", line_col: str = "line") -> DataFrame:
-    """``(w1, w2, n)`` adjacent-pair counts at the given scope."""
+def _linked_token_counts(lines: DataFrame, kind: str = "clean", scope: str = "document", line_col: str = "line") -> DataFrame:
+    """``(w1, w2, n)``: how often ``w2`` follows ``w1``; ``w1`` is NULL for a sequence's first token.
+
+    Every token is some row's ``w2``, so the rows hold the token counts too.
+    """
     if scope not in ("line", "document", "corpus"):
         raise ValueError(f"unknown bigram scope {scope!r}")
     tok = lines.select("doc_id", "line_no", TOKENIZERS[kind](F.col(line_col)).alias("tokens"))
-    pairs = _within_line_pairs(tok)
-    if scope != "line":
-        pairs = pairs.unionByName(cross_line_pairs(tok, scope))
+    if scope == "line":
+        started = F.concat(F.array(F.lit(None).cast("string")), "tokens")
+        pairs = _within_line_pairs(tok.withColumn("tokens", started))
+    else:
+        pairs = _within_line_pairs(tok).unionByName(cross_line_pairs(tok, scope))
     return pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
 
 
+def bigram_counts(lines: DataFrame, kind: str = "clean", scope: str = "document", line_col: str = "line") -> DataFrame:
+    """``(w1, w2, n)`` adjacent-pair counts at the given scope."""
+    return _linked_token_counts(lines, kind, scope, line_col).where("w1 IS NOT NULL")
+
+
 def bigram_probabilities(
     lines: DataFrame, kind: str = "clean", scope: str = "document", line_col: str = "line"
 ) -> DataFrame:
@@ -121,8 +136,15 @@ def bigram_probabilities(
     The denominator counts every occurrence of ``w1``, final tokens included, so
     a word's probabilities may sum to less than 1.  No smoothing.
     """
-    pairs = bigram_counts(lines, kind, scope, line_col)
-    unigrams = token_counts(lines, kind, line_col).select(F.col("word").alias("w1"), F.col("n").alias("_n1"))
-    return pairs.join(unigrams, "w1").select(
+    counts = _linked_token_counts(lines, kind, scope, line_col)
+    occurrences = counts.groupBy(F.col("w2").alias("w1")).agg(F.sum("n").alias("_n1"))
+    return counts.where("w1 IS NOT NULL").join(occurrences, "w1").select(
         "w1", "w2", "n", (F.col("n") / F.col("_n1")).alias("probability")
     )
+
+
+def likeliest_followers(model: DataFrame, k: int = 5) -> DataFrame:
+    """``(w1, rank, w2, n, probability)``: each word's ``k`` most frequent followers, ties by code point."""
+    order = Window.partitionBy("w1").orderBy(F.col("n").desc(), "w2")
+    ranked = model.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("w1", "rank", "w2", "n", "probability")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import bigram_label, tokens_clean, tokens_lower, tokens_raw
-from quarry.operators.text import bigram_probabilities, token_counts
+from quarry.operators.text import bigram_probabilities, likeliest_followers, token_counts
 from quarry.sources.sinks import write_lines, write_pair_lines
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, read_text_lines
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Count raw tokens of a Parquet corpus and write one file of ``('word', n)`` lines."""
-    counts = word_count(spark.read.parquet(input_path).select("doc_id", "line_no", "line"))
+    """Count raw tokens of text files and write one file of ``('word', n)`` lines."""
+    counts = word_count(read_text_lines(spark, input_path)).cache()
     write_pair_lines(counts, F.col("word"), F.col("n"), output_dir)
     return counts
 
@@ -64,9 +64,17 @@ def bigram_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return bigram_model(corpus_lines(spark, data_dir))
 
 
+def next_word_predictions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five likeliest next words after every word of the corpus."""
+    return likeliest_followers(bigram_model_query(spark, data_dir))
+
+
 def run_bigram_model(spark: SparkSession, input_path: str, output_prefix: str) -> DataFrame:
-    """Write ``<prefix>_bigram_counts`` and ``<prefix>_bigram_probabilities`` pair files."""
-    model = bigram_model(spark.read.parquet(input_path).select("doc_id", "line_no", "line")).cache()
+    """Model text files, each one document; write its two files of pair lines.
+
+    They are ``<prefix>_bigram_counts`` and ``<prefix>_bigram_probabilities``.
+    """
+    model = bigram_model(read_text_lines(spark, input_path)).cache()
     label = bigram_label("w1", "w2")
     write_pair_lines(model, label, F.col("n"), f"{output_prefix}_bigram_counts")
     write_pair_lines(model, label, F.col("probability"), f"{output_prefix}_bigram_probabilities")
@@ -88,8 +96,8 @@ def line_bigram_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_line_bigram_model(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Write one ``(w1 w2) = p`` line per pair, any number of files."""
-    model = line_bigram_model(spark.read.parquet(input_path).select("doc_id", "line_no", "line"))
+    """Model the lines of text files; write one ``(w1 w2) = p`` line per pair, any number of files."""
+    model = line_bigram_model(read_text_lines(spark, input_path)).cache()
     lines = model.select(
         F.concat(F.lit("("), bigram_label("w1", "w2"), F.lit(") = "), F.col("probability").cast("string")).alias("value")
     )

@@ -14,6 +14,7 @@ from quarry.operators.climate import (
     first_year_above,
     monthly_means,
     seasonal_pivot,
+    warming_trend,
 )
 from quarry.sources.tables import read_header_csv, read_table
 
@@ -42,6 +43,11 @@ def describe_monthly_means_query(spark: SparkSession, data_dir: str) -> DataFram
     return describe(monthly_means(readings(spark, data_dir)), ["station_id"], "mean_f")
 
 
+def station_warming_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each station warms, in °F per decade, without the seasons."""
+    return warming_trend(monthly_means(readings(spark, data_dir)))
+
+
 def climate_summary(r: DataFrame) -> DataFrame:
     """Per station and year: annual and seasonal means, and the first year above 55 °F."""
     annual = annual_means(r)

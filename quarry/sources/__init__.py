@@ -5,6 +5,7 @@ from quarry.sources.tables import (
     read_edge_list,
     read_header_csv,
     read_json_lines,
+    read_matrix,
     read_table,
     read_text_lines,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "read_edge_list",
     "read_header_csv",
     "read_json_lines",
+    "read_matrix",
     "read_table",
     "read_text_lines",
     "python_repr_string",

@@ -5,6 +5,10 @@ Every reader returns a DataFrame with a declared schema; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,19 +20,55 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, with a stable position.
+    """``(doc_id, line_no, line)`` of all text files under ``path``.
 
-    Returns ``(doc_id, line_no, line)``: ``doc_id`` identifies the file (a hash of
-    its path) and ``line_no`` is the line's offset-based position inside the file,
-    increasing with the line order.  Positions come from the file itself, so they
-    do not depend on how Spark splits the input.
+    ``doc_id`` is a hash of the file's path.  ``line_no`` rises along the file, with gaps:
+    it is the place where the line's split starts plus the lines of that split before it, so
+    splits need not know of each other.  A split holds the lines that start after its first
+    byte, up to the first byte of the next one, which keeps the numbers apart.
     """
-    raw = spark.read.option("wholetext", "false").text(path)
-    return raw.select(
-        F.xxhash64(F.input_file_name()).alias("doc_id"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, n = None, 0
+        for batch in batches:
+            doc, start = (batch.column(i).to_numpy() for i in (0, 1))
+            # A batch may hold the end of one split and the start of others.
+            cuts = np.flatnonzero((np.diff(doc) != 0) | (np.diff(start) != 0)) + 1
+            numbers = np.empty(len(doc), np.int64)
+            for lo, hi in zip([0, *cuts], [*cuts, len(doc)]):
+                if hi == lo:
+                    continue
+                if split != (doc[lo], start[lo]):
+                    split, n = (doc[lo], start[lo]), 0
+                numbers[lo:hi] = start[lo] + (start[lo] > 0) + n + np.arange(hi - lo)
+                n += hi - lo
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(numbers), batch.column(2)], names=["doc_id", "line_no", "line"]
+            )
+
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.xxhash64("_metadata.file_path").alias("doc_id"), "_metadata.file_block_start", "value"
     )
+    return raw.mapInArrow(number, "doc_id long, line_no long, line string")
+
+
+def read_matrix(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(user_index, business_index, rating)``: the cells other than 0 of headerless dense CSV files.
+
+    A row is a line and a column a cell of it, both from 0; the lines of a file follow those of
+    the files before it in ``paths``.
+    """
+    from quarry.operators.ordering import positions_in_blocks
+
+    lines = None
+    for order, path in enumerate(paths):
+        part = read_text_lines(spark, path).withColumn("_file", F.lit(order))
+        lines = part if lines is None else lines.unionByName(part)
+    rows = positions_in_blocks(lines.select("_file", "line_no", "line"), "_file", "line_no", "user_index")
+    cells = rows.select("user_index", F.posexplode(F.split("line", ",")).alias("business_index", "_cell"))
+    return cells.select(
+        "user_index", F.col("business_index").cast("long").alias("business_index"), F.trim("_cell").cast("double").alias("rating")
+    ).where("rating <> 0")
 
 
 def read_header_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
+from quarry.operators.climate import warming_trend
 from quarry.operators.series import gap_fill
 from quarry.plans import sensor_jobs as sj
 from quarry.plans import weather_jobs as wj
@@ -72,3 +74,13 @@ def test_december_stays_in_its_year(spark):
     df = spark.createDataFrame(rows, "station_id long, time timestamp_ntz, Ktemp double")
     got = {r.year: r.Winter for r in seasonal_pivot(fahrenheit_readings(df)).collect()}
     assert got[2000] == pytest.approx(35.0) and got[2001] == pytest.approx(20.0)
+
+
+def test_warming_trend(spark):
+    # Station 1: Januaries of 30, 31 and 35 °F; station 2 adds Julys, as far from their own average; 3 has one month.
+    rows = [(1, 2000 + i, 1, f) for i, f in enumerate((30.0, 31.0, 35.0))] + [(3, 2000, 5, 60.0)]
+    rows += [(2, 2000, 1, 10.0), (2, 2001, 1, 12.0), (2, 2000, 7, 70.0), (2, 2001, 7, 72.0)]
+    got = {r.station_id: r for r in warming_trend(spark.createDataFrame(rows, "station_id long, year int, month int, mean_f double")).collect()}
+    assert got[1].trend_f_per_decade == pytest.approx(25.0) and got[1].months == 3
+    assert got[2].trend_f_per_decade == pytest.approx(10 * np.polyfit([0, 1, 0.5, 1.5], [-1, 1, -1, 1], 1)[0])
+    assert (got[3].months, got[3].trend_f_per_decade) == (1, None)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quarry.operators.hypothesis import chi_square_independence, contingency_table
 from quarry.operators.surveys import broad_age_prevalence, harmonize_interview, join_complete, pair_cells, pair_prevalence
 from quarry.plans import survey_jobs
 from tests.helpers import assert_same_rows, duckdb_rows
@@ -80,3 +81,48 @@ def test_preaggregated_counts_equal_join(spark, sf01):
     prev = {(r.grouping, r.value): r.total for r in pair_prevalence(cells).collect()}
     for g in ("SEX", "_IMPRACE", "_AGEG5YR"):
         assert sum(v for (gg, _), v in prev.items() if gg == g) == total
+
+
+def test_weighted_prevalence_matches_joined_pairs(spark, sf01):
+    rows = duckdb_rows(f"""
+        WITH j AS ({survey_jobs.SURVEY_COMPLETE_JOIN_SQL}),
+        g AS (SELECT 'SEX' AS grouping, SEX AS value, * FROM j UNION ALL SELECT '_IMPRACE', _IMPRACE, * FROM j
+              UNION ALL SELECT '_AGEG5YR', _AGEG5YR, * FROM j)
+        SELECT grouping, value, sum(_LLCPWT) AS total_weight, coalesce(sum(_LLCPWT) FILTER (WHERE DIBEV1 = 1), 0) AS positive_weight,
+          coalesce(sum(_LLCPWT) FILTER (WHERE DIBEV1 = 1), 0) / sum(_LLCPWT) * 100 AS prevalence
+        FROM g GROUP BY grouping, value""", sf01, TABLES)
+    assert_same_rows(survey_jobs.survey_weighted_prevalence_query(spark, sf01), rows, ["grouping", "value"], tol=1e-8)
+
+
+def test_contingency_tables_of_any_size(spark):
+    counts = [("t", r, c, n) for r, row in enumerate([[10, 20, 30], [20, 20, 20]]) for c, n in enumerate(row)]
+    # Two further tables: an empty cell, and a single row.
+    counts += [("z", 0, 0, 4), ("z", 1, 1, 6), ("s", 0, 0, 3), ("s", 0, 1, 2)]
+    df = spark.createDataFrame(counts, "k string, r int, c int, n long")
+    table = contingency_table(df, ["k"], "r", "c")
+    assert {(x.r, x.c): (x.observed, x.expected) for x in table.where("k = 'z'").collect()}[0, 1] == (0, pytest.approx(2.4))
+    got = {x.k: x for x in chi_square_independence(table, ["k"], "r", "c").collect()}
+    assert (got["t"].n, got["t"].dof, got["t"].min_expected) == (120, 2, 15.0)
+    assert got["t"].statistic == pytest.approx(5.333333, abs=1e-6) and got["t"].p_value == pytest.approx(0.069483, abs=1e-6)
+    # Yates: every cell is 2.4 off its expected count, less a half.
+    assert got["z"].statistic == pytest.approx(1.9**2 * (1 / 1.6 + 2 / 2.4 + 1 / 3.6))
+    assert (got["s"].dof, got["s"].statistic, got["s"].p_value) == (0, 0.0, 1.0)
+
+
+def test_independence_tests_always_name_three_factors(spark, sf01):
+    harmonized = survey_jobs.nhis_harmonize_query(spark, sf01)
+    got = {r.factor: r for r in survey_jobs.diabetes_independence_tests(harmonized).collect()}
+    assert got["SEX"].n == harmonized.where("SEX IS NOT NULL AND DIBEV1 IS NOT NULL").count()
+    empty = survey_jobs.diabetes_independence_tests(harmonized.limit(0)).collect()
+    assert {tuple(r)[1:] for r in empty} == {(0, 0, 0.0, 1.0, None)} and len(empty) == 3
+
+
+def test_survey_files_give_the_tables_rates(spark, sf001, tmp_path):
+    nhis, brfss = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in TABLES)
+    nhis.write.option("header", True).csv(str(tmp_path / "nhis"))
+    brfss.write.json(str(tmp_path / "brfss"))
+    got = survey_jobs.run_survey_join_prevalence(spark, str(tmp_path / "nhis"), str(tmp_path / "brfss"), str(tmp_path / "pairs"))
+    want = [r.asDict() for r in survey_jobs.survey_join_prevalence_query(spark, sf001).collect()]
+    assert_same_rows(got, want, ["grouping", "value"])
+    pairs = spark.read.option("header", True).csv(str(tmp_path / "pairs"))
+    assert pairs.count() == survey_jobs.survey_complete_join_query(spark, sf001).count()

@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 from quarry.operators.text import bigram_probabilities
+from quarry.operators.text import likeliest_followers
 from quarry.plans import text_jobs
+from quarry.sources.tables import read_text_lines
 from tests.helpers import assert_same_rows
 
 
@@ -103,7 +105,7 @@ def test_bigram_levels_stitch_small_blocks(spark):
             for scope in ("document", "corpus"):
                 tok = df.select("doc_id", "line_no", text_ops.tokens_clean("line").alias("tokens"))
                 got = text_ops._within_line_pairs(tok).unionByName(text_ops.cross_line_pairs(tok, scope, width))
-                got_counts = Counter((r.w1, r.w2) for r in got.collect())
+                got_counts = Counter((r.w1, r.w2) for r in got.where("w1 IS NOT NULL").collect())
                 exp = Counter((r["w1"], r["w2"]) for r in brute_bigrams(pdf, py_clean, scope) for _ in range(r["n"]))
                 assert got_counts == exp, (width, scope)
     finally:
@@ -138,7 +140,9 @@ def test_word_count_writes_one_pair_file(spark, sf001, tmp_path):
     import ast
 
     out = str(tmp_path / "wc")
-    counts = text_jobs.run_word_count(spark, os.path.join(sf001, "corpus_lines.parquet"), out)
+    text_jobs.corpus_lines(spark, sf001).select("line").write.text(str(tmp_path / "lines"))
+    counts = text_jobs.run_word_count(spark, str(tmp_path / "lines"), out)
+    assert_same_rows(counts, [r.asDict() for r in text_jobs.word_count_query(spark, sf001).collect()], ["word"])
     files = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(files) == 1
     parsed = {}
@@ -148,3 +152,63 @@ def test_word_count_writes_one_pair_file(spark, sf001, tmp_path):
                 w, n = ast.literal_eval(line)
                 parsed[w] = n
     assert parsed == {r.word: r.n for r in counts.collect()}
+
+
+def _pair_file(path):
+    """The pairs of a folder's single text file."""
+    import ast
+
+    (part,) = [f for f in os.listdir(path) if f.startswith("part-")]
+    with open(os.path.join(path, part), encoding="utf-8") as fh:
+        return dict(ast.literal_eval(line) for line in fh.read().splitlines())
+
+
+def test_bigram_model_of_text_files_split_for_reading(spark, tmp_path):
+    # Two made-up documents; the files are read in splits of a few bytes.
+    texts = {"one.txt": "a b\n\n\n\n\n\n\nc a\nb\n", "two.txt": "b a b"}
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    expected = {"a b": 3, "b c": 1, "c a": 1, "b a": 1}
+    words = Counter(" ".join(texts.values()).split())
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in ("3", "7", "1000000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "0")
+            lines = read_text_lines(spark, str(folder)).collect()
+            for name, text in texts.items():
+                mine = [[r.line for r in sorted(g, key=lambda r: r.line_no)] for g in _by_document(lines)]
+                assert text.splitlines() in mine
+            assert len({(r.doc_id, r.line_no) for r in lines}) == len(lines)
+            prefix = str(tmp_path / f"out{size}")
+            text_jobs.run_bigram_model(spark, str(folder), prefix)
+            assert _pair_file(f"{prefix}_bigram_counts") == expected
+            got = _pair_file(f"{prefix}_bigram_probabilities")
+            assert got == pytest.approx({p: n / words[p[0]] for p, n in expected.items()})
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
+def _by_document(lines):
+    groups = {}
+    for r in lines:
+        groups.setdefault(r.doc_id, []).append(r)
+    return groups.values()
+
+
+def test_line_bigram_files(spark, tmp_path):
+    (tmp_path / "in.txt").write_text("A b a\nb\n", encoding="utf-8")
+    text_jobs.run_line_bigram_model(spark, str(tmp_path / "in.txt"), str(tmp_path / "out"))
+    lines = [r.value for r in spark.read.text(str(tmp_path / "out")).collect()]
+    assert sorted(lines) == ["(a b) = 0.5", "(b a) = 0.5"]
+
+
+def test_next_words(spark):
+    df = spark.createDataFrame([(1, 0, "a B a"), (1, 1, "c a b")], "doc_id long, line_no long, line string")
+    got = [tuple(r) for r in likeliest_followers(text_jobs.bigram_model(df), 5).orderBy("w1", "rank").collect()]
+    assert [g[:4] for g in got] == [("a", 1, "b", 2), ("a", 2, "c", 1), ("b", 1, "a", 1), ("c", 1, "a", 1)]
+    assert [g[4] for g in got] == pytest.approx([2 / 3, 1 / 3, 1 / 2, 1])
+    assert likeliest_followers(text_jobs.bigram_model(df), 1).where("w1 = 'a'").count() == 1
