@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from quarry.session import cut_lineage
 
 MAX_ROUNDS = 200
+# Nodes whose shortest paths are followed when betweenness is estimated.
+SAMPLED_SOURCES = 128
 
 
 def undirected_edges(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -216,25 +218,26 @@ def edge_betweenness(edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_edge_betweenness(edges: DataFrame, fraction: float, seed: int = 7) -> DataFrame:
-    """Edge betweenness estimated from shortest paths of a hash-sampled set of sources.
+def approx_edge_betweenness(edges: DataFrame, sources: int = SAMPLED_SOURCES, seed: int = 7) -> DataFrame:
+    """Edge betweenness estimated from shortest paths of ``sources`` nodes, chosen by hash.
 
-    Credits from the sampled sources are scaled by (nodes / sampled sources),
-    an unbiased estimate of the exact value; cost falls in proportion.
+    Their credits are scaled by nodes / sources.  The cost grows with the edges, not with
+    their square; a graph with no more nodes than ``sources`` gets the exact values.
     """
     simple = without_self_loops(edges)
     nodes = graph_nodes(simple)
-    bucket = F.pmod(F.xxhash64(F.col("node"), F.lit(seed)), F.lit(1_000_000))
-    # The node with the least hash is always a source, so small graphs have one too.
-    first = nodes.orderBy(F.xxhash64(F.col("node"), F.lit(seed)), "node").limit(1)
-    sampled = nodes.where(bucket < F.lit(int(fraction * 1_000_000))).union(first).distinct()
+    sampled = cut_lineage(nodes.orderBy(F.xxhash64(F.col("node"), F.lit(seed)), "node").limit(sources))
     counts = nodes.agg(F.count(F.lit(1)).alias("_n")).crossJoin(sampled.agg(F.count(F.lit(1)).alias("_k")))
     credits = edge_credits(simple, sampled)
-    scale = F.when(F.col("_k") > 0, F.col("_n") / F.col("_k")).otherwise(F.lit(0.0))
     return (
         simple.join(credits, ["node_a", "node_b"], "left")
         .crossJoin(F.broadcast(counts))
-        .select("node_a", "node_b", (F.coalesce("credit", F.lit(0.0)) * scale / 2).alias("betweenness"), F.col("_k").alias("sources"))
+        .select(
+            "node_a",
+            "node_b",
+            (F.coalesce("credit", F.lit(0.0)) * F.col("_n") / F.col("_k") / 2).alias("betweenness"),
+            F.col("_k").alias("sources"),
+        )
     )
 
 
@@ -282,6 +285,32 @@ def girvan_newman_split(edges: DataFrame) -> DataFrame:
     return labels.select("node", F.col("component").alias("community"))
 
 
+def girvan_newman_approx_split(edges: DataFrame, sources: int = SAMPLED_SOURCES, share: float = 0.01) -> DataFrame:
+    """First community split of a large graph: ``(node, community)``, named by the smallest node.
+
+    Each round estimates betweenness on the edges still there and removes those above its
+    ``1 - share`` quantile, or the highest where none is above, until there are more
+    components than at the start.  The share doubles from round to round, so a graph of any
+    size splits after a few.
+    """
+    nodes = cut_lineage(graph_nodes(edges))
+    current = cut_lineage(without_self_loops(edges).select("node_a", "node_b"))
+    labels = cut_lineage(connected_components(current, nodes))
+    start = labels.select("component").distinct().count()
+    while not current.isEmpty():
+        ranked = cut_lineage(
+            approx_edge_betweenness(current, sources).select("node_a", "node_b", _significant(F.col("betweenness")).alias("_b"))
+        )
+        limits = ranked.agg(F.percentile_approx("_b", max(0.0, 1 - share), 10000).alias("_limit"), F.max("_b").alias("_top"))
+        kept = (F.col("_b") <= F.col("_limit")) & (F.col("_b") < F.col("_top"))
+        current = cut_lineage(ranked.crossJoin(F.broadcast(limits)).where(kept).select("node_a", "node_b"))
+        labels = cut_lineage(connected_components(current, nodes))
+        if labels.select("component").distinct().count() > start:
+            break
+        share *= 2
+    return labels.select("node", F.col("component").alias("community"))
+
+
 def community_sizes(labels: DataFrame) -> DataFrame:
     """``(community, size, rank)``: sizes descending, ties by community id.
 

@@ -16,6 +16,7 @@ that joins fan out by at most the number of candidates per rating:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +36,14 @@ def _zero_filled(users: DataFrame, scores: DataFrame, n_candidates: int) -> Data
     )
 
 
-def user_user_scores(R: DataFrame, users: DataFrame, n_candidates: int = N_CANDIDATES) -> DataFrame:
+def user_user_scores(
+    R: DataFrame, users: DataFrame, n_candidates: int = N_CANDIDATES, own: DataFrame | None = None
+) -> DataFrame:
     """Sum over all users v (u included) of cos(u, v) * R[v, b].
 
     Cosines use non-candidate items only; a user without such items has
-    cosine 0.  The sum is not normalised by the similarities.
+    cosine 0.  The sum is not normalised by the similarities.  ``own`` holds the ratings of
+    the users to score, if those are not all of R's.
     """
     is_cand = F.col("business_id") < n_candidates
     rest = R.where(~is_cand)
@@ -48,8 +52,9 @@ def user_user_scores(R: DataFrame, users: DataFrame, n_candidates: int = N_CANDI
     # C[j, b]: per user, its non-candidate items times its candidate items (at most n_candidates each).
     weighted = cand.join(norms, "user_id").select("user_id", F.col("business_id").alias("_b"), (1.0 / F.col("_norm")).alias("_w"))
     C = rest.select("user_id", F.col("business_id").alias("_j")).join(weighted, "user_id").groupBy("_j", "_b").agg(F.sum("_w").alias("_c"))
+    asked = rest if own is None else own.where(~is_cand)
     scored = (
-        rest.select("user_id", F.col("business_id").alias("_j"))
+        asked.select("user_id", F.col("business_id").alias("_j"))
         .join(C, "_j")
         .groupBy("user_id", "_b")
         .agg(F.sum("_c").alias("_s"))
@@ -86,18 +91,26 @@ def candidate_similarity(R: DataFrame, n_candidates: int = N_CANDIDATES) -> Data
     )
 
 
-def item_item_scores(R: DataFrame, users: DataFrame, n_candidates: int = N_CANDIDATES, leave_user_out: bool = True) -> DataFrame:
+def item_item_scores(
+    R: DataFrame,
+    users: DataFrame,
+    n_candidates: int = N_CANDIDATES,
+    leave_user_out: bool = True,
+    own: DataFrame | None = None,
+) -> DataFrame:
     """Sum over the user's items j != b of cos(b, j), candidates included.
 
     With ``leave_user_out`` the cosine of columns b and j is computed without
     the target user's row: (G[b,j] - r_ub) / sqrt((G[b,b] - r_ub)(G[j,j] - 1)),
     where r_ub is the user's own rating of b.  A zero column gives cosine 0.
+    ``own`` holds the ratings of the users to score, if those are not all of R's.
     """
+    asked = R if own is None else own
     gram, pop = candidate_gram(R, n_candidates)
     pb = pop.select(F.col("business_id").alias("_b"), F.col("_pop").alias("_pb"))
     pj = pop.select(F.col("business_id").alias("_j"), F.col("_pop").alias("_pj"))
     g = gram.where(F.col("_b") != F.col("_j")).join(pb, "_b").join(pj, "_j")
-    terms = R.select("user_id", F.col("business_id").alias("_j")).join(g, "_j")
+    terms = asked.select("user_id", F.col("business_id").alias("_j")).join(g, "_j")
 
     def safe(num, den):
         return F.when((den > 0) & (num != 0), num / F.sqrt(den)).otherwise(F.lit(0.0))
@@ -110,8 +123,9 @@ def item_item_scores(R: DataFrame, users: DataFrame, n_candidates: int = N_CANDI
         F.sum(safe(F.col("_g"), F.col("_pb") * (F.col("_pj") - 1))).alias("_s0"),
         F.sum(safe(F.col("_g") - 1, (F.col("_pb") - 1) * (F.col("_pj") - 1))).alias("_s1"),
     )
-    own = R.where(F.col("business_id") < n_candidates).select("user_id", F.col("business_id").alias("_b"), F.lit(True).alias("_rated"))
-    scored = sums.join(own, ["user_id", "_b"], "left").select(
+    rated = asked.where(F.col("business_id") < n_candidates)
+    rated = rated.select("user_id", F.col("business_id").alias("_b"), F.lit(True).alias("_rated"))
+    scored = sums.join(rated, ["user_id", "_b"], "left").select(
         "user_id",
         F.col("_b").alias("business_id"),
         F.when(F.col("_rated"), F.col("_s1")).otherwise(F.col("_s0")).alias("score"),
@@ -127,17 +141,27 @@ def right_singular_vectors(R: DataFrame, n_items: int, k: int):
     driver.  Singular values below 1e-9 of the largest are dropped, so a matrix
     of rank below k yields fewer vectors.
     """
-    from pyspark.mllib.linalg import Vectors
+    from pyspark.ml.feature import CountVectorizerModel
     from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.mllib.util import MLUtils
 
-    rows = R.groupBy("user_id").agg(F.array_sort(F.collect_list("business_id")).alias("_items"))
-    vectors = rows.rdd.map(lambda r: Vectors.sparse(n_items, [int(i) for i in r["_items"]], [1.0] * len(r["_items"])))
-    svd = RowMatrix(vectors).computeSVD(k, computeU=False)
-    return svd.V.toArray()
+    items = R.groupBy("user_id").agg(F.array_sort(F.collect_list(F.col("business_id").cast("string"))).alias("_items"))
+    # A vocabulary of the item numbers in order makes each user's items a sparse row, without Python.
+    rows = CountVectorizerModel.from_vocabulary([str(i) for i in range(n_items)], "_items", "_row").transform(items)
+    rows = MLUtils.convertVectorColumnsFromML(rows.select("_row"), "_row").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return RowMatrix(rows).computeSVD(k, computeU=False).V.toArray()
+    finally:
+        rows.unpersist()
 
 
-def latent_factor_scores(R: DataFrame, users: DataFrame, n_items: int, k: int = 10, n_candidates: int = N_CANDIDATES) -> DataFrame:
-    """(R V V^T)[u, b] for candidates b: the rank-k reconstruction of the uncentred matrix."""
+def latent_factor_scores(
+    R: DataFrame, users: DataFrame, n_items: int, k: int = 10, n_candidates: int = N_CANDIDATES, own: DataFrame | None = None
+) -> DataFrame:
+    """(R V V^T)[u, b] for candidates b: the rank-k reconstruction of the uncentred matrix.
+
+    ``own`` holds the ratings of the users to score, if those are not all of R's.
+    """
     spark = R.sparkSession
     V = right_singular_vectors(R, n_items, k)
     factors = spark.createDataFrame(
@@ -145,16 +169,15 @@ def latent_factor_scores(R: DataFrame, users: DataFrame, n_items: int, k: int =
         "_j long, _v array<double>",
     )
     # Each user's row projected onto the factors: sum of V rows of the user's items.
-    proj = (
-        R.select("user_id", F.col("business_id").alias("_j"))
-        .join(factors, "_j")
-        .select("user_id", F.posexplode("_v").alias("_k", "_x"))
-        .groupBy("user_id", "_k")
-        .agg(F.sum("_x").alias("_p"))
+    projected = F.array(*(F.sum(F.col("_v")[i]) for i in range(V.shape[1])))
+    place = (own if own is not None else R).join(factors, F.col("business_id") == F.col("_j")).groupBy("user_id").agg(projected.alias("_p"))
+    candidates = spark.createDataFrame(
+        [([(b, [float(x) for x in V[b]] if b < len(V) else []) for b in range(n_candidates)],)],
+        "_c array<struct<business_id: long, y: array<double>>>",
     )
-    cand = factors.where(F.col("_j") < n_candidates).select(F.col("_j").alias("business_id"), F.posexplode("_v").alias("_k", "_y"))
-    scored = proj.join(F.broadcast(cand), "_k").groupBy("user_id", "business_id").agg(F.sum(F.col("_p") * F.col("_y")).alias("score"))
-    return _zero_filled(users, scored, n_candidates)
+    dot = F.aggregate(F.zip_with("_p", "y", lambda p, y: p * y), F.lit(0.0), lambda total, x: total + x)
+    scored = users.select("user_id").join(place, "user_id", "left").crossJoin(F.broadcast(candidates))
+    return scored.select("user_id", "_p", F.inline("_c")).select("user_id", "business_id", F.coalesce(dot, F.lit(0.0)).alias("score"))
 
 
 def minmax_per_user(scores: DataFrame, col: str = "score") -> DataFrame:

@@ -35,64 +35,63 @@ def ratings_matrix_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Model:
-    """Ratings cells, users and catalogue size for one fit (training users, or everyone)."""
+    """The recommenders fitted on ``ratings`` cells, scoring ``users`` (all of them if not named)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, splits: tuple[str, ...] = ("train",)):
-        raw = ratings(spark, data_dir).where(F.col("split").isin(*splits))
-        self.users = raw.select("user_id").distinct()
-        self.R = ratings_matrix(raw).select("user_id", "business_id")
-        self.businesses = read_table(spark, data_dir, "businesses")
-        self._n_items = None
+    def __init__(self, R: DataFrame, users: DataFrame, businesses: DataFrame, own: DataFrame | None = None):
+        self.R, self.users, self.businesses, self.own = R, users, businesses, own
 
-    @property
-    def n_items(self) -> int:
-        if self._n_items is None:
-            self._n_items = int(self.businesses.agg(F.max("business_id")).first()[0]) + 1
-        return self._n_items
+    @classmethod
+    def of_training_users(cls, spark: SparkSession, data_dir: str) -> Model:
+        return cls.of_users(ratings(spark, data_dir).where("split = 'train'"), read_table(spark, data_dir, "businesses"))
+
+    @classmethod
+    def of_users(cls, raw: DataFrame, businesses: DataFrame) -> Model:
+        return cls(ratings_matrix(raw).select("user_id", "business_id"), raw.select("user_id").distinct(), businesses)
 
     def user_user(self) -> DataFrame:
-        return rec.user_user_scores(self.R, self.users)
+        return rec.user_user_scores(self.R, self.users, own=self.own)
 
     def item_item(self, leave_user_out: bool = True) -> DataFrame:
-        return rec.item_item_scores(self.R, self.users, leave_user_out=leave_user_out)
+        return rec.item_item_scores(self.R, self.users, leave_user_out=leave_user_out, own=self.own)
 
     def latent_factor(self) -> DataFrame:
-        return rec.latent_factor_scores(self.R, self.users, self.n_items, LATENT_RANK)
+        n_items = int(self.businesses.agg(F.max("business_id")).first()[0]) + 1
+        return rec.latent_factor_scores(self.R, self.users, n_items, LATENT_RANK, own=self.own)
 
     def ensemble(self) -> DataFrame:
         return rec.ensemble_scores([self.user_user(), self.item_item(), self.latent_factor()])
 
 
 def user_user_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).user_user()
+    return Model.of_training_users(spark, data_dir).user_user()
 
 
 def item_item_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).item_item()
+    return Model.of_training_users(spark, data_dir).item_item()
 
 
 def item_item_scores_all_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).item_item(leave_user_out=False)
+    return Model.of_training_users(spark, data_dir).item_item(leave_user_out=False)
 
 
 def latent_factor_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).latent_factor()
+    return Model.of_training_users(spark, data_dir).latent_factor()
 
 
 def ensemble_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Model(spark, data_dir).ensemble()
+    return Model.of_training_users(spark, data_dir).ensemble()
 
 
 def threshold_flags_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.threshold_flags(Model(spark, data_dir).ensemble())
+    return rec.threshold_flags(Model.of_training_users(spark, data_dir).ensemble())
 
 
 def candidate_item_similarity_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.candidate_similarity(Model(spark, data_dir).R)
+    return rec.candidate_similarity(Model.of_training_users(spark, data_dir).R)
 
 
 def top5_recommendations_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Model(spark, data_dir)
+    m = Model.of_training_users(spark, data_dir)
     methods = {"user_user": m.user_user(), "item_item": m.item_item(), "latent_factor": m.latent_factor()}
     ranked = None
     for name, scores in methods.items():
@@ -103,7 +102,7 @@ def top5_recommendations_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_recommendation_eval_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Model(spark, data_dir)
+    m = Model.of_training_users(spark, data_dir)
     flags = rec.top_k_flags(m.ensemble())
     return rec.f1_by_user(flags, m.R).select("user_id", "tp", "fp", "fn", "f1")
 
@@ -113,11 +112,47 @@ def mean_f1(evaluation: DataFrame) -> DataFrame:
     return evaluation.agg(F.avg("f1").alias("mean_f1"))
 
 
+def run_recommendation_eval(spark: SparkSession, ratings_path: str, businesses_path: str) -> tuple[DataFrame, DataFrame]:
+    """Read ratings and businesses from Parquet; return every training user's F1 and their mean."""
+    raw = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path).where("split = 'train'")
+    m = Model.of_users(raw, spark.read.parquet(businesses_path))
+    evaluation = rec.f1_by_user(rec.top_k_flags(m.ensemble()), m.R).select("user_id", "tp", "fp", "fn", "f1").cache()
+    return evaluation, mean_f1(evaluation)
+
+
 def new_user_recommendations_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    everyone = Model(spark, data_dir, ("train", "test"))
-    flags = rec.top_k_flags(everyone.ensemble())
-    test_users = ratings(spark, data_dir).where(F.col("split") == "test").select("user_id").distinct()
-    return rec.flag_lines(flags.join(test_users, "user_id", "left_semi"))
+    """Flags of the test users, from a model of everyone; only the test users are scored."""
+    raw = ratings(spark, data_dir)
+    new = raw.where("split = 'test'")
+    m = Model(
+        ratings_matrix(raw).select("user_id", "business_id"),
+        new.select("user_id").distinct(),
+        read_table(spark, data_dir, "businesses"),
+        own=ratings_matrix(new).select("user_id", "business_id"),
+    )
+    return rec.flag_lines(rec.top_k_flags(m.ensemble()))
+
+
+def holdout_comparison(raw: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``(method, users, mean_f1)``: how well each recommender finds test users' hidden ratings of the candidates."""
+    cells = ratings_matrix(raw)
+    hidden = (F.col("split") == "test") & (F.col("business_id") < rec.N_CANDIDATES)
+    shown = cells.where(~hidden)
+    users = raw.where("split = 'test'").select("user_id").distinct()
+    own = shown.where("split = 'test'").select("user_id", "business_id")
+    m = Model(shown.select("user_id", "business_id"), users, businesses, own)
+    scores = {"user_user": m.user_user(), "item_item": m.item_item(), "latent_factor": m.latent_factor()}
+    scores["ensemble"] = rec.ensemble_scores(list(scores.values()))
+    labels, out = cells.where(hidden).select("user_id", "business_id"), None
+    for method, found in scores.items():
+        f1 = rec.f1_by_user(rec.top_k_flags(found), labels)
+        row = f1.agg(F.count(F.lit(1)).alias("users"), F.avg("f1").alias("mean_f1")).select(F.lit(method).alias("method"), "users", "mean_f1")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def recommender_holdout_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdout_comparison(ratings(spark, data_dir), read_table(spark, data_dir, "businesses"))
 
 
 def run_new_user_recommendations(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import os
 from collections import defaultdict, deque
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from quarry.operators import graph as g
 from quarry.operators.louvain import louvain
+from quarry.operators.club_split import club_splits
 from quarry.plans import graph_jobs as gj
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -89,7 +91,7 @@ def test_edge_betweenness_matches_brandes(spark, request, folder):
 
 def test_approx_betweenness_all_sources_is_exact(spark):
     e = _edges(spark, BRIDGE)
-    got = {(r.node_a, r.node_b): r.betweenness for r in g.approx_edge_betweenness(e, 1.0).collect()}
+    got = {(r.node_a, r.node_b): r.betweenness for r in g.approx_edge_betweenness(e).collect()}
     assert got[("2", "3")] == pytest.approx(9.0)
 
 
@@ -192,3 +194,43 @@ def test_community_sizes_rank_by_size_then_id(spark):
         counts[c] += 1
     ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
     assert sorted(got, key=lambda t: t[2]) == [(c, n, i + 1) for i, (c, n) in enumerate(ordered)]
+
+
+def test_approx_split_of_two_groups(spark):
+    groups = [[str(i) for i in range(20)], [str(i) for i in range(20, 40)]]
+    ties = [(a, b) for grp in groups for i, a in enumerate(grp) for b in grp[i + 1 :]] + [("19", "20"), ("5", "5")]
+    edges = g.undirected_edges(spark.createDataFrame(ties, "src string, dst string"))
+    got = {r.node: r.community for r in g.girvan_newman_approx_split(edges).collect()}
+    assert got == {n: min(grp) for grp in groups for n in grp}
+
+
+def test_approx_split_keeps_its_laws(spark, sf001):
+    edges = gj.social_graph(spark, sf001)
+    before = {r.node: r.component for r in g.connected_components(edges).collect()}
+    after = {r.node: r.community for r in gj.girvan_newman_approx_split_query(spark, sf001).collect()}
+    assert set(after) == set(before) and len(set(after.values())) > len(set(before.values()))
+    assert all(before[n] == before[c] and after[c] == c for n, c in after.items())
+    exact = {(r.node_a, r.node_b): r.betweenness for r in g.edge_betweenness(edges).collect()}
+    cut = [b for (x, y), b in exact.items() if after[x] != after[y]]
+    assert np.mean(cut) >= 0.9 * np.mean(list(exact.values()))
+
+
+def test_club_splits(spark):
+    # Club 1: two triangles and a bridge, one tie twice.  Club 2 starts in two parts.  Club 3: a tie to oneself.
+    ties = [(1, 1, 2), (1, 2, 3), (1, 3, 1), (1, 3, 4), (1, 4, 5), (1, 5, 6), (1, 6, 4), (1, 4, 3)]
+    ties += [(2, 10, 11), (2, 12, 13), (2, 13, 14), (3, 20, 20)]
+    got = club_splits(spark.createDataFrame(ties, "club_id long, member_a long, member_b long"))
+    assert {r.member: (r.community, r["size"]) for r in got.collect()} == {
+        **{m: (1, 3) for m in (1, 2, 3)}, **{m: (4, 3) for m in (4, 5, 6)},
+        10: (10, 2), 11: (10, 2), 12: (12, 1), 13: (13, 2), 14: (13, 2), 20: (20, 1),
+    }
+    assert {r.club_id: r.sizes for r in gj.club_group_sizes(got).collect()} == {1: [3, 3], 2: [2, 2, 1], 3: [1]}
+
+
+def test_edge_list_file(spark, tmp_path):
+    import gzip
+
+    with gzip.open(tmp_path / "ties.txt.gz", "wt") as f:
+        f.write("# made up\n1 2\n2\t3\n3 1\n7 8\n8 9\n9 7\n3 7\n")
+    got = gj.run_social_communities(spark, str(tmp_path / "ties.txt.gz")).collect()
+    assert [(r.community, r["size"], r.communities) for r in got] == [("1", 3, 2), ("7", 3, 2)]

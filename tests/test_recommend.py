@@ -8,6 +8,7 @@ import pytest
 
 from quarry.operators import recommend as rec
 from quarry.plans import recommend_jobs as rj
+from quarry.sources.tables import read_matrix
 from tests.helpers import assert_same_rows, duckdb_rows
 
 TABLES = ["business_ratings", "businesses"]
@@ -116,3 +117,76 @@ def test_new_user_lines(spark, sf01):
     for x in lines:
         flags = x.flags.split(",")
         assert len(flags) == 100 and flags.count("1") == 10 and set(flags) <= {"0", "1"}
+
+
+def _flags(scores, k=10):
+    order = np.argsort(-np.round(scores, 9), axis=1, kind="stable")[:, :k]
+    out = np.zeros(scores.shape, int)
+    np.put_along_axis(out, order, 1, axis=1)
+    return out
+
+
+def _all_scores(M, wanted):
+    """Scores of the users at ``wanted`` by the definitions, on the dense matrix."""
+    rest = M[:, 100:]
+    norm = np.sqrt(rest.sum(1, keepdims=True))
+    unit = np.divide(rest, norm, out=np.zeros_like(rest), where=norm > 0)
+    uu = unit @ unit.T @ M[:, :100]
+    ii = np.zeros((len(M), 100))
+    gram = M.T @ M
+    for u in wanted:
+        less = gram[:100] - np.outer(M[u, :100], M[u])
+        den = np.sqrt(np.outer(np.diag(gram)[:100] - M[u, :100], np.diag(gram) - M[u]))
+        cos = np.divide(less, den, out=np.zeros_like(less), where=den > 0)
+        cos[np.arange(100), np.arange(100)] = 0
+        ii[u] = cos @ M[u]
+    lf, _ = _numpy_scores(M)
+    parts = [x[wanted] for x in (uu, ii, lf)]
+    return [*parts, _minmax(sum(map(_minmax, parts)) / 3)]
+
+
+def test_new_users_and_hidden_ratings_match_numpy(spark, sf01, tmp_path):
+    users, M = _dense(sf01, ("train", "test"))
+    r = pd.read_parquet(os.path.join(sf01, "business_ratings.parquet"))
+    new = sorted(set(r[r.split == "test"].user_id))
+    at = [users.index(u) for u in new]
+    expected = [",".join(map(str, row)) for row in _flags(_all_scores(M, at)[3])]
+    rj.run_new_user_recommendations(spark, sf01, str(tmp_path / "out"))
+    (part,) = [f for f in os.listdir(tmp_path / "out") if f.startswith("part-")]
+    assert (tmp_path / "out" / part).read_text().splitlines() == expected
+
+    hidden = M[at][:, :100]
+    M[at, :100] = 0
+    got = {x.method: x for x in rj.recommender_holdout_comparison_query(spark, sf01).collect()}
+    for method, scores in zip(("user_user", "item_item", "latent_factor", "ensemble"), _all_scores(M, at)):
+        flags = _flags(scores)
+        f1 = 2 * (flags * hidden).sum(1) / (10 + hidden.sum(1))
+        assert got[method].users == len(new) and got[method].mean_f1 == pytest.approx(f1.mean(), abs=1e-9)
+
+
+def test_top_five_and_threshold_values(spark, sf001):
+    names = {r.business_id: r.name for r in spark.read.parquet(f"{sf001}/businesses.parquet").collect()}
+    top = rj.top5_recommendations_query(spark, sf001).toPandas()
+    scores = {"user_user": rj.user_user_scores_query, "item_item": rj.item_item_scores_query, "latent_factor": rj.latent_factor_scores_query}
+    for method, query in scores.items():
+        s = query(spark, sf001).toPandas()
+        s["r"] = -s.score.round(9)
+        best = s.sort_values(["user_id", "r", "business_id"]).groupby("user_id").head(5)
+        mine = top[top.method == method].sort_values(["user_id", "rank"])
+        assert mine.business_id.tolist() == best.business_id.tolist()
+        assert [names[b] for b in mine.business_id] == mine.name.tolist()
+    blend = {(r.user_id, r.business_id): r.score for r in rj.ensemble_scores_query(spark, sf001).collect()}
+    flags = {(r.user_id, r.business_id): r.flag for r in rj.threshold_flags_query(spark, sf001).collect()}
+    assert set(flags) == set(blend) and all(flags[k] == (s > 0.5) for k, s in blend.items() if abs(s - 0.5) > 1e-9)
+
+
+def test_evaluation_reports_mean_f1(spark, sf001):
+    per_user, mean = rj.run_recommendation_eval(spark, f"{sf001}/business_ratings.parquet", f"{sf001}/businesses.parquet")
+    assert mean.first().mean_f1 == pytest.approx(np.mean([r.f1 for r in per_user.collect()]))
+
+
+def test_dense_matrix_files(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("0,1,0\n0,0,0\n1,0,1\n")
+    (tmp_path / "test.csv").write_text("0,0,1")
+    got = read_matrix(spark, [str(tmp_path / "train.csv"), str(tmp_path / "test.csv")]).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1.0), (2, 0, 1.0), (2, 2, 1.0), (3, 2, 1.0)]
