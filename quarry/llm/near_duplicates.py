@@ -3,9 +3,10 @@
 Documents are sets of word shingles.  In each of several independent trees a document walks
 down a path of its own minwise tokens, so two documents stay together from level to level
 with a chance equal to their similarity.  Walking ends in the first node small enough to
-compare all its members; the number of trees follows from the wanted recall.  Nodes still
-large at the bottom hold documents that are nearly all alike: there every member is compared
-with a few of them, other ones in each node, which links such a group at linear cost.
+compare all its members; the number of trees follows from the wanted recall.  In nodes still
+large at the bottom every member is first compared with a few of them, other ones in each
+node, which links most copies of one text at linear cost.  What such a node then holds beyond
+one group, such as pages of one template, is compared in full, block by block.
 
 Equal sets are one class from the start.  Candidates pass a filter on minwise signatures and
 are confirmed on the full sets.  Only links that could still join two groups are confirmed,
@@ -20,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components
+from quarry.operators.ordering import zip_with_index
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import read_table
 
@@ -33,10 +35,14 @@ RECALL = 0.9999
 LEVELS = 3
 # Further levels for nodes that are still large after those.
 BRANCHED_LEVELS = 2
-# Members of a node that is large to the last with which all its members are compared.
+# Members of a node that is large to the last with which all its members are compared first.
 PIVOTS = 8
 # Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 32
+# Documents in a block of those that are compared in full after the pivots.
+BLOCK = 512
+# Up to so many links between groups are followed in one task instead of in rounds.
+FEW_LINKS = 50_000
 
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -109,10 +115,10 @@ def _node_pairs(nodes: DataFrame) -> DataFrame:
 
 def chosen_path_candidates(
     classes: DataFrame, trees: int, small: int = SMALL_NODE, branched: int = BRANCHED_LEVELS
-) -> DataFrame:
-    """Candidate pairs ``a < b``.
+) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs ``a < b``, and ``id, node`` of the nodes large to the last.
 
-    On the first LEVELS levels a document follows one token; in nodes still large it then
+    Of the latter's pairs only those with a pivot are among the candidates.  On the first LEVELS levels a document follows one token; in nodes still large it then
     follows two on each level, so that similar documents rarely part while others do.
     """
     length = trees * LEVELS
@@ -139,7 +145,8 @@ def chosen_path_candidates(
     pivots = F.array(*(F.min_by("id", F.xxhash64("id", "node", F.lit(k))) for k in range(PIVOTS)))
     large = walk.join(walk.groupBy("node").agg(pivots.alias("pivots")), "node")
     stars = large.select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
-    return pairs.union(stars.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
+    pairs = pairs.union(stars.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
+    return pairs, walk.select("id", "node")
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -192,6 +199,109 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.where(F.coalesce("_ga", "a") != F.coalesce("_gb", "b")).select("a", "b")
 
 
+def _united(links: DataFrame) -> DataFrame:
+    """``node, component`` of the ends of links ``a, b``; the component is its smallest node."""
+    links = cut_lineage(links.where("a != b").distinct())
+    if links.count() > FEW_LINKS:
+        return _groups(links)
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [batch.column(c) for batch in batches for c in ("a", "b")]
+        if not ends:
+            return
+        nodes = pa.concat_arrays(ends[::2] + ends[1::2])
+        _, first, codes = np.unique([str(n) for n in nodes.to_pylist()], return_index=True, return_inverse=True)
+        parent = list(range(len(first)))
+
+        def root(x: int) -> int:
+            while parent[x] != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        half = len(codes) // 2
+        for a, b in zip(codes[:half].tolist(), codes[half:].tolist()):
+            parent[root(a)] = root(b)
+        yield pa.RecordBatch.from_arrays(
+            [nodes.take(pa.array(first)), pa.array([root(x) for x in range(len(first))], pa.int64())], names=["node", "_root"]
+        )
+
+    kind = links.schema["a"].dataType.simpleString()
+    rooted = links.coalesce(1).mapInArrow(unite, f"node {kind}, _root long")
+    return cut_lineage(rooted.select("node", F.min("node").over(Window.partitionBy("_root")).alias("component")))
+
+
+def _unsettled(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, group, crowd``: members of large nodes that hold more than one group.
+
+    Groups that meet in a node are in one crowd, so that documents sharing many nodes are
+    compared once.
+    """
+    grouped = large.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "node", F.coalesce("component", "id").alias("group")
+    )
+    mixed = grouped.groupBy("node").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
+    members = cut_lineage(grouped.join(mixed, "node").select("id", "group", "_low").distinct())
+    if members.isEmpty():
+        return members.withColumnRenamed("_low", "crowd")
+    crowds = _united(members.select(F.col("_low").alias("a"), F.col("group").alias("b")))
+    crowds = crowds.select(F.col("node").alias("group"), F.col("component").alias("crowd"))
+    return members.select("id", "group").distinct().join(crowds, "group")
+
+
+def _common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, width: int = 4096) -> np.ndarray:
+    """How many elements each of the sets ``left`` has in common with each of ``right``."""
+    _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = np.flatnonzero(times[codes] > 1)
+    codes, row = (np.cumsum(times > 1) - 1)[codes[shared]], row[shared]
+    order = np.argsort(codes)
+    codes, row = codes[order], row[order]
+    common = np.zeros((len(left), len(right)))
+    for start in range(0, int(codes[-1]) + 1 if len(codes) else 0, width):
+        a, b = np.searchsorted(codes, (start, start + width))
+        present = np.zeros((len(sets), width), np.float32)
+        present[row[a:b], codes[a:b] - start] = 1
+        common += present[left] @ present[right].T
+    return common
+
+
+def _links_in_crowds(members: DataFrame, sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """Pairs ``a, b`` that link all groups of a crowd with similar documents, each with each compared.
+
+    A task holds two blocks of documents at a time.  Blocks follow the order of the groups, and
+    two blocks of one and the same group are not compared.
+    """
+    placed = zip_with_index(members.orderBy("crowd", "group", "id"), "_at").withColumn("block", F.expr(f"_at div {block}"))
+    placed = cut_lineage(placed.select("crowd", "block", "group", "id"))
+    blocks = placed.groupBy("crowd", "block").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    x, y = (blocks.select("crowd", *(F.col(c).alias(f"{c}_{side}") for c in ("block", "low", "high"))) for side in "xy")
+    meetings = x.join(y, "crowd").where("block_x <= block_y AND NOT (low_x = high_y AND high_x = low_y)")
+    meetings = meetings.select("crowd", "block_x", "block_y", F.explode(F.array_distinct(F.array("block_x", "block_y"))).alias("block"))
+
+    def link(table: pa.Table) -> pa.Table:
+        found = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        sizes = np.array([len(s) for s in found])
+        place, first = table["block"].to_numpy(), table["block_x"][0].as_py()
+        left = np.flatnonzero(place == first)
+        right = np.flatnonzero(place != first) if (place != first).any() else left
+        common = _common_counts(found, left, right)
+        i, j = np.nonzero(100 * common >= percent * (sizes[left][:, None] + sizes[right] - common))
+        i, j = left[i], right[j]
+        group = np.unique([str(g) for g in table["group"].to_pylist()], return_inverse=True)[1]
+        a, b = [], []
+        while len(apart := np.flatnonzero(group[i] != group[j])):
+            i, j = i[apart], j[apart]
+            a.append(i[0])
+            b.append(j[0])
+            group[group == group[j[0]]] = group[i[0]]
+        named = table["group"].combine_chunks()
+        return pa.table({"a": named.take(pa.array(a, pa.int64())), "b": named.take(pa.array(b, pa.int64()))})
+
+    kind = members.schema["group"].dataType.simpleString()
+    both = meetings.join(placed, ["crowd", "block"]).join(sets, "id")
+    return both.groupBy("crowd", "block_x", "block_y").applyInArrow(link, f"a {kind}, b {kind}")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     percent: int = SIMILARITY_PERCENT,
@@ -221,8 +331,9 @@ def near_duplicate_groups(
     classes.select("id", "n_shingles", "tokens").dropDuplicates(["id"]).write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
 
-    candidates = cut_lineage(_likely(chosen_path_candidates(classes, trees, small), classes, percent))
-    wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
+    pairs, large = chosen_path_candidates(classes, trees, small)
+    candidates = cut_lineage(_likely(pairs, classes, percent))
+    wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(large.select("id")).distinct()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,6 +355,10 @@ def near_duplicate_groups(
     found = names.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("_group")
     )
+    unsettled = _unsettled(large, groups)
+    if not unsettled.isEmpty():
+        joined = _united(_links_in_crowds(unsettled, sets, percent)).withColumnRenamed("node", "_group")
+        found = found.join(joined, "_group", "left").select("digest", F.coalesce("component", "_group").alias("_group"))
     return signed.join(found, "digest", "left").select(
         "doc_id",
         "n_shingles",

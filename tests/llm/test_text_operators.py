@@ -130,6 +130,26 @@ def test_repeated_passages_equal_brute_force(spark, hot):
         assert len(r.spans) == sum(i - 1 not in gone for i in gone)
 
 
+def near_duplicate_groups_by_brute_force(texts):
+    """``n_shingles, component_id, kept`` of each text, every pair compared."""
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    times = Counter(x for s in sets for x in s)
+    column = {x: k for k, x in enumerate(x for x, n in times.items() if n > 1)}
+    holds = np.zeros((len(sets), len(column)), np.float32)
+    for i, s in enumerate(sets):
+        holds[i, [column[x] for x in s if x in column]] = 1
+    common, sizes = holds @ holds.T, np.array([len(s) for s in sets])
+    group = list(range(len(texts)))
+    for i, j in np.argwhere((common > 0) & (100 * common >= 75 * (sizes[:, None] + sizes - common))).tolist():
+        low, high = sorted((group[i], group[j]))
+        if low != high:
+            group = [low if g == high else g for g in group]
+    return {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rnd = random.Random(4)
     texts = [None, "", "one two", "ONE two", " \t"]
@@ -140,18 +160,27 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(rnd.randint(0, 3)):
                 copy[rnd.randrange(60)] = f"x{rnd.random()}"
             texts.append(" ".join(copy))
-    sets = []
-    for t in texts:
-        w = (t or "").lower().split()
-        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
+    expected = near_duplicate_groups_by_brute_force(texts)
     for small in (32, 3):
         rows = near_duplicates.near_duplicate_groups(frame(spark, texts), small=small).collect()
-        assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
-            i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)
-        }
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == expected
+
+
+def test_near_duplicates_in_a_large_family_around_the_threshold(spark):
+    """Pages of one template: most are just too different, and a few have one partner each."""
+    rnd = random.Random(6)
+    template, texts = [f"w{i}" for i in range(300)], []
+    for _ in range(2400):
+        page = list(template)
+        for at in rnd.sample(range(0, 300, 6), 7):
+            page[at] = f"x{rnd.random()}"
+        texts.append(" ".join(page))
+        if rnd.random() < 0.1:
+            for at in rnd.sample(range(0, 300, 6), 8):
+                page[at] = f"y{rnd.random()}"
+            texts.append(" ".join(page))
+    rnd.shuffle(texts)
+    expected = near_duplicate_groups_by_brute_force(texts)
+    assert 100 < sum(not kept for _, _, kept in expected.values()) < 400
+    rows = near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == expected
