@@ -19,25 +19,34 @@ from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, the id and a hash of the text: only repeated rows share it."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``rejected``."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents whose key is not among the ids of ``rejected``."""
+    return docs.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier, fitted on the labels, rejects."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).where("predicted = 1"))
+    keyed = _with_key(docs)
+    return _without(keyed, score_toxicity(keyed, model, "_row").where("predicted = 1")).select(*docs.columns)
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break the length and repetition rules."""
-    return _without(docs, repetition_rules(docs).where("NOT kept"))
+    keyed = _with_key(docs)
+    return _without(keyed, repetition_rules(keyed, "_row").where("NOT kept")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    """Keep one document of each group of near-duplicates, and one row of those that repeat id and text."""
+    keyed = _with_key(docs)
+    kept = _without(keyed, near_duplicate_groups(keyed, doc_id="_row").where("NOT kept"))
+    return kept.dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,11 +54,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Every document stays, even if nothing of its text does.
     """
-    cut = remove_repeated_passages(docs).where(F.size("spans") > 0)
+    keyed = _with_key(docs)
+    cut = remove_repeated_passages(keyed, doc_id="_row").where(F.size("spans") > 0)
     whole = F.expr("try_validate_utf8(CAST(kept AS string))")
     mended = F.expr("replace(make_valid_utf8(CAST(kept AS string)), '\ufffd', '')")
-    fixed = cut.select("doc_id", F.coalesce(whole, mended).alias("_text"))
-    joined = docs.join(fixed, "doc_id", "left").withColumn("text", F.coalesce("_text", "text"))
+    fixed = cut.select(F.col("doc_id").alias("_row"), F.coalesce(whole, mended).alias("_text")).dropDuplicates(["_row"])
+    joined = keyed.join(fixed, "_row", "left").withColumn("text", F.coalesce("_text", "text"))
     return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
