@@ -372,7 +372,8 @@ def remove_repeated_passages(
     overlapping ones count.  Null texts are empty; texts shorter than ``length`` stay whole.
     """
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(F.col(doc_id).alias("doc"), body.alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    # Within a struct a null id equals another one, so that joins find it.
+    rows = docs.select(F.struct(F.col(doc_id).alias("id")).alias("doc"), body.alias("text")).withColumn("text_hash", F.xxhash64("text"))
     spans = repeated_spans(rows, length, hot_places)
     copies = rows.where(F.octet_length("text") >= length).groupBy("text_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
 
@@ -399,9 +400,9 @@ def remove_repeated_passages(
                 names=["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    kind = rows.schema["doc"].dataType.simpleString()
+    kind = docs.select(doc_id).schema[0].dataType.simpleString()
     marked = rows.join(spans, ["doc", "text_hash"], "left").join(copies, "text_hash", "left")
-    return marked.select("doc", "text", "spans", F.col("_n").isNotNull().alias("copied")).mapInArrow(
+    return marked.select(F.col("doc.id").alias("doc"), "text", "spans", F.col("_n").isNotNull().alias("copied")).mapInArrow(
         remove, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )
 

@@ -184,3 +184,10 @@ def test_near_duplicates_in_a_large_family_around_the_threshold(spark):
     assert 100 < sum(not kept for _, _, kept in expected.values()) < 400
     rows = near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == expected
+
+
+def test_repeated_passage_of_a_document_without_an_id(spark):
+    shared = "".join(random.Random(8).choice("abcdefgh") for _ in range(60))
+    docs = spark.createDataFrame([(None, "one " + shared), (7, shared + " two"), (None, "three" * 2)], "doc_id long, text string")
+    rows = repeated_passages.remove_repeated_passages(docs, 60).collect()
+    assert {(r.doc_id, bytes(r.kept)) for r in rows} == {(None, b"one "), (7, b" two"), (None, b"threethree")}
