@@ -21,3 +21,9 @@ def test_a_row_delivered_twice_stays_once_with_its_text(spark):
     docs = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "").localCheckpoint()
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id, r.n_chars) for r in cut) == sorted((t, i, len(t)) for i, t in set(rows))
+
+
+def test_repetitive_documents_without_an_id_go(spark):
+    rows = [(None, "the same old words again\n" * 40), (None, prose(5)), (3, prose(6))]
+    kept = corpus_pipeline.drop_repetitive(spark, frame(spark, rows), "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == set(rows[1:])
