@@ -29,7 +29,7 @@ PASSAGE_BYTES = 400
 # Depth in bytes to which contexts are sorted before blind tries take over.
 SHALLOW = 32
 KEY = 8
-# An anchor with more places than this is settled by counting windows instead, over many tasks.
+# An anchor with more different places than this is settled by counting windows instead, over many tasks.
 HOT_PLACES = 20_000
 # Contexts sorted at once in a task, and bytes hashed at once.
 BATCH = 10_000
@@ -203,7 +203,7 @@ def repeated_reach(groups: np.ndarray, before: list[bytes], after: list[bytes],
 
 
 def _contexts(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor, hot, doc, text_hash, places, before, after`` for each repeated anchor of a text.
+    """``anchor, doc, text_hash, places, before, after`` for each repeated anchor of a text.
 
     Places of one text with equal contexts share a row.
     """
@@ -217,25 +217,24 @@ def _contexts(texts: DataFrame, length: int) -> DataFrame:
                 for anchor in found.as_py():
                     for p in anchor["places"]:
                         before, after = text[max(0, p - room) : p][::-1], text[p + size : p + length]
-                        rows.setdefault((anchor["anchor"], anchor["hot"], before, after), []).append(p)
+                        rows.setdefault((anchor["anchor"], before, after), []).append(p)
                 if rows:
-                    value, hot, before, after = zip(*rows)
+                    value, before, after = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(value, pa.int64()),
-                            pa.array(hot, pa.bool_()),
                             pa.array([doc.as_py()] * len(rows), batch.schema.field("doc").type),
                             pa.array([text_hash.as_py()] * len(rows), pa.int64()),
                             pa.array(list(rows.values()), pa.list_(pa.int32())),
                             pa.array(before, pa.binary()),
                             pa.array(after, pa.binary()),
                         ],
-                        names=["anchor", "hot", "doc", "text_hash", "places", "before", "after"],
+                        names=["anchor", "doc", "text_hash", "places", "before", "after"],
                     )
 
     kind = texts.schema["doc"].dataType.simpleString()
     return texts.mapInArrow(
-        cut, f"anchor long, hot boolean, doc {kind}, text_hash long, places array<int>, before binary, after binary"
+        cut, f"anchor long, doc {kind}, text_hash long, places array<int>, before binary, after binary"
     )
 
 
@@ -340,18 +339,21 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, hot_places: int
     long_enough.mapInArrow(find, f"doc {kind}, text_hash long, anchor long, places array<int>").write.parquet(f"{path}/anchors")
     found = docs.sparkSession.read.parquet(f"{path}/anchors")
     repeated = found.groupBy("anchor").agg(
-        F.min("text_hash").alias("_a"), F.max("text_hash").alias("_b"), F.max(F.size("places")).alias("_own"), F.count(F.lit(1)).alias("_n")
+        F.min("text_hash").alias("_a"), F.max("text_hash").alias("_b"), F.max(F.size("places")).alias("_own")
     )
-    repeated = repeated.where("_a != _b OR _own > 1").select("anchor", (F.col("_n") > hot_places).alias("hot"))
+    repeated = repeated.where("_a != _b OR _own > 1").select("anchor")
     one_copy = docs.groupBy("text_hash").agg(F.min("doc").alias("doc"))
     places = (
         found.join(repeated, "anchor")
         .groupBy("doc", "text_hash")
-        .agg(F.collect_list(F.struct("anchor", "hot", "places")).alias("found"))
+        .agg(F.collect_list(F.struct("anchor", "places")).alias("found"))
         .join(one_copy, ["doc", "text_hash"], "left_semi")
     )
     _contexts(long_enough.join(places, ["doc", "text_hash"]), length).write.parquet(f"{path}/contexts")
     contexts = docs.sparkSession.read.parquet(f"{path}/contexts")
+    # Places with equal contexts share a row, so rows tell what a task would have to sort.
+    hot = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_places)
+    contexts = contexts.join(F.broadcast(hot), "anchor", "left").withColumn("hot", F.col("_n").isNotNull()).drop("_n")
     spans = _sorted_spans(contexts, length)
     if not contexts.where("hot").isEmpty():
         spans = spans.union(_counted_spans(contexts, length))

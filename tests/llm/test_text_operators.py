@@ -191,3 +191,13 @@ def test_repeated_passage_of_a_document_without_an_id(spark):
     docs = spark.createDataFrame([(None, "one " + shared), (7, shared + " two"), (None, "three" * 2)], "doc_id long, text string")
     rows = repeated_passages.remove_repeated_passages(docs, 60).collect()
     assert {(r.doc_id, bytes(r.kept)) for r in rows} == {(None, b"one "), (7, b" two"), (None, b"threethree")}
+
+
+def test_anchor_with_many_places_in_few_documents_is_counted(spark, monkeypatch):
+    rnd, counted = random.Random(9), []
+    word = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
+    passage, count = word(60), repeated_passages._counted_spans
+    monkeypatch.setattr(repeated_passages, "_counted_spans", lambda *a: counted.append(1) or count(*a))
+    texts = ["".join(word(30) + passage for _ in range(20)) for _ in range(2)]
+    rows = repeated_passages.remove_repeated_passages(frame(spark, texts), 60, 30).collect()
+    assert counted and all(len(r.spans) == 20 for r in rows)
