@@ -46,3 +46,37 @@ def impute_three_ways(df: DataFrame, id_col: str, col: str, sentinel: float = -1
         *df.columns, v.alias("filled_median"), v.alias("filled_mean"), v.alias("filled_random")
     )
     return kept.unionByName(filled_missing)
+
+
+def random_fill_moments(df: DataFrame, id_col: str, col: str, seeds: int, sentinel: float = -1.0) -> DataFrame:
+    """``seed, n, mean, var`` of the column after donor filling, for each seed from 0.
+
+    A missing row takes the observed value at a position drawn from the MD5 hash of ``seed:id``.  All
+    seeds share one pass: the draws are counted per seed and donor position, so donors are
+    read once and no filled column is ever built.  ``mean`` is NULL without donors.
+    """
+    v, missing = F.col(col), F.col(col) == F.lit(sentinel)
+    observed = df.where(~missing)
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~missing).alias("_d"),
+        F.avg(F.when(~missing, v)).alias("_mean"), F.var_pop(F.when(~missing, v)).alias("_var"),
+    )
+    seed = F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))).alias("seed")
+    draw = F.conv(F.substring(F.md5(F.concat_ws(":", F.col("seed").cast("string"), F.col(id_col).cast("string")).cast("binary")), 1, 15), 16, 10)
+    drawn = (
+        df.where(missing).select(id_col, seed).crossJoin(F.broadcast(stats.where("_d > 0").select("_d")))
+        .groupBy("seed", (draw.cast("long") % F.col("_d")).alias("_pos")).agg(F.count(F.lit(1)).alias("_times"))
+    )
+    donors = global_positions(observed.select(F.col(id_col).alias("_donor"), v.alias("_v")), "_donor", position_col="_pos")
+    # Sums of differences from the observed mean keep the variance exact for large columns.
+    away = F.col("_v") - F.col("_mean")
+    sums = drawn.join(donors.select("_pos", "_v"), "_pos").crossJoin(F.broadcast(stats.select("_mean"))).groupBy("seed").agg(
+        F.sum(F.col("_times") * away).alias("_s1"), F.sum(F.col("_times") * away * away).alias("_s2")
+    )
+    all_seeds = df.sparkSession.range(seeds).select(F.col("id").cast("int").alias("seed")).crossJoin(F.broadcast(stats))
+    s1, s2 = F.coalesce("_s1", F.lit(0.0)), F.coalesce("_s2", F.lit(0.0))
+    spread = F.col("_var") * F.col("_d") + s2 - s1 * s1 / F.col("n")
+    return all_seeds.join(sums, "seed", "left").select(
+        "seed", "n", (F.col("_mean") + F.try_divide(s1, F.col("n"))).alias("mean"),
+        F.when(F.col("n") > 1, F.greatest(spread, F.lit(0.0)) / (F.col("n") - 1)).alias("var"),
+    )

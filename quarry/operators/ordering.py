@@ -182,22 +182,27 @@ def fill_forward_backward(
     order_col: str,
     block_col: str,
     value_cols: Sequence[str],
+    own: bool = True,
 ) -> DataFrame:
     """For each value column add ``<c>__prev`` and ``<c>__next``.
 
     ``__prev`` is ``struct(order, value)`` of the last non-NULL value at or before
-    the row; ``__next`` the first at or after it.  Work happens per ``(keys, block)``
+    the row; ``__next`` the first at or after it.  Without ``own`` the row's own value
+    is passed over, as if it were missing.  Work happens per ``(keys, block)``
     with running frames only (no unbounded-following frames); each block's last /
     first known value is carried across blocks through one summary row per block.
     """
     keys = list(keys)
-    part = [*keys, block_col]
-    fwd = Window.partitionBy(*part).orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(*part).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    part, last = [*keys, block_col], 0 if own else -1
+    fwd = Window.partitionBy(*part).orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, last)
+    bwd = Window.partitionBy(*part).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, last)
     out = df
     summaries = []
     for c in value_cols:
-        known = F.when(F.col(c).isNotNull() & ~F.isnan(c), F.struct(F.col(order_col).alias("o"), F.col(c).alias("v")))
+        there = F.col(c).isNotNull()
+        if df.schema[c].dataType.typeName() in ("float", "double"):
+            there &= ~F.isnan(c)
+        known = F.when(there, F.struct(F.col(order_col).alias("o"), F.col(c).alias("v")))
         out = out.withColumn(f"{c}__prev", F.max(known).over(fwd)).withColumn(f"{c}__next", F.min(known).over(bwd))
         summaries += [F.max(known).alias(f"{c}__blast"), F.min(known).alias(f"{c}__bfirst")]
     blocks = df.groupBy(*part).agg(*summaries)

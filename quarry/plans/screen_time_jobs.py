@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.hypothesis import chi_square_2x2, pooled_t_test
-from quarry.operators.impute import fill_statistics, impute_three_ways
+from quarry.operators.impute import fill_statistics, impute_three_ways, random_fill_moments
 from quarry.operators.profile import (
     approx_iqr_fences,
     at_or_above_threshold,
@@ -35,6 +35,8 @@ COLUMNS = [ACTUAL, PERCEIVED]
 # Benchmark population the fills are tested against: normal, mean 3.85 h, deviation 1.25 h.
 BENCHMARK_MEAN = 3.85
 BENCHMARK_SD = 1.25
+# Draws of donors whose effect on the t-test is compared.
+FILL_SEEDS = 20
 
 
 def screen_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +183,24 @@ def screen_time_imputation_study_query(spark: SparkSession, data_dir: str) -> Da
     return out.select("method", "fill_value", "t_statistic", "p_value", first.alias("best"))
 
 
+def random_fill_tests(df: DataFrame, seeds: int = FILL_SEEDS) -> DataFrame:
+    """t-test of the donor-filled column against the benchmark, for every seed of the draw."""
+    moments = random_fill_moments(df, "individual_id", ACTUAL, seeds, SENTINEL)
+    bench = moments.select("seed", "n", F.lit(BENCHMARK_MEAN).alias("mean"), F.lit(BENCHMARK_SD ** 2).alias("var"))
+    tested = pooled_t_test(moments.where("n > 1"), bench, ["seed"])
+    means = moments.select("seed", F.col("mean").alias("filled_mean"))
+    return means.join(tested, "seed", "left").select("seed", "filled_mean", "t_statistic", "p_value")
+
+
+def p_value_spread(tests: DataFrame) -> DataFrame:
+    """One row ``lowest, median, highest``: how far the p-value depends on the draw."""
+    return tests.agg(F.min("p_value").alias("lowest"), F.median("p_value").alias("median"), F.max("p_value").alias("highest"))
+
+
+def screen_time_random_fill_test_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return random_fill_tests(screen_time(spark, data_dir))
+
+
 def screen_time_profile(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The study's profile of observed actual time: sentinels, quartiles, fences, outliers, skewness."""
     df = screen_time(spark, data_dir)
@@ -189,7 +209,8 @@ def screen_time_profile(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     return {
         "sentinels": sentinel_counts(df, [ACTUAL], SENTINEL),
         "fences": fences,
-        "outliers": outside_fences(values, fences, ["column_name"]).groupBy("column_name").count(),
+        # A row even if nothing lies outside.
+        "outliers": outside_fences(values, fences, ["column_name"]).agg(F.count(F.lit(1)).alias("count")).select(F.lit(ACTUAL).alias("column_name"), "count"),
         "skewness": skewness_profile(values, ["column_name"]),
     }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.profile import null_counts
-from quarry.operators.series import gap_fill
+from quarry.operators.series import gap_fill, hold_out_errors, missing_stretches
 from quarry.sources.tables import read_table
 
 LOW_BATTERY = 0.2
@@ -77,6 +77,29 @@ def location_gap_fill_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_gap_fill(sensor_log(spark, data_dir))
 
 
+def gap_fill_accuracy(log: DataFrame) -> DataFrame:
+    """Which way of filling gaps restores known latitudes and longitudes best."""
+    readings = distinct_readings(log).select(
+        "uuid", "seq", F.col("raw_latitude").alias("latitude"), F.col("raw_longitude").alias("longitude")
+    )
+    return hold_out_errors(readings, ["uuid"], "seq", ["latitude", "longitude"]).withColumnRenamed("value_col", "coordinate")
+
+
+def gap_fill_accuracy_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gap_fill_accuracy(sensor_log(spark, data_dir))
+
+
+def location_outages(log: DataFrame, threshold: float = LOW_BATTERY) -> DataFrame:
+    """Every stretch of readings without a latitude: when it began and ended, and its readings on low battery."""
+    low = F.coalesce(F.col("battery_level") < threshold, F.lit(False))
+    runs = missing_stretches(distinct_readings(log), ["uuid"], "seq", "raw_latitude", "ts", low)
+    return runs.withColumnRenamed("flagged", "low_readings")
+
+
+def location_outages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return location_outages(sensor_log(spark, data_dir))
+
+
 def sensor_location_study(log: DataFrame) -> DataFrame:
     """Location-loss devices with their reading and missing-longitude counts."""
     lost = low_battery_location_loss(log)
@@ -154,3 +177,31 @@ SELECT uuid, seq, ts, lat, lat_ffill, lat_bfill,
        ELSE lon_ffill + (lon_bfill - lon_ffill) * (pos - lon_pi) / (lon_pk - lon_pi) END AS lon_interp
 FROM f
 """
+
+GAP_FILL_ACCURACY_SQL = f"""
+WITH r AS (SELECT uuid, raw_latitude AS latitude, raw_longitude AS longitude,
+             row_number() OVER (PARTITION BY uuid ORDER BY seq) AS pos
+           FROM ({_READINGS_SQL})),
+v AS (SELECT uuid, pos, 'latitude' AS coordinate, latitude AS x FROM r WHERE latitude IS NOT NULL AND NOT isnan(latitude)
+      UNION ALL SELECT uuid, pos, 'longitude', longitude FROM r WHERE longitude IS NOT NULL AND NOT isnan(longitude)),
+n AS (SELECT *, lag(x) OVER w AS p, lag(pos) OVER w AS pp, lead(x) OVER w AS q, lead(pos) OVER w AS qp FROM v
+      WINDOW w AS (PARTITION BY uuid, coordinate ORDER BY pos)),
+e AS (SELECT coordinate, abs(x - p) AS ffill, abs(x - q) AS bfill, abs(x - (p + (q - p) * (pos - pp) / (qp - pp))) AS interp
+      FROM n WHERE p IS NOT NULL AND q IS NOT NULL),
+m AS (SELECT * FROM (VALUES ('ffill'), ('bfill'), ('interp')) t(method)), c AS (SELECT * FROM (VALUES ('latitude'), ('longitude')) t(coordinate))
+SELECT c.coordinate, m.method, count(e.coordinate)::BIGINT AS readings,
+  avg(CASE m.method WHEN 'ffill' THEN ffill WHEN 'bfill' THEN bfill ELSE interp END) AS mean_abs_error
+FROM c CROSS JOIN m LEFT JOIN e ON e.coordinate = c.coordinate GROUP BY c.coordinate, m.method
+"""
+
+LOCATION_OUTAGES_SQL = f"""
+WITH r AS (SELECT *, count(raw_latitude) OVER (PARTITION BY uuid ORDER BY seq) AS run,
+             min(CASE WHEN raw_latitude IS NOT NULL THEN seq END)
+               OVER (PARTITION BY uuid ORDER BY seq ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS back
+           FROM ({_READINGS_SQL})),
+o AS (SELECT uuid, min(seq) AS first_seq, arg_min(ts, seq) AS started_at, min(back) AS back, count(*)::BIGINT AS readings,
+        count(*) FILTER (WHERE battery_level < 0.2)::BIGINT AS low_readings
+      FROM r WHERE raw_latitude IS NULL GROUP BY uuid, run)
+SELECT o.uuid, o.first_seq, o.started_at, r.ts AS restored_at, o.readings, o.low_readings
+FROM o LEFT JOIN r ON r.uuid = o.uuid AND r.seq = o.back
+"""

@@ -1,5 +1,6 @@
 """Screen-time profiling, imputation and tests against DuckDB and numpy."""
 
+import hashlib
 import math
 import os
 
@@ -58,6 +59,9 @@ def test_value_histogram_matches_numpy(spark, sf01):
 def test_imputation_histograms_cover_every_value(spark, sf01):
     got = st.imputation_histograms_query(spark, sf01).collect()
     assert len(got) == 120
+    values = [r.value for r in st._filled_series(spark, sf01).where("series = 'median'").collect()]
+    bins = sorted((r.bin, r.n, r.lower, r.upper) for r in got if r.series == "median")
+    assert [b[1] for b in bins] == list(_numpy_hist(values, 30, bins[0][2], bins[-1][3]))
     pdf = pd.read_parquet(os.path.join(sf01, "screen_time.parquet"))
     observed = int((pdf[st.ACTUAL] != -1).sum())
     totals = {}
@@ -147,6 +151,40 @@ def test_imputation_study_matches_python(spark, sf01):
     assert [m for m, r in got.items() if r.best] == [best]
 
 
+def test_random_fill_worked_example(spark):
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate([2.0, -1.0, 4.0, 6.0])], f"individual_id long, {st.ACTUAL} double")
+    tests = st.random_fill_tests(df)
+    got = {r.seed: tuple(r)[1:] for r in tests.collect()}
+    assert got[0] == pytest.approx((4, 0.145879, 0.888794), abs=1e-6)
+    assert got[1] == pytest.approx((4.5, 0.568496, 0.590325), abs=1e-6)
+    p = sorted(v[2] for v in got.values())
+    assert len(p) == 20 and tuple(st.p_value_spread(tests).first()) == pytest.approx((p[0], (p[9] + p[10]) / 2, p[-1]))
+
+
+@pytest.mark.parametrize("values,mean", [([-1.0, -1.0], None), ([3.0], 3.0), ([], None)])
+def test_random_fill_without_donors_or_spread(spark, values, mean):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"individual_id long, {st.ACTUAL} double")
+    assert {tuple(r)[1:] for r in st.random_fill_tests(df).collect()} == {(mean, None, None)}
+
+
+def test_random_fill_matches_filled_columns(spark, sf01):
+    pdf = pd.read_parquet(os.path.join(sf01, "screen_time.parquet")).sort_values("individual_id")
+    donors = pdf[st.ACTUAL][pdf[st.ACTUAL] != -1].to_numpy()
+    for r in st.screen_time_random_fill_test_query(spark, sf01).collect():
+        draw = lambda i: int(hashlib.md5(f"{r.seed}:{i}".encode()).hexdigest()[:15], 16) % len(donors)
+        filled = np.array([donors[draw(i)] if v == -1 else v for i, v in zip(pdf["individual_id"], pdf[st.ACTUAL])])
+        t = (filled.mean() - 3.85) / math.sqrt((filled.var(ddof=1) + 1.25**2) / len(filled))
+        assert (r.filled_mean, r.t_statistic) == pytest.approx((filled.mean(), t), rel=1e-9)
+
+
+def test_profile_counts_no_outliers(spark, tmp_path):
+    rows = [(i, float(v), -1.0) for i, v in enumerate([1, 2, 3, 4, -1])]
+    spark.createDataFrame(rows, f"individual_id long, {st.ACTUAL} double, {st.PERCEIVED} double").write.parquet(str(tmp_path / "screen_time.parquet"))
+    profile = {name: df.first().asDict() for name, df in st.screen_time_profile(spark, str(tmp_path)).items()}
+    assert profile["outliers"]["count"] == 0 and profile["sentinels"]["missing"] == 1
+    assert profile["fences"]["q1"] == 1.75 and profile["skewness"]["skewness"] == pytest.approx(0)
+
+
 def test_approx_fences_rank_error(spark, sf01):
     pdf = pd.read_parquet(os.path.join(sf01, "screen_time.parquet"))
     for r in st.approx_iqr_fences_query(spark, sf01).collect():

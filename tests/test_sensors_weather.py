@@ -4,9 +4,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.climate import warming_trend
-from quarry.operators.series import gap_fill
+from quarry.operators.series import gap_fill, hold_out_errors, missing_stretches
 from quarry.plans import sensor_jobs as sj
 from quarry.plans import weather_jobs as wj
 from tests.helpers import assert_same_rows, duckdb_rows
@@ -20,6 +21,8 @@ from tests.helpers import assert_same_rows, duckdb_rows
         (sj.sensor_null_counts_query, sj.SENSOR_NULL_COUNTS_SQL, ["uuid"]),
         (sj.device_reading_counts_query, sj.DEVICE_READING_COUNTS_SQL, ["uuid"]),
         (sj.location_gap_fill_query, sj.LOCATION_GAP_FILL_SQL, ["uuid", "seq"]),
+        (sj.gap_fill_accuracy_query, sj.GAP_FILL_ACCURACY_SQL, ["coordinate", "method"]),
+        (sj.location_outages_query, sj.LOCATION_OUTAGES_SQL, ["uuid", "first_seq"]),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
@@ -58,6 +61,31 @@ def test_gap_fill_worked_example(spark, block):
     assert got[("e", 1)].lat_ffill is None and got[("e", 1)].lat_bfill == 4.0
 
 
+@pytest.mark.parametrize("block", [1, 2, 1000])
+def test_only_enclosed_values_are_judged(spark, block):
+    rows = [("d", i, v) for i, v in enumerate([1.0, None, 4.0, 5.0])] + [("e", 0, 9.0)]
+    df = spark.createDataFrame(rows, "uuid string, seq long, lat double").withColumn("lon", F.lit(None).cast("double"))
+    got = {(r.value_col, r.method): (r.readings, r.mean_abs_error) for r in hold_out_errors(df, ["uuid"], "seq", ["lat", "lon"], block).collect()}
+    assert got["lat", "ffill"] == (1, 3.0) and got["lat", "bfill"] == (1, 1.0)
+    assert got["lat", "interp"] == (1, pytest.approx(1 / 3))
+    assert [got["lon", m] for m in ("ffill", "bfill", "interp")] == [(0, None)] * 3
+
+
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_stretches_cross_blocks(spark, block):
+    rows = [("d", s, s * 10, v) for s, v in ((1, None), (2, 5.0), (4, None), (7, None))] + [("e", 3, 30, 1.0)]
+    df = spark.createDataFrame(rows, "uuid string, seq long, t long, lat double")
+    got = missing_stretches(df, ["uuid"], "seq", "lat", "t", F.col("t") > 40, block).collect()
+    assert sorted(tuple(r) for r in got) == [("d", 1, 10, 20, 1, 0), ("d", 4, 40, None, 2, 1)]
+
+
+def test_sensor_study_writes_filled_series(spark, odd, tmp_path):
+    report = sj.run_sensor_location_study(spark, f"{odd}/sensor_readings.parquet", str(tmp_path / "filled"))
+    assert_same_rows(report, duckdb_rows(sj.SENSOR_LOCATION_STUDY_SQL, odd, ["sensor_readings"]), ["uuid"])
+    filled = spark.read.parquet(str(tmp_path / "filled"))
+    assert_same_rows(filled, duckdb_rows(sj.LOCATION_GAP_FILL_SQL, odd, ["sensor_readings"]), ["uuid", "seq"])
+
+
 def test_low_battery_worked_example(spark):
     rows = [("x", 1, 0.1, None), ("y", 1, 0.1, None), ("y", 2, 0.1, 5.0), ("z", 1, 0.2, None), ("x", 1, 0.1, None)]
     df = spark.createDataFrame(rows, "uuid string, seq long, battery_level double, raw_latitude double")
