@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import codecs
 import hashlib
+import heapq
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.packing import vocabulary_path
-from quarry.llm.words import BYTE_SYMBOLS, WordCache, WordVocabulary, byte_symbols
+from quarry.llm.words import BYTE_SYMBOLS, SPLIT_ONLY, WordCache, WordVocabulary, byte_symbols
 from quarry.sources.tables import read_table
 
 WORD_END = "</w>"
 # Texts and words are read in blocks of so many characters or symbols.
 BLOCK = 1 << 14
+# Longer symbol runs are merged with a queue, whose cost does not grow with their square.
+SHORT_RUN = 48
 
 
 def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
@@ -69,6 +72,8 @@ class StreamEncoder:
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges by rank, leftmost first, until none is left."""
+        if len(symbols) > SHORT_RUN:
+            return self._merge_queued(symbols)
         rank, none = self.rank, len(self.rank)
         while len(symbols) > 1:
             ranks = [rank.get(pair, none) for pair in zip(symbols, symbols[1:])]
@@ -86,6 +91,28 @@ class StreamEncoder:
             symbols = out
         return symbols
 
+    def _merge_queued(self, symbols: list[str]) -> list[str]:
+        """The same merges, taken from a queue of all pairs ordered by rank and place."""
+        rank, n = self.rank, len(symbols)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        queue = [(rank[pair], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in rank]
+        heapq.heapify(queue)
+        while queue:
+            order, i = heapq.heappop(queue)
+            j = after[i]
+            # Either symbol may have been merged away, or grown, since the pair was queued.
+            if j >= n or rank.get((symbols[i], symbols[j])) != order:
+                continue
+            symbols[i] += symbols[j]
+            symbols[j] = ""
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for k in (before[i], i):
+                if k >= 0 and after[k] < n and (pair := (symbols[k], symbols[after[k]])) in rank:
+                    heapq.heappush(queue, (rank[pair], k))
+        return [s for s in symbols if s]
+
     def tokens(self, piece: str) -> Iterator[str]:
         """Tokens of one piece, emitted as soon as no later symbol can change them."""
         kept = ""
@@ -115,7 +142,8 @@ class StreamEncoder:
             at = 0
             while at < len(plain):
                 end = at + self.block
-                while end < len(plain) and not plain[end].isspace():
+                # A cut must fall on a blank that the vocabulary drops.
+                while end < len(plain) and (not plain[end].isspace() or SPLIT_ONLY.match(plain[end])):
                     end += 1
                 words = self.rules.words(plain[at:end])
                 yield np.frombuffer(b"".join(map(self.cache.__getitem__, words)), "<u4")

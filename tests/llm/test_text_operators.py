@@ -81,6 +81,23 @@ def test_long_word_is_emitted_before_its_end():
     assert len(word) > 4 * encoder.lookahead and ids == library_ids([word])[0]
 
 
+def test_texts_are_cut_only_at_blanks_the_vocabulary_drops():
+    encoder = bpe_stream.StreamEncoder(packing.vocabulary_path(), block=64)
+    for blank in "\x1c\x1d\x1e\x1f\x85\u2003 \n":
+        for letters in (62, 63, 64, 65):
+            text = "a" * letters + f"!{blank}! {blank}{blank}b"
+            assert [int(i) for part in encoder.encode(text) for i in part] == library_ids([text])[0]
+
+
+def test_long_words_are_merged_like_short_ones():
+    encoder = bpe_stream.StreamEncoder(packing.vocabulary_path())
+    rnd = random.Random(6)
+    for letters in ("ab", "aeinrst", "the ñandú".replace(" ", ""), "a"):
+        for length in (60, 500, 48_000):
+            word = "".join(rnd.choices(letters, k=length))
+            assert [int(i) for part in encoder.encode(word) for i in part] == library_ids([word])[0]
+
+
 def test_repetition_measures(spark):
     clean = " ".join(f"word{i}" for i in range(80))
     sentence = "the same old words again\n"
