@@ -107,10 +107,15 @@ def cross_line_pairs(tok: DataFrame, scope: str, width: int = LEVEL_WIDTH) -> Da
     return _previous_last(rows, levels).select(F.col("prev").alias("w1"), F.col("first").alias("w2"))
 
 
+# Stands for the missing word before a sequence's first token; no line holds one.
+START = "\n"
+
+
 def _linked_token_counts(lines: DataFrame, kind: str = "clean", scope: str = "document", line_col: str = "line") -> DataFrame:
-    """``(w1, w2, n)``: how often ``w2`` follows ``w1``; ``w1`` is NULL for a sequence's first token.
+    """``(w1, w2, n)``: how often ``w2`` follows ``w1``; ``w1`` is ``START`` for a sequence's first token.
 
-    Every token is some row's ``w2``, so the rows hold the token counts too.
+    Every token is some row's ``w2``, so the rows hold the token counts too.  Neither column
+    can be NULL, which lets a join of the counts with themselves share one scan and shuffle.
     """
     if scope not in ("line", "document", "corpus"):
         raise ValueError(f"unknown bigram scope {scope!r}")
@@ -120,12 +125,13 @@ def _linked_token_counts(lines: DataFrame, kind: str = "clean", scope: str = "do
         pairs = _within_line_pairs(tok.withColumn("tokens", started))
     else:
         pairs = _within_line_pairs(tok).unionByName(cross_line_pairs(tok, scope))
-    return pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    filled = pairs.select(F.coalesce("w1", F.lit(START)).alias("w1"), F.coalesce("w2", F.lit("")).alias("w2"))
+    return filled.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
 
 
 def bigram_counts(lines: DataFrame, kind: str = "clean", scope: str = "document", line_col: str = "line") -> DataFrame:
     """``(w1, w2, n)`` adjacent-pair counts at the given scope."""
-    return _linked_token_counts(lines, kind, scope, line_col).where("w1 IS NOT NULL")
+    return _linked_token_counts(lines, kind, scope, line_col).where(F.col("w1") != START)
 
 
 def bigram_probabilities(
@@ -138,7 +144,8 @@ def bigram_probabilities(
     """
     counts = _linked_token_counts(lines, kind, scope, line_col)
     occurrences = counts.groupBy(F.col("w2").alias("w1")).agg(F.sum("n").alias("_n1"))
-    return counts.where("w1 IS NOT NULL").join(occurrences, "w1").select(
+    # No token is START, so the join leaves sequence starts out.
+    return counts.join(occurrences, "w1").select(
         "w1", "w2", "n", (F.col("n") / F.col("_n1")).alias("probability")
     )
 
