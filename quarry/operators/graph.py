@@ -8,15 +8,21 @@ shared checkpoint folder, so plans stay small and survive lost executors.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, scratch_tables
 
 MAX_ROUNDS = 200
 # Nodes whose shortest paths are followed when betweenness is estimated.
 SAMPLED_SOURCES = 128
+# Rows that the shortest-path searches of one batch of sources may hold, over all levels.
+BATCH_ROWS = 50_000_000
 
 
 def undirected_edges(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -118,16 +124,16 @@ def modularity(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _bfs_levels(adj: DataFrame, sources: DataFrame) -> list[DataFrame]:
+def _bfs_levels(adj: DataFrame, sources: DataFrame, store: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """Shortest-path levels from every source at once.
 
-    ``adj`` is ``(src, dst)`` and ``sources`` is ``(s)``.  Returns one DataFrame
+    ``adj`` is ``(src, dst)`` and ``sources`` is ``(s)``.  Returns one stored table
     per distance ``(s, v, sigma)`` where sigma counts shortest s-v paths.  In an
     undirected graph the neighbours of level k lie in levels k-1, k or k+1, so
     the next level is the neighbours of level k minus levels k-1 and k: no
     ever-growing visited set is joined.
     """
-    level = cut_lineage(sources.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))
+    level = store(sources.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))
     levels = [level]
     previous = None
     while True:
@@ -137,7 +143,7 @@ def _bfs_levels(adj: DataFrame, sources: DataFrame) -> list[DataFrame]:
             .agg(F.sum("sigma").alias("sigma"))
         )
         seen = level.select("s", "v") if previous is None else level.select("s", "v").union(previous.select("s", "v"))
-        nxt = cut_lineage(reached.join(seen, ["s", "v"], "left_anti"))
+        nxt = store(reached.join(seen, ["s", "v"], "left_anti"))
         if nxt.isEmpty():
             break
         previous, level = level, nxt
@@ -154,14 +160,43 @@ def dense_node_ids(edges: DataFrame) -> DataFrame:
     return cut_lineage(graph_nodes(edges).withColumn("_id", F.monotonically_increasing_id()))
 
 
-def edge_credits(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def _batch_credits(adj: DataFrame, sources: DataFrame) -> DataFrame:
+    """``(x, y, credit)`` of the shortest paths from a batch of sources ``(s)``, written once.
+
+    The searches' state holds a row for each source and node it reaches; it is deleted
+    before the batch's credits are returned.
+    """
+    with scratch_tables(adj.sparkSession, "searches") as store:
+        levels = _bfs_levels(adj, sources, store)
+        credits = []
+        delta = None
+        for k in range(len(levels) - 1, 0, -1):
+            below = levels[k].select("s", F.col("v").alias("w"), F.col("sigma").alias("_sw"))
+            if delta is not None:
+                below = below.join(delta.withColumnRenamed("v", "w"), ["s", "w"], "left")
+            else:
+                below = below.withColumn("_delta", F.lit(0.0))
+            below = below.withColumn("_delta", F.coalesce("_delta", F.lit(0.0)))
+            above = levels[k - 1].select("s", "v", F.col("sigma").alias("_sv"))
+            linked = below.join(adj.select(F.col("src").alias("w"), F.col("dst").alias("v")), "w").join(above, ["s", "v"])
+            c = linked.select("s", "v", "w", (F.col("_sv") / F.col("_sw") * (1 + F.col("_delta"))).alias("_c"))
+            c.persist(StorageLevel.MEMORY_AND_DISK)
+            delta = store(c.groupBy("s", "v").agg(F.sum("_c").alias("_delta")))
+            credits.append(store(c.groupBy(F.least("v", "w").alias("x"), F.greatest("v", "w").alias("y")).agg(F.sum("_c").alias("credit"))))
+            c.unpersist()
+        if not credits:
+            return adj.sparkSession.createDataFrame([], "x long, y long, credit double")
+        return cut_lineage(reduce(DataFrame.unionByName, credits).groupBy("x", "y").agg(F.sum("credit").alias("credit")))
+
+
+def edge_credits(edges: DataFrame, sources: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Brandes' dependency accumulation summed over the given sources.
 
     Returns ``(node_a, node_b, credit)``: the sum over sources s and targets t of
     the fraction of shortest s-t paths through the edge.  Over all sources
-    every unordered pair is counted twice.  The searches run on dense long ids;
-    each level's per-path credits are cached only while that level's delta
-    and edge sums are written.
+    every unordered pair is counted twice.  The searches run on dense long ids, in batches of
+    sources that reach about ``batch_rows`` nodes in all; between batches only the
+    edges' running sums are kept.
     """
     ids = dense_node_ids(edges)
     simple = (
@@ -174,33 +209,14 @@ def edge_credits(edges: DataFrame, sources: DataFrame) -> DataFrame:
             simple.select(F.col("b").alias("src"), F.col("a").alias("dst"))
         )
     )
-    levels = _bfs_levels(adj, sources.join(ids, "node").select(F.col("_id").alias("s")))
-    credits = []
-    delta = None
-    for k in range(len(levels) - 1, 0, -1):
-        below = levels[k].select("s", F.col("v").alias("w"), F.col("sigma").alias("_sw"))
-        if delta is not None:
-            below = below.join(delta.withColumnRenamed("v", "w"), ["s", "w"], "left")
-        else:
-            below = below.withColumn("_delta", F.lit(0.0))
-        below = below.withColumn("_delta", F.coalesce("_delta", F.lit(0.0)))
-        above = levels[k - 1].select("s", "v", F.col("sigma").alias("_sv"))
-        linked = below.join(adj.select(F.col("src").alias("w"), F.col("dst").alias("v")), "w").join(above, ["s", "v"])
-        c = linked.select("s", "v", "w", (F.col("_sv") / F.col("_sw") * (1 + F.col("_delta"))).alias("_c"))
-        c.persist(StorageLevel.MEMORY_AND_DISK)
-        delta = cut_lineage(c.groupBy("s", "v").agg(F.sum("_c").alias("_delta")))
-        credits.append(
-            cut_lineage(
-                c.groupBy(F.least("v", "w").alias("x"), F.greatest("v", "w").alias("y")).agg(F.sum("_c").alias("credit"))
-            )
-        )
-        c.unpersist()
-    if not credits:
-        return edges.sparkSession.createDataFrame([], "node_a string, node_b string, credit double")
-    total = credits[0]
-    for part in credits[1:]:
-        total = total.unionByName(part)
-    summed = total.groupBy("x", "y").agg(F.sum("credit").alias("credit"))
+    asked = cut_lineage(sources.join(ids, "node").select(F.col("_id").alias("s")))
+    batches = max(1, math.ceil(asked.count() * ids.count() / batch_rows))
+    summed = None
+    for i in range(batches):
+        part = _batch_credits(adj, asked.where(F.pmod(F.xxhash64("s"), F.lit(batches)) == i))
+        if summed is not None:
+            part = cut_lineage(summed.unionByName(part).groupBy("x", "y").agg(F.sum("credit").alias("credit")))
+        summed = part
     named = summed.join(ids.select(F.col("_id").alias("x"), F.col("node").alias("_nx")), "x").join(
         ids.select(F.col("_id").alias("y"), F.col("node").alias("_ny")), "y"
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry-{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a DataFrame in shared storage and returns the stored table.
+
+    Everything stored is deleted at the end of the ``with`` block, so nothing lazy that
+    reads it may leave the block.
+    """
+    folder = scratch_path(spark, name)
+    count = 0
+
+    def store(df: DataFrame) -> DataFrame:
+        nonlocal count
+        count += 1
+        df.write.parquet(f"{folder}/{count}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{count}")
+
+    try:
+        yield store
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 

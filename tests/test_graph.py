@@ -11,6 +11,7 @@ from quarry.operators import graph as g
 from quarry.operators.louvain import louvain
 from quarry.operators.club_split import club_splits
 from quarry.plans import graph_jobs as gj
+from quarry.session import checkpoint_root, cut_lineage
 from tests.helpers import assert_same_rows, duckdb_rows
 
 
@@ -234,3 +235,14 @@ def test_edge_list_file(spark, tmp_path):
         f.write("# made up\n1 2\n2\t3\n3 1\n7 8\n8 9\n9 7\n3 7\n")
     got = gj.run_social_communities(spark, str(tmp_path / "ties.txt.gz")).collect()
     assert [(r.community, r["size"], r.communities) for r in got] == [("1", 3, 2), ("7", 3, 2)]
+
+
+def test_batches_of_sources_add_up(spark):
+    rows = [(str(i), str((i * i + 1) % 23)) for i in range(23)] + [(str(i), str(i + 1)) for i in range(22)] + [("x", "y")]
+    edges = cut_lineage(g.without_self_loops(g.undirected_edges(spark.createDataFrame(rows, "src string, dst string"))))
+    nodes = g.graph_nodes(edges)
+    root = checkpoint_root(spark)
+    whole, split = ({(r.node_a, r.node_b): r.credit for r in g.edge_credits(edges, nodes, n).collect()} for n in (10**9, 150))
+    assert whole == pytest.approx(split) and len(whole) == edges.count()
+    folders = [f.getPath().getName() for f in spark._jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(spark._jvm.org.apache.hadoop.fs.Path(root))]
+    assert not [f for f in folders if f.startswith("quarry-searches")]  # the searches' state is gone
