@@ -115,7 +115,7 @@ def reshard(docs: DataFrame, old_shard: F.Column, shards: int, folder: str, doc_
     besides ROW_BYTES; an empty table writes nothing.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), old_shard.cast("int").alias("old_shard"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), old_shard.cast("int").alias("old_shard"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -123,8 +123,8 @@ def reshard(docs: DataFrame, old_shard: F.Column, shards: int, folder: str, doc_
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             size, crc, kind, rank = [], [], [], []
-            for body, old in zip(batch.column("body"), batch.column("old_shard").to_pylist()):
-                body = body.as_py()
+            for body, old in zip(batch.column("text"), batch.column("old_shard").to_pylist()):
+                body = (body.as_py() or "").encode()
                 size.append(len(body) + ROW_BYTES)
                 crc.append(zlib.crc32(body))
                 kind.append(size[-1].bit_length())
@@ -132,19 +132,19 @@ def reshard(docs: DataFrame, old_shard: F.Column, shards: int, folder: str, doc_
                 seen[old, kind[-1]] += 1
             yield pa.RecordBatch.from_arrays(
                 [
-                    *batch.select(["doc_id", "old_shard"]).columns,
+                    *batch.columns,
                     *(pa.array(x, pa.int64()) for x in (size, crc)),
                     pa.array(kind, pa.int32()),
                     pa.array([part] * len(size), pa.int32()),
                     pa.array(rank, pa.int64()),
                 ],
-                names=["doc_id", "old_shard", "size", "text_crc32", "kind", "part", "rank"],
+                names=["doc_id", "text", "old_shard", "size", "text_crc32", "kind", "part", "rank"],
             )
 
-    body = F.coalesce("text", F.lit("")).cast("binary").alias("body")
     id_kind = rows.schema["doc_id"].dataType.simpleString()
-    rows.select("doc_id", body, "old_shard").mapInArrow(
-        measure, f"doc_id {id_kind}, old_shard int, size long, text_crc32 long, kind int, part int, rank long"
+    # The texts are stored with their measures, so that neither step below has to look them up.
+    rows.mapInArrow(
+        measure, f"doc_id {id_kind}, text string, old_shard int, size long, text_crc32 long, kind int, part int, rank long"
     ).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
 
@@ -159,7 +159,9 @@ def reshard(docs: DataFrame, old_shard: F.Column, shards: int, folder: str, doc_
         slots[new] += count
     changed = sorted({x for old, _, _, _, new in runs if old != new for x in (old, new) if x < shards})
     before = F.sum("_n").over(Window.partitionBy("old_shard", "kind").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    bases = per_part.select("old_shard", "kind", "part", F.coalesce(before, F.lit(0)).alias("_base"))
+    # Once stored its size is known, and while it is small it is sent to the texts instead of shuffling them.
+    per_part.select("old_shard", "kind", "part", F.coalesce(before, F.lit(0)).alias("_base")).write.parquet(f"{folder}/bases")
+    bases = spark.read.parquet(f"{folder}/bases")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = {k: np.array(v, np.int64) for k, v in placed.items()}
@@ -170,22 +172,18 @@ def reshard(docs: DataFrame, old_shard: F.Column, shards: int, folder: str, doc_
                 own, table = (old == o) & (kind == k), tables[o, k]
                 run = table[np.searchsorted(table[:, 0], rank[own], "right") - 1]
                 shard[own], slot[own] = run[:, 1], run[:, 2] + rank[own] - run[:, 0]
-            names = ["doc_id", "size", "text_crc32", "old_shard"]
+            names = [n for n in batch.schema.names if n not in ("kind", "_rank")]
             yield pa.RecordBatch.from_arrays([*batch.select(names).columns, pa.array(shard), pa.array(slot)], names=[*names, "shard", "slot"])
 
     ranked = measured.join(bases, ["old_shard", "kind", "part"]).withColumn("_rank", F.col("rank") + F.col("_base"))
-    result = ranked.select("doc_id", "size", "text_crc32", "old_shard", "kind", "_rank").mapInArrow(
+    ranked.select("doc_id", "size", "text_crc32", "old_shard", "kind", "_rank").mapInArrow(
         place, f"doc_id {id_kind}, size long, text_crc32 long, old_shard int, shard int, slot long"
-    )
-    result.write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
-    # Rows that repeat an id are told apart by their text, and equal ones share it.  As one
-    # struct the key is never null, and one shuffle of the texts serves both steps.
-    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    texts = rows.select(F.struct("doc_id", crc).alias("_key"), "text").dropDuplicates(["_key"])
-    moved = places.where(F.col("shard").isin(changed)).withColumn("_key", F.struct("doc_id", "text_crc32")).join(texts, "_key")
+    ).write.parquet(f"{folder}/places")
+    moved = ranked.select("doc_id", "text", "old_shard", "kind", "_rank").mapInArrow(
+        place, f"doc_id {id_kind}, text string, old_shard int, shard int, slot long"
+    ).where(F.col("shard").isin(changed))
     moved.select("doc_id", "text", "slot", "shard").write.partitionBy("shard").parquet(f"{folder}/shards")
-    return places
+    return spark.read.parquet(f"{folder}/places")
 
 
 def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
