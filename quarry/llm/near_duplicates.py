@@ -3,10 +3,11 @@
 Documents are sets of word shingles.  In each of several independent trees a document walks
 down a path of its own minwise tokens, so two documents stay together from level to level
 with a chance equal to their similarity.  Walking ends in the first node small enough to
-compare all its members; the number of trees follows from the wanted recall.  In nodes still
-large at the bottom every member is first compared with a few of them, other ones in each
-node, which links most copies of one text at linear cost.  What such a node then holds beyond
-one group, such as pages of one template, is compared in full, block by block.
+compare all its members; the number of trees follows from the wanted recall.  In every node
+the members are first compared with one of them, another one in each tree, which links
+most copies of one text at linear cost.  Only members that are then still in different groups
+are compared with each other: pair by pair in small nodes and, in those still large at the bottom,
+such as pages of one template, block by block.
 
 Equal sets are one class from the start.  Candidates pass a filter on minwise signatures and
 are confirmed on the full sets.  Only links that could still join two groups are confirmed,
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +37,9 @@ RECALL = 0.9999
 LEVELS = 3
 # Further levels for nodes that are still large after those.
 BRANCHED_LEVELS = 2
-# Members of a node that is large to the last with which all its members are compared first.
-PIVOTS = 8
 # Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 32
-# Documents in a block of those that are compared in full after the pivots.
+# Documents in a block of those that are compared in full.
 BLOCK = 512
 # Up to so many links between groups are followed in one task instead of in rounds.
 FEW_LINKS = 50_000
@@ -106,19 +106,32 @@ def signatures(docs: DataFrame, length: int, doc_id: str = "doc_id", text: str =
     return rows.mapInArrow(sign, f"doc_id {kind}, n_shingles long, digest binary, tokens array<int>")
 
 
-def _node_pairs(nodes: DataFrame) -> DataFrame:
-    """Every pair within small nodes."""
-    members = nodes.groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-    pairs = F.expr("flatten(transform(ids, (x, i) -> transform(slice(ids, i + 2, size(ids)), y -> struct(x AS a, y AS b))))")
-    return members.select(F.explode(pairs).alias("p")).select("p.a", "p.b")
+def _stars(nodes: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of every node's members with one of them.
+
+    That member is least by a hash that differs from node to node, found without gathering a node.
+    """
+    pivots = nodes.groupBy("node").agg(F.min_by("id", F.xxhash64("id", "node")).alias("pivot"))
+    pairs = nodes.join(pivots, "node").where("id != pivot")
+    return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+
+
+def _pairs_between_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every pair ``a < b`` within small nodes whose ends are in different groups so far."""
+    grouped = nodes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "node", F.struct("id", F.coalesce("component", "id").alias("group")).alias("member")
+    )
+    members = grouped.groupBy("node").agg(F.sort_array(F.collect_set("member")).alias("m"))
+    pairs = F.expr(
+        "flatten(transform(m, (x, i) -> transform(filter(slice(m, i + 2, size(m)), y -> y.group != x.group), y -> struct(x.id AS a, y.id AS b))))"
+    )
+    return members.select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct()
 
 
-def chosen_path_candidates(
-    classes: DataFrame, trees: int, small: int = SMALL_NODE, branched: int = BRANCHED_LEVELS
-) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs ``a < b``, and ``id, node`` of the nodes large to the last.
+def chosen_path_nodes(classes: DataFrame, trees: int, small: int = SMALL_NODE, branched: int = BRANCHED_LEVELS) -> DataFrame:
+    """``id, node, large``: the nodes with two documents or more in which the paths end.
 
-    Of the latter's pairs only those with a pivot are among the candidates.  On the first LEVELS levels a document follows one token; in nodes still large it then
+    On the first LEVELS levels a document follows one token; in nodes still large it then
     follows two on each level, so that similar documents rarely part while others do.
     """
     length = trees * LEVELS
@@ -128,7 +141,7 @@ def chosen_path_candidates(
     walk = classes.select(
         "id", F.explode(F.expr(f"transform(sequence(0, {trees - 1}), t -> struct(t AS tree, {paths}))")).alias("p")
     ).select("id", "p.*")
-    pairs = None
+    ended = []
     for level in range(LEVELS + branched):
         if level < LEVELS:
             walk = walk.drop("node").withColumnRenamed(f"n{level}", "node")
@@ -138,15 +151,10 @@ def chosen_path_candidates(
             walk = walk.select("id", "tree", "node").join(classes.select("id", "tokens"), "id").select("id", "tree", children.alias("node"))
         sizes = walk.groupBy("node").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         nodes = cut_lineage(walk.join(sizes, "node"))
-        found = _node_pairs(nodes.where(F.col("_n") <= small))
-        pairs = found if pairs is None else pairs.union(found)
+        last = level == LEVELS + branched - 1
+        ended.append((nodes if last else nodes.where(F.col("_n") <= small)).select("id", "node", (F.col("_n") > small).alias("large")))
         walk = nodes.where(F.col("_n") > small).drop("_n")
-    # Pivots are least by a hash that differs from node to node, found without gathering a node.
-    pivots = F.array(*(F.min_by("id", F.xxhash64("id", "node", F.lit(k))) for k in range(PIVOTS)))
-    large = walk.join(walk.groupBy("node").agg(pivots.alias("pivots")), "node")
-    stars = large.select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
-    pairs = pairs.union(stars.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
-    return pairs, walk.select("id", "node")
+    return reduce(DataFrame.union, ended)
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -331,9 +339,9 @@ def near_duplicate_groups(
     classes.select("id", "n_shingles", "tokens").dropDuplicates(["id"]).write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
 
-    pairs, large = chosen_path_candidates(classes, trees, small)
-    candidates = cut_lineage(_likely(pairs, classes, percent))
-    wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(large.select("id")).distinct()
+    chosen_path_nodes(classes, trees, small).write.parquet(f"{path}/nodes")
+    nodes = spark.read.parquet(f"{path}/nodes")
+    wanted, large = nodes.select("id").distinct(), nodes.where("large").select("id", "node")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -346,12 +354,16 @@ def near_duplicate_groups(
     sets = spark.read.parquet(f"{path}/sets")
 
     # First each document's likeliest partner, then only what could still join two groups.
+    candidates = cut_lineage(_likely(_stars(nodes), classes, percent))
     best = candidates.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a")).select("a", "b")
     links = cut_lineage(_confirmed(best, sets, percent))
-    groups = _groups(links)
-    more = cut_lineage(_confirmed(_across(candidates, groups), sets, percent))
+    groups = _united(links)
+    links = cut_lineage(links.union(_confirmed(_across(candidates, groups), sets, percent)))
+    groups = _united(links)
+    apart = _pairs_between_groups(nodes.where("NOT large").select("id", "node"), groups)
+    more = cut_lineage(_confirmed(_likely(apart, classes, percent), sets, percent))
     if not more.isEmpty():
-        groups = _groups(links.union(more))
+        groups = _united(links.union(more))
     found = names.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("_group")
     )
