@@ -35,8 +35,6 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 RECALL = 0.9999
 LEVELS = 3
-# Further levels for nodes that are still large after those.
-BRANCHED_LEVELS = 2
 # Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 32
 # Documents in a block of those that are compared in full.
@@ -128,13 +126,8 @@ def _pairs_between_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return members.select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct()
 
 
-def chosen_path_nodes(classes: DataFrame, trees: int, small: int = SMALL_NODE, branched: int = BRANCHED_LEVELS) -> DataFrame:
-    """``id, node, large``: the nodes with two documents or more in which the paths end.
-
-    On the first LEVELS levels a document follows one token; in nodes still large it then
-    follows two on each level, so that similar documents rarely part while others do.
-    """
-    length = trees * LEVELS
+def chosen_path_nodes(classes: DataFrame, trees: int, small: int = SMALL_NODE) -> DataFrame:
+    """``id, node, large``: the nodes with two documents or more in which the paths end."""
     paths = ", ".join(
         f"xxhash64(t, {', '.join(f'tokens[t * {LEVELS} + {i}]' for i in range(level + 1))}) AS n{level}" for level in range(LEVELS)
     )
@@ -142,16 +135,11 @@ def chosen_path_nodes(classes: DataFrame, trees: int, small: int = SMALL_NODE, b
         "id", F.explode(F.expr(f"transform(sequence(0, {trees - 1}), t -> struct(t AS tree, {paths}))")).alias("p")
     ).select("id", "p.*")
     ended = []
-    for level in range(LEVELS + branched):
-        if level < LEVELS:
-            walk = walk.drop("node").withColumnRenamed(f"n{level}", "node")
-        else:
-            at = f"pmod(tree * {LEVELS} + {LEVELS + 2 * (level - LEVELS)} + c, {length})"
-            children = F.explode(F.expr(f"transform(array(0, 1), c -> xxhash64(node, {at}, tokens[{at}]))"))
-            walk = walk.select("id", "tree", "node").join(classes.select("id", "tokens"), "id").select("id", "tree", children.alias("node"))
+    for level in range(LEVELS):
+        walk = walk.drop("node").withColumnRenamed(f"n{level}", "node")
         sizes = walk.groupBy("node").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         nodes = cut_lineage(walk.join(sizes, "node"))
-        last = level == LEVELS + branched - 1
+        last = level == LEVELS - 1
         ended.append((nodes if last else nodes.where(F.col("_n") <= small)).select("id", "node", (F.col("_n") > small).alias("large")))
         walk = nodes.where(F.col("_n") > small).drop("_n")
     return reduce(DataFrame.union, ended)
