@@ -311,7 +311,8 @@ def near_duplicate_groups(
     Returns one row per input row: ``doc_id, n_shingles, component_id, kept``.  The group is
     named by its smallest id, and only that document is kept.  Null texts and texts
     without words are in no group but their own.  Rows must not share an id, or each
-    counts as kept where the id is the group's smallest.
+    counts as kept where the id is the group's smallest.  Rows without an id are in no group:
+    their component is null and they are kept.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     trees = trees_for(recall, percent / 100)
@@ -362,7 +363,7 @@ def near_duplicate_groups(
     return signed.join(found, "digest", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("_group", "doc_id").alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("_group", "doc_id"), F.lit(True)).alias("kept"),
     )
 

@@ -28,10 +28,10 @@ QUERY_STEP = 50
 
 
 def integer_vectors(table: DataFrame, scale: int = SCALE, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``vec_id, values``: components as ``floor(scale * x)``; vectors with null or non-finite ones are left out."""
+    """``vec_id, values``: components as ``floor(scale * x)``; rows without an id, or with null or non-finite ones, are left out."""
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     values = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    return table.where(F.col(vector).isNotNull() & F.coalesce(whole, F.lit(False))).select(
+    return table.where(F.col(vec_id).isNotNull() & F.col(vector).isNotNull() & F.coalesce(whole, F.lit(False))).select(
         F.col(vec_id).alias("vec_id"), values.alias("values")
     )
 
@@ -44,6 +44,13 @@ def _matrix(values: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _one_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows that share an id only the one with the smallest vector, by its first different component."""
+    order = np.lexsort((*vectors.T[::-1], ids))
+    ids, first = np.unique(ids[order], return_index=True)
+    return ids, vectors[order[first]]
+
+
 def best_in_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of each query's ``k`` best vectors but itself; -1 and the least score where there are fewer."""
     none = np.iinfo(np.int64).min
@@ -83,7 +90,8 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS
 
     Both inputs are ``vec_id, values`` with integers.  A vector is never its own neighbour;
     ties go to the smaller id; queries with fewer than ``k`` others return all.  Shorter
-    vectors count as padded with zeros.
+    vectors count as padded with zeros.  Of rows that share an id, only the one with the smallest
+    vector takes part, so repeated rows change nothing.  Empty tables give an empty result.
     """
     n, m = vectors.count(), queries.count()
     columns, rows = max(1, math.ceil(n / CELL_VECTORS)), max(1, math.ceil(m / CELL_QUERIES))
@@ -96,10 +104,9 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS
         if asked.empty or there.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         width = max(1, asked["values"].map(len).max(), there["values"].map(len).max())
-        query_ids = asked["vec_id"].to_numpy(np.int64)
-        ids, scores = best_in_cell(
-            query_ids, _matrix(asked["values"], width), there["vec_id"].to_numpy(np.int64), _matrix(there["values"], width), k
-        )
+        query_ids, wanted = _one_per_id(asked["vec_id"].to_numpy(np.int64), _matrix(asked["values"], width))
+        near_ids, near = _one_per_id(there["vec_id"].to_numpy(np.int64), _matrix(there["values"], width))
+        ids, scores = best_in_cell(query_ids, wanted, near_ids, near, k)
         found = (scores != np.iinfo(np.int64).min).ravel()
         return pd.DataFrame(
             {"query_id": np.repeat(query_ids, k)[found], "vec_id": ids.ravel()[found], "score": scores.ravel()[found]}

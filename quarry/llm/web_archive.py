@@ -36,13 +36,13 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One gzip member: the HTTP response, or for a revisit its header alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{PAGE}{page_id}>",
+        "WARC-Record-ID": f"<{PAGE}{'' if page_id is None else page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20]+", "%20", url or ""),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -59,7 +59,9 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
     """Write ``page_id, url, html`` as WARC records; returns ``path, n_bytes, records`` per archive.
 
     Of equal payloads, the page with the smallest id holds the payload and the others revisit
-    it.  Null html is an empty payload.  Each partition writes one archive.
+    it; rows that repeat that page hold it too.  Null html is an empty payload.  Pages without an id
+    are stored under an empty one, and hold their payload only if no page with an id does.  Each
+    partition writes one archive.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("_sha", F.sha1("payload"))
@@ -70,7 +72,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
         .where("_n > 1")
     )
     linked = rows.join(shared, "_sha", "left").select(
-        "page_id", "url", "payload", F.when(F.col("_first") != F.col("page_id"), F.col("_first")).alias("refers_to")
+        "page_id", "url", "payload", F.when(~F.col("_first").eqNullSafe(F.col("page_id")), F.col("_first")).alias("refers_to")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +175,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back, and return what each record holds."""
     archives = write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark, "web-archive"))
-    page = lambda c: F.expr(f"CAST(substring({c}, {len(PAGE) + 1}) AS long)")
+    page = lambda c: F.expr(f"try_cast(substring({c}, {len(PAGE) + 1}) AS long)")
     return read_archives(archives).select(
         page("record_id").alias("page_id"),
         "payload_bytes",

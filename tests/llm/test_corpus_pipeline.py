@@ -18,7 +18,7 @@ def frame(spark, rows):
 
 def test_a_row_delivered_twice_stays_once_with_its_text(spark):
     rows = [(1, prose(1)), (1, prose(1)), (2, prose(2)), (2, prose(3)), (None, prose(4))]
-    docs = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "").localCheckpoint()
+    docs = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "").checkpoint()
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id, r.n_chars) for r in cut) == sorted((t, i, len(t)) for i, t in set(rows))
 

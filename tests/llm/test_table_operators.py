@@ -79,3 +79,23 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path):
         expected |= {(path, i): d for i, d in enumerate(documents)}
     rows = separators.document_token_counts(spark.createDataFrame(files, "path string, n_bytes long"), 0, 2, 64).collect()
     assert {(r.path, r.document): (r.start, r.n_tokens) for r in rows} == expected
+
+
+def test_repeated_vectors_and_vectors_without_id_change_no_neighbours(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (1, [9.0, 0.0]), (2, [1.0, 5.0]), (None, [9.0, 9.0])]
+    table = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 1)
+    found = vector_search.exact_neighbours(table.where("vec_id = 0"), table)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2), (0, 2, 2, 1)]
+    assert vector_search.exact_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_pages_without_id_and_repeated_pages_are_archived(spark, tmp_path):
+    rows = [(None, "a"), (4, "a"), (4, "a"), (7, "a"), (None, "b"), (None, None)]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.archived_pages(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(None, 1, "revisit", 4), (4, 1, "response", None), (4, 1, "response", None), (7, 1, "revisit", 4),
+         (None, 1, "response", None), (None, 0, "response", None)],
+        key=str,
+    )

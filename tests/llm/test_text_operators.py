@@ -218,3 +218,19 @@ def test_anchor_with_many_places_in_few_documents_is_counted(spark, monkeypatch)
     texts = ["".join(word(30) + passage for _ in range(20)) for _ in range(2)]
     rows = repeated_passages.remove_repeated_passages(frame(spark, texts), 60, 30).collect()
     assert counted and all(len(r.spans) == 20 for r in rows)
+
+
+def test_near_duplicates_leave_rows_without_an_id_alone(spark):
+    text = "one two three four five six seven eight"
+    rows = [(None, text), (3, text), (5, text), (None, "another text without an id"), (6, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, n_shingles string")
+    found = [(r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicate_groups(docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, None, True), (3, 3, True), (5, 3, False), (None, None, True), (6, 6, True)], key=str)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [near_duplicates.near_duplicate_groups, repetition.repetition_rules, repeated_passages.remove_repeated_passages],
+)
+def test_empty_tables_give_empty_results(spark, operator):
+    assert operator(frame(spark, [])).count() == 0
