@@ -10,10 +10,10 @@ the larger gain moves, so no pair swaps or chases the other; a node alone in its
 to another lone node's community only if that id is smaller (Lu, Halappanavar
 and Kalyanaraman, 2015); and a round whose moves do not raise modularity is
 retried with only a hash-chosen half of the nodes allowed to move; if that
-fails too the level ends.  Each round is one
-checkpointed proposal and one aggregate that returns the number of moves and
-the new modularity.  The level's communities are then contracted into
-weighted nodes (a ``groupBy``) and the next level starts.
+fails too the level ends.  The whole state is
+one edge table that carries the communities of both ends, so the links into each
+community, the modularity and the next level's contracted graph are plain
+aggregates of it; only moves are joined back, once for each end.
 
 The result is deterministic; the single-machine algorithm visits nodes in a
 random order, so partitions differ between implementations and are judged by
@@ -22,132 +22,122 @@ modularity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import graph_nodes, without_self_loops
+from quarry.operators.ordering import zip_with_index
 from quarry.session import cut_lineage
 
 # A level stops when a round raises modularity by less than this.
 MIN_GAIN = 1e-7
 
 
-def _adjacency(g: DataFrame) -> DataFrame:
-    """``(u, v, w)`` both ways for ``u != v``; a self-loop of weight w once as ``(u, u, 2w)``."""
-    loops = g.where(F.col("a") == F.col("b")).select(F.col("a").alias("u"), F.col("b").alias("v"), (2 * F.col("w")).alias("w"))
-    other = g.where(F.col("a") != F.col("b"))
-    return other.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").union(
-        other.select(F.col("b").alias("u"), F.col("a").alias("v"), "w")
-    ).union(loops)
+def _edge_state(g: DataFrame) -> DataFrame:
+    """``(u, v, w, k, cu, cv, old)`` of the weighted graph ``(a, b, w)``, every node its own community.
 
-
-def _propose(adj: DataFrame, nodes: DataFrame, m2: float, active) -> DataFrame:
-    """New ``(u, k, c, _old)`` after one round of simultaneous moves.
-
-    ``nodes`` is ``(u, k, c)``: weighted degree and current community.
+    Edges stand both ways.  Every node also has one row with ``u = v``, whose weight is twice
+    that of its self-loops, so that it always meets its own community.  ``k`` is the weighted
+    degree of ``u``, ``cu`` and ``cv`` are the ends' communities and ``old`` is ``cu`` a round ago.
     """
-    members = nodes.groupBy("c").agg(F.sum("k").alias("_tot"), F.count(F.lit(1)).alias("_size"))
-    links = (
-        adj.where(F.col("u") != F.col("v"))
-        .join(nodes.select(F.col("u").alias("v"), F.col("c").alias("_cv")), "v")
-        .groupBy("u", "_cv")
-        .agg(F.sum("w").alias("_kin"))
+    ends = g.select(F.explode(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")))).alias("e"), "w")
+    both = ends.select("e.u", "e.v", "w")
+    nodes = both.groupBy("u").agg(F.sum("w").alias("k"), F.sum(F.when(F.col("u") == F.col("v"), F.col("w")).otherwise(0.0)).alias("w"))
+    edges = both.where("u != v").join(nodes.select("u", "k"), "u").select("u", "v", "w", "k")
+    rows = edges.union(nodes.select("u", F.col("u").alias("v"), "w", "k"))
+    return rows.select("*", F.col("u").alias("cu"), F.col("v").alias("cv"), F.col("u").alias("old"))
+
+
+def _wanted_moves(state: DataFrame, m2: float, active: Column) -> DataFrame:
+    """``(u, c, new, rank)``: nodes that gain by leaving ``c`` for ``new``; the largest gain has the largest rank."""
+    members = state.where("u = v").groupBy(F.col("cu").alias("cv")).agg(F.sum("k").alias("tot"), F.count(F.lit(1)).alias("size"))
+    links = state.groupBy("u", "cv").agg(
+        F.sum(F.when(F.col("u") != F.col("v"), F.col("w")).otherwise(0.0)).alias("kin"),
+        F.first("k").alias("k"),
+        F.first("cu").alias("c"),
     )
-    me = nodes.join(members, "c").select("u", "k", "c", "_tot", "_size")
-    own = me.join(links.withColumnRenamed("_cv", "c"), ["u", "c"], "left").select(
-        "u",
-        "k",
-        "c",
-        "_size",
-        (F.coalesce("_kin", F.lit(0.0)) - (F.col("_tot") - F.col("k")) * F.col("k") / m2).alias("_stay"),
-    )
-    options = (
-        links.join(members.withColumnRenamed("c", "_cv").withColumnRenamed("_size", "_size_cv"), "_cv")
-        .join(own, "u")
-        .where(F.col("_cv") != F.col("c"))
+    own = F.col("cv") == F.col("c")
+    # Highest gain; equal gains go to the smallest community id.
+    option = F.struct((F.col("tot") * F.col("k") / m2 - F.col("kin")).alias("loss"), F.col("cv").alias("new"))
+    upwards = (F.col("size") == 1) & (F.col("cv") > F.col("c"))
+    best = (
+        links.join(members, "cv")
+        .groupBy("u", "c")
+        .agg(
+            F.max(F.when(own, F.col("kin") - (F.col("tot") - F.col("k")) * F.col("k") / m2)).alias("stay"),
+            F.max(F.when(own, F.col("size"))).alias("size"),
+            F.min(F.when(~own, option)).alias("any"),
+            F.min(F.when(~own & ~upwards, option)).alias("down"),
+        )
         # A lone node joins another lone node only if that node's id is smaller.
-        .where(~((F.col("_size") == 1) & (F.col("_size_cv") == 1) & (F.col("_cv") > F.col("c"))))
-        .select("u", "_cv", (F.col("_kin") - F.col("_tot") * F.col("k") / m2).alias("_gain"), "_stay")
+        .select("u", "c", "stay", F.when(F.col("size") == 1, F.col("down")).otherwise(F.col("any")).alias("best"))
     )
-    best = options.groupBy("u").agg(
-        # Highest gain; equal gains go to the smallest community id.
-        F.min(F.struct((-F.col("_gain")).alias("_neg"), F.col("_cv"))).alias("_best"),
-        F.first("_stay").alias("_stay"),
-    )
-    wanting = (
-        best.where(active & (-F.col("_best._neg") > F.col("_stay") + 1e-12))
-        .join(nodes.select("u", "c"), "u")
-        .select(
-            "u",
-            "c",
-            F.col("_best._cv").alias("_new"),
-            F.struct((-F.col("_best._neg") - F.col("_stay")).alias("_delta"), (-F.xxhash64(F.col("u"))).alias("_h")).alias("_rank"),
-        )
+    gain = -F.col("best.loss") - F.col("stay")
+    return best.where(active & (gain > 1e-12)).select(
+        "u", "c", "best.new", F.struct(gain.alias("gain"), (-F.xxhash64("u")).alias("hash")).alias("rank")
     )
+
+
+def _moved(state: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The edge table after the moves that no neighbour's move contradicts."""
     # Two neighbours conflict when one would join the community the other is
     # leaving; of such a pair only the larger gain (then a hash order) moves.
     rivals = (
-        wanting.select(F.col("u").alias("v"), F.col("c").alias("_vc"), F.col("_new").alias("_vnew"), F.col("_rank").alias("_vrank"))
-        .join(adj.where(F.col("u") != F.col("v")).select("u", "v"), "v")
-        .join(wanting, "u")
-        .where((F.col("_new") == F.col("_vc")) | (F.col("_vnew") == F.col("c")))
-        .groupBy("u")
-        .agg(F.max("_vrank").alias("_rival"))
-    )
-    moves = (
-        wanting.join(rivals, "u", "left")
-        .where(F.col("_rival").isNull() | (F.col("_rank") > F.col("_rival")))
-        .select("u", "_new")
+        state.where("u != v").select("u", "v")
+        .join(wanted, "u")
+        .join(wanted.select(F.col("u").alias("v"), F.col("c").alias("vc"), F.col("new").alias("vnew"), F.col("rank").alias("vrank")), "v")
+        .where("(new = vc OR vnew = c) AND vrank > rank")
+        .select("u")
+        .distinct()
     )
-    return nodes.join(moves, "u", "left").select(
-        "u", "k", F.coalesce("_new", "c").alias("c"), F.col("c").alias("_old")
+    moves = cut_lineage(wanted.join(rivals, "u", "left_anti").select("u", "new"))
+    return (
+        state.join(moves.withColumnRenamed("new", "nu"), "u", "left")
+        .join(moves.select(F.col("u").alias("v"), F.col("new").alias("nv")), "v", "left")
+        .select("u", "v", "w", "k", F.coalesce("nu", "cu").alias("cu"), F.coalesce("nv", "cv").alias("cv"), F.col("cu").alias("old"))
     )
 
 
-def _modularity_and_moves(adj: DataFrame, proposal: DataFrame, m2: float) -> tuple[float, int]:
-    """Modularity of the proposal's communities and the number of nodes that moved, in one job."""
-    cu = proposal.select("u", F.col("c").alias("_cu"))
-    cv = proposal.select(F.col("u").alias("v"), F.col("c").alias("_cv"))
-    inside = (
-        adj.join(cu, "u").join(cv, "v").where(F.col("_cu") == F.col("_cv"))
-        .agg(F.sum("w").alias("x"))
-        .select(F.coalesce("x", F.lit(0.0)).alias("_inside"))
-    )
-    spread = (
-        proposal.groupBy("c").agg(F.sum("k").alias("_t"))
-        .agg(F.sum(F.col("_t") * F.col("_t")).alias("x"))
-        .select(F.coalesce("x", F.lit(0.0)).alias("_spread"))
+def _modularity_and_moves(state: DataFrame, m2: float) -> tuple[float, int]:
+    """Modularity of the communities and the number of nodes that moved in the last round."""
+    node = F.col("u") == F.col("v")
+    row = (
+        state.groupBy("cu")
+        .agg(
+            F.sum(F.when(F.col("cu") == F.col("cv"), F.col("w")).otherwise(0.0)).alias("inside"),
+            F.sum(F.when(node, F.col("k"))).alias("tot"),
+            F.count_if(node & (F.col("cu") != F.col("old"))).alias("moved"),
+        )
+        .agg(F.sum("inside").alias("inside"), F.sum(F.col("tot") * F.col("tot")).alias("spread"), F.sum("moved").alias("moved"))
+        .first()
     )
-    moved = proposal.agg(F.count_if(F.col("c") != F.col("_old")).alias("_moved"))
-    row = inside.crossJoin(spread).crossJoin(moved).first()
-    return row["_inside"] / m2 - row["_spread"] / (m2 * m2), int(row["_moved"])
+    return row["inside"] / m2 - row["spread"] / (m2 * m2), row["moved"]
 
 
 def _one_level(g: DataFrame, max_rounds: int, seed: int) -> tuple[DataFrame, bool]:
-    """Local moving on the weighted graph ``(a, b, w)``; returns ``(u, c)`` and whether it improved."""
-    adj = cut_lineage(_adjacency(g))
-    nodes = cut_lineage(adj.groupBy("u").agg(F.sum("w").alias("k")).select("u", "k", F.col("u").alias("c")))
-    m2 = adj.agg(F.sum("w")).first()[0] or 0.0
+    """Local moving on the weighted graph ``(a, b, w)``; returns the edge table and whether it improved."""
+    state = cut_lineage(_edge_state(g))
+    m2 = state.agg(F.sum("w")).first()[0] or 0.0
     if m2 == 0:
-        return nodes.select("u", "c"), False
-    start_q, _ = _modularity_and_moves(adj, nodes.withColumn("_old", F.col("c")), m2)
+        return state, False
+    start_q, _ = _modularity_and_moves(state, m2)
     best_q = start_q
     for r in range(max_rounds):
         accepted = False
         for half in (False, True):
             active = F.lit(True) if not half else F.pmod(F.xxhash64(F.col("u"), F.lit(seed + r)), F.lit(2)) == 0
-            proposal = cut_lineage(_propose(adj, nodes, m2, active))
-            q, moved = _modularity_and_moves(adj, proposal, m2)
+            proposal = cut_lineage(_moved(state, cut_lineage(_wanted_moves(state, m2, active))))
+            q, moved = _modularity_and_moves(proposal, m2)
             if moved == 0:
                 break
             if q > best_q + MIN_GAIN:
-                nodes, best_q, accepted = proposal.select("u", "k", "c"), q, True
+                state, best_q, accepted = proposal, q, True
                 break
         if not accepted:
             break
     else:
         raise RuntimeError(f"no local optimum after {max_rounds} rounds")
-    return nodes.select("u", "c"), best_q > start_q + MIN_GAIN
+    return state, best_q > start_q + MIN_GAIN
 
 
 def louvain(edges: DataFrame, max_levels: int = 20, max_rounds: int = 100, seed: int = 17) -> DataFrame:
@@ -156,26 +146,19 @@ def louvain(edges: DataFrame, max_levels: int = 20, max_rounds: int = 100, seed:
     ``edges`` is an undirected ``(node_a, node_b)`` table; self-loops are
     ignored and isolated nodes form their own community.
     """
-    nodes = graph_nodes(edges)
-    simple = without_self_loops(edges)
-    g = cut_lineage(simple.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.lit(1.0).alias("w")))
-    membership = cut_lineage(nodes.select("node", F.col("node").alias("c")))
+    # Numbers in the order of the names travel through the rounds instead of the names.
+    membership = cut_lineage(zip_with_index(graph_nodes(edges).select("node").orderBy("node"), "c"))
+    a, b = (membership.select(F.col("node").alias(f"node_{x}"), F.col("c").alias(x)) for x in "ab")
+    g = without_self_loops(edges).join(a, "node_a").join(b, "node_b").select("a", "b", F.lit(1.0).alias("w"))
     for level in range(max_levels):
-        comm, improved = _one_level(g, max_rounds, seed + 1000 * level)
+        state, improved = _one_level(g, max_rounds, seed + 1000 * level)
         if not improved:
             break
-        membership = cut_lineage(
-            membership.join(comm.select(F.col("u").alias("c"), F.col("c").alias("_next")), "c", "left")
-            .select("node", F.coalesce("_next", "c").alias("c"))
-        )
-        ca = comm.select(F.col("u").alias("a"), F.col("c").alias("_ca"))
-        cb = comm.select(F.col("u").alias("b"), F.col("c").alias("_cb"))
-        g = cut_lineage(
-            g.join(ca, "a").join(cb, "b")
-            .select(F.least("_ca", "_cb").alias("a"), F.greatest("_ca", "_cb").alias("b"), "w")
-            .groupBy("a", "b")
-            .agg(F.sum("w").alias("w"))
-        )
+        joined = state.where("u = v").select(F.col("u").alias("c"), F.col("cu").alias("_next"))
+        membership = cut_lineage(membership.join(joined, "c", "left").select("node", F.coalesce("_next", "c").alias("c")))
+        # Each edge once; rows of single nodes hold their loops twice.
+        once = state.where("u <= v AND w > 0").withColumn("w", F.when(F.col("u") == F.col("v"), F.col("w") / 2).otherwise(F.col("w")))
+        g = once.groupBy(F.least("cu", "cv").alias("a"), F.greatest("cu", "cv").alias("b")).agg(F.sum("w").alias("w"))
     else:
         raise RuntimeError(f"communities still merge after {max_levels} levels")
     named = membership.groupBy("c").agg(F.min("node").alias("community"))
