@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +28,10 @@ PASSAGE_BYTES = 400
 # Depth in bytes to which contexts are sorted before blind tries take over.
 SHALLOW = 32
 KEY = 8
-# An anchor with more different places than this is settled by counting windows instead, over many tasks.
+# An anchor with more different places than this is divided before its contexts are sorted.
 HOT_PLACES = 20_000
+# Such anchors are broadcast only up to this number, 8 MB.
+BROADCAST_ANCHORS = 1_000_000
 # Contexts sorted at once in a task, and bytes hashed at once.
 BATCH = 10_000
 BLOCK = 1 << 20
@@ -276,44 +277,81 @@ def _sorted_spans(contexts: DataFrame, length: int) -> DataFrame:
             yield settle(held)
 
     kind = contexts.schema["doc"].dataType.simpleString()
-    ordered = contexts.where("NOT hot").drop("hot").repartition("anchor").sortWithinPartitions("anchor")
+    ordered = contexts.repartition("anchor").sortWithinPartitions("anchor")
     return ordered.mapInArrow(sort, f"doc {kind}, text_hash long, start long, end long")
 
 
-def _counted_spans(contexts: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many places: each window is counted by its hash.
+def _split_hot_anchors(
+    contexts: DataFrame, length: int, hot_places: int, path: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Divide anchors with very many places until every part can be sorted in one task.
 
-    Counting adds up within tasks first, so no task sees all places of such an anchor.
-    """
-    room = length - anchor_bytes(length)
+    A window starts up to ``room`` bytes before its anchor.  All windows that start ``low`` to ``high``
+    bytes before it hold the nearest ``low`` bytes on that side and ``room - high`` on the other, so
+    only places equal in both can share one.  Halving the range of distances makes these bytes
+    more, until the range is one distance and they are the whole window.
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, row in enumerate(batch.to_pylist()):
-                around = row["before"][::-1] + row["after"]
-                left, right = len(row["before"]), len(row["after"])
-                reach = range(max(0, room - right), min(room, left) + 1)
-                if len(reach):
-                    hashes = [xxhash.xxh3_128_digest(b"%d " % a + around[left - a : left - a + room]) for a in reach]
-                    own = batch.select(["anchor", "doc", "text_hash", "places"]).take(pa.array([i] * len(reach)))
-                    yield pa.RecordBatch.from_arrays(
-                        [*own.columns, pa.array(reach, pa.int32()), pa.array(hashes, pa.binary())],
-                        names=[*own.schema.names, "a", "window"],
-                    )
+    Places equal in every byte that a range can reach are repeated all over it.  They are settled by
+    a count, and one of them stays to be compared with the rest.
 
-    kind = contexts.schema["doc"].dataType.simpleString()
-    each = contexts.where("hot").select("anchor", "doc", "text_hash", "places", "before", "after").mapInArrow(
-        windows, f"anchor long, doc {kind}, text_hash long, places array<int>, a int, window binary"
-    )
-    twice = each.groupBy("anchor", "window").agg(F.sum(F.size("places")).alias("_n")).where("_n > 1").drop("_n")
-    reach = each.join(twice, ["anchor", "window"]).select("doc", "text_hash", F.explode("places").alias("p"), "a")
-    return reach.groupBy("doc", "text_hash", "p").agg(F.min("a").alias("low"), F.max("a").alias("high")).selectExpr(
-        "doc", "text_hash", "CAST(p - high AS long) AS start", f"CAST(p - low + {length} AS long) AS end"
-    )
+    Returns the contexts to sort, and the spans settled on the way (None if no anchor was hot).
+    """
+    spark, room = contexts.sparkSession, length - anchor_bytes(length)
+    columns = ["anchor", "doc", "text_hash", "places", "before", "after"]
+    to_sort, settled = None, None
+    part = contexts.select(*columns, F.lit(0).alias("low"), F.lit(room).alias("high"))
+    for level in range(room.bit_length() + 2):
+        # Places with equal contexts share a row, so rows tell what a task would have to sort.
+        sizes = part.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_places)
+        sizes.select("anchor").write.parquet(f"{path}/hot{level}")
+        hot = spark.read.schema("anchor long").parquet(f"{path}/hot{level}")
+        found = hot.count()
+        if found <= BROADCAST_ANCHORS:
+            hot = F.broadcast(hot)
+        calm = (part.join(hot, "anchor", "left_anti") if found else part).select(*columns)
+        to_sort = to_sort.union(calm) if to_sort else calm
+        if not found:
+            break
+        rest = part.join(hot, "anchor", "left_semi").withColumn("_same", F.concat(F.md5("before"), F.md5("after")))
+        one = F.struct("text_hash", F.col("places")[0].alias("place"))
+        equal = rest.groupBy("anchor", "_same").agg(F.sum(F.size("places")).alias("_times"), F.min(one).alias("_one"))
+        marked = rest.join(equal.where("_times > 1"), ["anchor", "_same"], "left")
+        marked.withColumn("_stays", F.col("_one").isNull() | (F.col("_one") == one)).drop("_same", "_one").write.parquet(
+            f"{path}/divided{level}"
+        )
+        marked = spark.read.parquet(f"{path}/divided{level}")
+        least, most = F.greatest(F.lit(0), room - F.octet_length("after")), F.octet_length("before")
+        spans = marked.where((F.col("_times") > 1) & (least <= most)).select(
+            "doc", "text_hash", F.explode("places").alias("p"), least.alias("least"), most.alias("most")
+        )
+        spans = spans.selectExpr(
+            "doc", "text_hash", "CAST(p - most AS long) AS start", f"CAST(p - least + {length} AS long) AS end"
+        )
+        settled = settled.union(spans) if settled else spans
+        halves = F.expr(
+            "explode(array(struct(low, (low + high) div 2 AS high), struct((low + high) div 2 + 1 AS low, high)))"
+        )
+        part = (
+            marked.where("_stays AND low < high")
+            .select(*columns, halves.alias("half"))
+            .selectExpr(*columns, "CAST(half.low AS int) AS low", "CAST(half.high AS int) AS high")
+            .where(f"octet_length(before) >= low AND octet_length(after) >= {room} - high")
+            .selectExpr(
+                f"xxhash64(anchor, low, substring(before, 1, low), substring(after, 1, {room} - high)) AS anchor",
+                "doc",
+                "text_hash",
+                "places",
+                "substring(before, 1, high) AS before",
+                f"substring(after, 1, {room} - low) AS after",
+                "low",
+                "high",
+            )
+        )
+    return to_sort, settled
 
 
 def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, hot_places: int = HOT_PLACES) -> DataFrame:
-    """``doc, text_hash, spans``: where texts hold passages of ``length`` bytes that occur elsewhere.
+    """``doc, text_hash, start, end``: where texts hold passages of ``length`` bytes that occur elsewhere.
 
     ``docs`` is ``doc, text_hash, text`` with the text as bytes.  Of texts with whole copies
     only one is searched; the caller removes those copies whole.
@@ -351,13 +389,9 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, hot_places: int
     )
     _contexts(long_enough.join(places, ["doc", "text_hash"]), length).write.parquet(f"{path}/contexts")
     contexts = docs.sparkSession.read.parquet(f"{path}/contexts")
-    # Places with equal contexts share a row, so rows tell what a task would have to sort.
-    hot = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_places)
-    contexts = contexts.join(F.broadcast(hot), "anchor", "left").withColumn("hot", F.col("_n").isNotNull()).drop("_n")
-    spans = _sorted_spans(contexts, length)
-    if not contexts.where("hot").isEmpty():
-        spans = spans.union(_counted_spans(contexts, length))
-    return spans.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    to_sort, settled = _split_hot_anchors(contexts, length, hot_places, path)
+    spans = _sorted_spans(to_sort, length)
+    return spans.union(settled) if settled else spans
 
 
 def remove_repeated_passages(
@@ -376,15 +410,19 @@ def remove_repeated_passages(
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     # Within a struct a null id equals another one, so that joins find it.
     rows = docs.select(F.struct(F.col(doc_id).alias("id")).alias("doc"), body.alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(rows, length, hot_places)
-    copies = rows.where(F.octet_length("text") >= length).groupBy("text_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    # Whole copies go as one span.  Gathering all spans first leaves one shuffle of the texts themselves.
+    sizes = rows.select("doc", "text_hash", F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= length)
+    copies = sizes.groupBy("text_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("text_hash")
+    whole = sizes.join(copies, "text_hash").select("doc", "text_hash", F.lit(0).cast("long").alias("start"), "end")
+    spans = repeated_spans(rows, length, hot_places).union(whole).groupBy("doc", "text_hash")
+    spans = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cuts, kept = [], []
-            for text, found, copied in zip(*(batch.column(c) for c in ("text", "spans", "copied"))):
+            for text, found in zip(batch.column("text"), batch.column("spans")):
                 text, runs = text.as_py(), []
-                for s in [{"start": 0, "end": len(text)}] if copied.as_py() else found.as_py() or []:
+                for s in found.as_py() or []:
                     if runs and s["start"] <= runs[-1]["end"]:
                         runs[-1]["end"] = max(runs[-1]["end"], s["end"])
                     else:
@@ -403,8 +441,8 @@ def remove_repeated_passages(
             )
 
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    marked = rows.join(spans, ["doc", "text_hash"], "left").join(copies, "text_hash", "left")
-    return marked.select(F.col("doc.id").alias("doc"), "text", "spans", F.col("_n").isNotNull().alias("copied")).mapInArrow(
+    marked = rows.join(spans, ["doc", "text_hash"], "left")
+    return marked.select(F.col("doc.id").alias("doc"), "text", "spans").mapInArrow(
         remove, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )
 

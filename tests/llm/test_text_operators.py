@@ -210,14 +210,20 @@ def test_repeated_passage_of_a_document_without_an_id(spark):
     assert {(r.doc_id, bytes(r.kept)) for r in rows} == {(None, b"one "), (7, b" two"), (None, b"threethree")}
 
 
-def test_anchor_with_many_places_in_few_documents_is_counted(spark, monkeypatch):
-    rnd, counted = random.Random(9), []
+def test_hot_anchor_is_divided_and_still_exact(spark):
+    rnd, length, hot = random.Random(9), 60, 30
     word = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
-    passage, count = word(60), repeated_passages._counted_spans
-    monkeypatch.setattr(repeated_passages, "_counted_spans", lambda *a: counted.append(1) or count(*a))
-    texts = ["".join(word(30) + passage for _ in range(20)) for _ in range(2)]
-    rows = repeated_passages.remove_repeated_passages(frame(spark, texts), 60, 30).collect()
-    assert counted and all(len(r.spans) == 20 for r in rows)
+    whole, nearly, start = word(75), word(length - 2), word(40)
+    texts = ["".join(word(30) + whole for _ in range(20)) for _ in range(2)]
+    texts += [word(rnd.randint(0, 40)) + nearly + rnd.choice("xyz") * 3 + word(rnd.randint(0, 40)) for _ in range(80)]
+    texts += [start + rnd.choice("xyz") * 30 + word(9) for _ in range(50)]
+    times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    rows = repeated_passages.remove_repeated_passages(frame(spark, texts), length, hot).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r.doc_id]
+        gone = {j for i in range(len(text)) if times[text[i : i + length]] > 1 for j in range(i, i + length)}
+        assert bytes(r.kept).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
 
 
 def test_near_duplicates_leave_rows_without_an_id_alone(spark):
