@@ -82,11 +82,12 @@ def _previous_last(rows: DataFrame, levels: list[list[str]]) -> DataFrame:
     return cur.where(F.col("prev").isNotNull()).unionByName(heads)
 
 
-def cross_line_pairs(tok: DataFrame, scope: str, width: int = LEVEL_WIDTH) -> DataFrame:
+def cross_line_pairs(tok: DataFrame, scope: str, width: int = LEVEL_WIDTH, with_doc: bool = False) -> DataFrame:
     """One pair per non-empty line: the last token before the line, and its first token.
 
-    ``w1`` is NULL where a sequence starts.  The end tokens are written once, so that the
-    levels of the search do not tokenize the corpus again.
+    ``w1`` is NULL where a sequence starts.  ``with_doc`` puts the line's ``doc_id`` first.
+    The end tokens are written once, so that the levels of the search do not tokenize the
+    corpus again.
     """
     w2 = width * width
     ends = tok.where(F.size("tokens") > 0).select(
@@ -104,7 +105,8 @@ def cross_line_pairs(tok: DataFrame, scope: str, width: int = LEVEL_WIDTH) -> Da
     levels = [["_doc", "_l1"], ["_doc", "_l2"], ["_doc"]]
     if scope == "corpus":
         levels += [["_d1"], ["_d2"], []]
-    return _previous_last(rows, levels).select(F.col("prev").alias("w1"), F.col("first").alias("w2"))
+    doc = [F.col("_doc").alias("doc_id")] if with_doc else []
+    return _previous_last(rows, levels).select(*doc, F.col("prev").alias("w1"), F.col("first").alias("w2"))
 
 
 # Stands for the missing word before a sequence's first token; no line holds one.

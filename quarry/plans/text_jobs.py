@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import bigram_label, tokens_clean, tokens_lower, tokens_raw
 from quarry.operators.text import bigram_probabilities, likeliest_followers, token_counts
+from quarry.operators.text_evaluation import evaluate_bigram_model
 from quarry.sources.sinks import write_lines, write_pair_lines
 from quarry.sources.tables import read_table, read_text_lines
 
@@ -69,6 +70,11 @@ def next_word_predictions_query(spark: SparkSession, data_dir: str) -> DataFrame
     return likeliest_followers(bigram_model_query(spark, data_dir))
 
 
+def bigram_model_evaluation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the bigram model predicts held-out documents, beside word frequencies alone."""
+    return evaluate_bigram_model(corpus_lines(spark, data_dir))
+
+
 def run_bigram_model(spark: SparkSession, input_path: str, output_prefix: str) -> DataFrame:
     """Model text files, each one document; write its two files of pair lines.
 

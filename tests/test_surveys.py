@@ -1,5 +1,8 @@
 """Survey harmonisation, join and prevalence against DuckDB and the golden case."""
 
+import math
+
+import numpy as np
 import pytest
 
 from quarry.operators.hypothesis import chi_square_independence, contingency_table
@@ -126,3 +129,40 @@ def test_survey_files_give_the_tables_rates(spark, sf001, tmp_path):
     assert_same_rows(got, want, ["grouping", "value"])
     pairs = spark.read.option("header", True).csv(str(tmp_path / "pairs"))
     assert pairs.count() == survey_jobs.survey_complete_join_query(spark, sf001).count()
+
+
+HARMONIZED = "SEX double, _AGEG5YR double, _IMPRACE double, DIBEV1 double"
+
+
+def test_diabetes_risk_factors_worked_example(spark):
+    answers = [(1.0, 1), (1.0, 2), (1.0, 2), (1.0, 9), (2.0, 1), (2.0, 1), (2.0, 1), (2.0, 2)]
+    rows = [(sex, 3.0, 1.0, float(a)) for sex, a in answers] + [(None, 3.0, 1.0, 1.0), (1.0, 3.0, 1.0, None)]
+    got = {(r.factor, r.value): (r.people, r.positives, r.odds_ratio) for r in survey_jobs.diabetes_risk_factors(spark.createDataFrame(rows, HARMONIZED)).collect()}
+    assert set(got) == {("SEX", 1.0), ("SEX", 2.0), ("_AGEG5YR", 3.0), ("_IMPRACE", 1.0)}
+    assert got["SEX", 1.0] == pytest.approx((4, 1, 0.603361), abs=1e-6)
+    assert got["SEX", 2.0] == pytest.approx((4, 3, 1.657383), abs=1e-6)
+    assert got["_AGEG5YR", 3.0] == got["_IMPRACE", 1.0] == pytest.approx((8, 4, 1.0))
+
+
+@pytest.mark.parametrize("answers", [[], [1.0, 1.0], [2.0, 2.0]])
+def test_diabetes_risk_factors_without_contrast(spark, answers):
+    rows = survey_jobs.diabetes_risk_factors(spark.createDataFrame([(1.0, 3.0, 1.0, a) for a in answers], HARMONIZED)).collect()
+    assert [r.odds_ratio for r in rows] == [None] * (3 if answers else 0)
+
+
+def test_diabetes_odds_are_at_the_best_fit(spark, sf01):
+    rows = survey_jobs.diabetes_risk_factors_query(spark, sf01).toPandas()
+    people = survey_jobs.nhis_harmonize_query(spark, sf01).toPandas().dropna()
+    coefficient = {(r.factor, r.value): math.log(r.odds_ratio) for r in rows.itertuples()}
+    for factor in ("SEX", "_AGEG5YR", "_IMPRACE"):
+        assert sum(c for (f, _), c in coefficient.items() if f == factor) == pytest.approx(0, abs=1e-9)
+    # At the best fit each coefficient equals the positives it leaves unexplained; the intercept leaves none.
+    z = sum(people[f].map(lambda v, f=f: coefficient[f, v]) for f in ("SEX", "_AGEG5YR", "_IMPRACE")).to_numpy()
+    positive = (people["DIBEV1"] == 1).to_numpy()
+    low, high = -50.0, 50.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if (1 / (1 + np.exp(-z - middle))).sum() < positive.sum() else (low, middle)
+    left = positive - 1 / (1 + np.exp(-z - low))
+    for (factor, value), c in coefficient.items():
+        assert left[(people[factor] == value).to_numpy()].sum() == pytest.approx(c, abs=1e-6)

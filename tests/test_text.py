@@ -1,5 +1,6 @@
 """Text jobs against plain-Python brute force on the corpus tables."""
 
+import math
 import os
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 
 from quarry.operators.text import bigram_probabilities
 from quarry.operators.text import likeliest_followers
+from quarry.operators.text_evaluation import evaluate_bigram_model
 from quarry.plans import text_jobs
 from quarry.sources.tables import read_text_lines
 from tests.helpers import assert_same_rows
@@ -212,3 +214,32 @@ def test_next_words(spark):
     assert [g[:4] for g in got] == [("a", 1, "b", 2), ("a", 2, "c", 1), ("b", 1, "a", 1), ("c", 1, "a", 1)]
     assert [g[4] for g in got] == pytest.approx([2 / 3, 1 / 3, 1 / 2, 1])
     assert likeliest_followers(text_jobs.bigram_model(df), 1).where("w1 = 'a'").count() == 1
+
+
+def test_bigram_model_evaluation_worked_example(spark):
+    lines = spark.createDataFrame([(0, 0, "a b c"), (1, 0, "a b"), (1, 1, ""), (1, 2, "a")], "doc_id long, line_no int, line string")
+    rows = {r.fold: tuple(r)[1:] for r in evaluate_bigram_model(lines).collect()}
+    assert rows[0] == pytest.approx((2, 1, 4.242641, 5.366563), abs=1e-6)
+    assert rows[1] == pytest.approx((2, 1, 3.5, 3.299832), abs=1e-6)
+    assert [rows[f] for f in (2, 3, 4)] == [(0, 0, None, None)] * 3
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_bigram_model_evaluation_equals_brute_force(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    docs = {d: [t for line in g["line"] for t in py_clean(line or "")] for d, g in load_corpus(path).groupby("doc_id")}
+    expected = []
+    for fold in range(5):
+        seen = [tokens for d, tokens in docs.items() if d % 5 != fold]
+        words = Counter(t for tokens in seen for t in tokens)
+        follows = Counter(p for tokens in seen for p in zip(tokens, tokens[1:]))
+        held = [p for d, tokens in docs.items() if d % 5 == fold for p in zip(tokens, tokens[1:])]
+        size = sum(words.values()) + len(words) + 1
+        alone = [(words[w] + 1) / size for _, w in held]
+        after = [((follows[v, w] / words[v] if words[v] else 0) + u) / 2 for (v, w), u in zip(held, alone)]
+        perplexity = [math.exp(-sum(map(math.log, x)) / len(x)) if x else None for x in (alone, after)]
+        expected.append(
+            dict(zip(["fold", "pairs", "unseen_pairs", "word_perplexity", "bigram_perplexity"],
+                     [fold, len(held), sum(p not in follows for p in held), *perplexity]))
+        )
+    assert_same_rows(text_jobs.bigram_model_evaluation_query(spark, path), expected, ["fold"], tol=1e-6)
