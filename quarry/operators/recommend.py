@@ -16,6 +16,9 @@ that joins fan out by at most the number of candidates per rating:
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Mapping, Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -180,27 +183,33 @@ def latent_factor_scores(
     return scored.select("user_id", "_p", F.inline("_c")).select("user_id", "business_id", F.coalesce(dot, F.lit(0.0)).alias("score"))
 
 
-def minmax_per_user(scores: DataFrame, col: str = "score") -> DataFrame:
+def minmax_per_user(scores: DataFrame, col: str = "score", by: Sequence[str] = ("user_id",)) -> DataFrame:
     """(s - min) / (max - min) over each user's candidates; 0 for all when max = min."""
-    w = Window.partitionBy("user_id")
+    w = Window.partitionBy(*by)
     lo, hi = F.min(col).over(w), F.max(col).over(w)
     return scores.withColumn(col, F.when(hi > lo, (F.col(col) - lo) / (hi - lo)).otherwise(F.lit(0.0)))
 
 
-def ensemble_scores(parts: list[DataFrame], weights: list[float] | None = None) -> DataFrame:
-    """Min-max scale each predictor per user, take the weighted sum, scale again."""
-    weights = weights or [1.0 / len(parts)] * len(parts)
+def _scaled_together(parts: list[DataFrame]) -> DataFrame:
+    """``(user_id, business_id, _s0, _s1, ...)``: each predictor's scores, min-max scaled per user."""
     scaled = [minmax_per_user(p).withColumnRenamed("score", f"_s{i}") for i, p in enumerate(parts)]
     joined = scaled[0]
     for s in scaled[1:]:
         joined = joined.join(s, ["user_id", "business_id"])
+    return joined
+
+
+def ensemble_scores(parts: list[DataFrame], weights: list[float] | None = None) -> DataFrame:
+    """Min-max scale each predictor per user, take the weighted sum, scale again."""
+    weights = weights or [1.0 / len(parts)] * len(parts)
+    joined = _scaled_together(parts)
     blend = sum((F.col(f"_s{i}") * w for i, w in enumerate(weights)), F.lit(0.0))
     return minmax_per_user(joined.select("user_id", "business_id", blend.alias("score")))
 
 
-def rank_candidates(scores: DataFrame) -> DataFrame:
+def rank_candidates(scores: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Rank within each user by score rounded to 9 places, descending, then business id."""
-    w = Window.partitionBy("user_id").orderBy(F.round("score", ROUND_PLACES).desc(), F.col("business_id"))
+    w = Window.partitionBy(*by).orderBy(F.round("score", ROUND_PLACES).desc(), F.col("business_id"))
     return scores.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
@@ -226,6 +235,36 @@ def f1_by_user(flags: DataFrame, R: DataFrame, n_candidates: int = N_CANDIDATES)
     return counts.withColumn("f1", F.when(den > 0, 2 * F.col("tp") / den).otherwise(F.lit(0.0)))
 
 
+def search_weights(parts: Mapping[str, DataFrame], hidden: DataFrame, steps: int = 6, k: int = TOP_K) -> DataFrame:
+    """Mean F1 on ``hidden`` ratings of every blend of ``parts`` whose weights are whole ``steps``-ths.
+
+    Returns one column of weights per predictor, ``mean_f1`` (NULL without users) and ``best``, true for
+    one blend; of equally good ones that with more of the earlier predictors.
+
+    The predictors are joined once.  All blends of a user are then made and ranked where the user's
+    scores already are, without another shuffle of them.
+    """
+    names = list(parts)
+    choices = [c for c in itertools.product(range(steps + 1), repeat=len(names)) if sum(c) == steps]
+    schema = ", ".join(f"{name} int" for name in names)
+    grid = F.array(*[F.struct(*[F.lit(w).alias(name) for name, w in zip(names, c)]) for c in choices])
+    labels = hidden.select("user_id", "business_id", F.lit(1).alias("_label")).distinct()
+    scored = _scaled_together(list(parts.values())).join(labels, ["user_id", "business_id"], "left")
+    blend = sum((F.col(f"_s{i}") * (F.col(name) / steps) for i, name in enumerate(names)), F.lit(0.0))
+    blends = scored.select("*", F.inline(grid)).select("user_id", *names, "business_id", "_label", blend.alias("score"))
+    each = ["user_id", *names]
+    ranked = rank_candidates(minmax_per_user(blends, by=each), by=each)
+    found = F.count_if((F.col("rank") <= k) & F.col("_label").isNotNull())
+    # 2 tp + fp + fn is the number of flags plus the number of hidden ratings.
+    f1 = ranked.groupBy(*each).agg((2 * found / (F.count_if(F.col("rank") <= k) + F.count("_label"))).alias("f1"))
+    means = f1.groupBy(*names).agg(F.avg("f1").alias("mean_f1"))
+    all_choices = hidden.sparkSession.createDataFrame(choices, schema).join(means, names, "left")
+    # One row per choice, so a single window is small.
+    order = Window.orderBy(F.round("mean_f1", ROUND_PLACES).desc_nulls_last(), *[F.desc(name) for name in names])
+    first = F.row_number().over(order) == 1
+    return all_choices.withColumn("best", first & F.col("mean_f1").isNotNull())
+
+
 def flag_lines(flags: DataFrame) -> DataFrame:
     """``(user_id, flags)``: the user's flags in candidate order joined by commas."""
     per_user = flags.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("business_id", "flag"))).alias("_f"))

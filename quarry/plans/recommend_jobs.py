@@ -133,8 +133,8 @@ def new_user_recommendations_query(spark: SparkSession, data_dir: str) -> DataFr
     return rec.flag_lines(rec.top_k_flags(m.ensemble()))
 
 
-def holdout_comparison(raw: DataFrame, businesses: DataFrame) -> DataFrame:
-    """``(method, users, mean_f1)``: how well each recommender finds test users' hidden ratings of the candidates."""
+def holdout_scores(raw: DataFrame, businesses: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Each recommender's scores for the test users, whose ratings of the candidates are hidden, and these ratings."""
     cells = ratings_matrix(raw)
     hidden = (F.col("split") == "test") & (F.col("business_id") < rec.N_CANDIDATES)
     shown = cells.where(~hidden)
@@ -142,8 +142,13 @@ def holdout_comparison(raw: DataFrame, businesses: DataFrame) -> DataFrame:
     own = shown.where("split = 'test'").select("user_id", "business_id")
     m = Model(shown.select("user_id", "business_id"), users, businesses, own)
     scores = {"user_user": m.user_user(), "item_item": m.item_item(), "latent_factor": m.latent_factor()}
-    scores["ensemble"] = rec.ensemble_scores(list(scores.values()))
-    labels, out = cells.where(hidden).select("user_id", "business_id"), None
+    return scores, cells.where(hidden).select("user_id", "business_id")
+
+
+def holdout_comparison(raw: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``(method, users, mean_f1)``: how well each recommender finds test users' hidden ratings of the candidates."""
+    scores, labels = holdout_scores(raw, businesses)
+    scores["ensemble"], out = rec.ensemble_scores(list(scores.values())), None
     for method, found in scores.items():
         f1 = rec.f1_by_user(rec.top_k_flags(found), labels)
         row = f1.agg(F.count(F.lit(1)).alias("users"), F.avg("f1").alias("mean_f1")).select(F.lit(method).alias("method"), "users", "mean_f1")
@@ -151,6 +156,11 @@ def holdout_comparison(raw: DataFrame, businesses: DataFrame) -> DataFrame:
     return out
 
 
+def ensemble_weight_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blend of the three recommenders that best finds hidden ratings, among all weights in sixths."""
+    return rec.search_weights(*holdout_scores(ratings(spark, data_dir), read_table(spark, data_dir, "businesses")))
+
+
 def recommender_holdout_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_comparison(ratings(spark, data_dir), read_table(spark, data_dir, "businesses"))
 

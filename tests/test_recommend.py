@@ -164,6 +164,30 @@ def test_new_users_and_hidden_ratings_match_numpy(spark, sf01, tmp_path):
         assert got[method].users == len(new) and got[method].mean_f1 == pytest.approx(f1.mean(), abs=1e-9)
 
 
+def test_weight_search_matches_numpy(spark, sf01):
+    users, M = _dense(sf01, ("train", "test"))
+    r = pd.read_parquet(os.path.join(sf01, "business_ratings.parquet"))
+    at = [users.index(u) for u in sorted(set(r[r.split == "test"].user_id))]
+    hidden = M[at][:, :100]
+    M[at, :100] = 0
+    parts = [_minmax(x) for x in _all_scores(M, at)[:3]]
+    expected = {}
+    for a in range(7):
+        for b in range(7 - a):
+            weights = (a, b, 6 - a - b)
+            flags = _flags(_minmax(sum(w / 6 * x for w, x in zip(weights, parts))))
+            expected[weights] = (2 * (flags * hidden).sum(1) / (10 + hidden.sum(1))).mean()
+    rows = rj.ensemble_weight_search_query(spark, sf01).collect()
+    assert {tuple(x)[:3]: x.mean_f1 for x in rows} == pytest.approx(expected, abs=1e-9)
+    assert [tuple(x)[:3] for x in rows if x.best] == [max(expected, key=lambda w: (round(expected[w], 9), w))]
+
+
+def test_weight_search_without_users(spark):
+    scores = spark.createDataFrame([], "user_id long, business_id long, score double")
+    rows = rec.search_weights({"one": scores, "two": scores}, scores.drop("score"), steps=2).collect()
+    assert sorted(map(tuple, rows)) == [(0, 2, None, False), (1, 1, None, False), (2, 0, None, False)]
+
+
 def test_top_five_and_threshold_values(spark, sf001):
     names = {r.business_id: r.name for r in spark.read.parquet(f"{sf001}/businesses.parquet").collect()}
     top = rj.top5_recommendations_query(spark, sf001).toPandas()
