@@ -12,6 +12,9 @@ that joins fan out by at most the number of candidates per rating:
 * item-item: the Gram rows G[b, j] of the candidates, with a per-user
   correction when the user's own row is left out of the cosine;
 * latent factors: R V V^T with V from MLlib's distributed truncated SVD.
+
+The size of a ratings file says little about its rows, so joins of ratings are told to sort and
+merge: a table that only looks small would otherwise be broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -28,15 +31,32 @@ TOP_K = 10
 ROUND_PLACES = 9
 
 
-def candidate_grid(users: DataFrame, n_candidates: int = N_CANDIDATES) -> DataFrame:
-    """Every (user, candidate) cell, so unscored candidates get an explicit 0."""
-    return users.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_candidates - 1).cast("long"))).alias("business_id"))
-
+def _candidate_sums(users: DataFrame, terms: DataFrame, sums: Mapping[str, F.Column], n_candidates: int) -> DataFrame:
+    """``(user_id, business_id, *sums)`` for every user and candidate, also those without terms.
 
-def _zero_filled(users: DataFrame, scores: DataFrame, n_candidates: int) -> DataFrame:
-    return candidate_grid(users, n_candidates).join(scores, ["user_id", "business_id"], "left").select(
-        "user_id", "business_id", F.coalesce("score", F.lit(0.0)).alias("score")
+    ``terms`` holds the lists ``_bs`` (candidates) and ``_xs`` (one number for each) beside what else
+    ``sums`` needs.  The lists travel to their user whole and are set out as ``_b`` and ``_x`` only there,
+    so what is shuffled grows with the ratings, not with ratings times candidates.
+    """
+    none = users.select(
+        "user_id",
+        F.array(*[F.lit(b) for b in range(n_candidates)]).alias("_bs"),
+        F.array_repeat(F.lit(None).cast(terms.schema["_xs"].dataType.elementType), n_candidates).alias("_xs"),
     )
+    # Only users asked for; a user without an id has no ratings.
+    found = terms.join(users.select("user_id").hint("merge"), "user_id", "left_semi")
+    rest = [c for c in terms.columns if c not in ("user_id", "_bs", "_xs")]
+    cells = found.unionByName(none, allowMissingColumns=True).repartition("user_id").select(
+        "user_id", *rest, F.inline(F.arrays_zip("_bs", "_xs")).alias("_b", "_x")
+    )
+    return cells.groupBy("user_id", F.col("_b").cast("long").alias("business_id")).agg(*[c.alias(name) for name, c in sums.items()])
+
+
+def _lists_by_item(pairs: DataFrame, value: str) -> DataFrame:
+    """``(_j, _bs, _xs)``: each item's candidates and their values from rows ``(_j, _b, value)``."""
+    entry = F.struct(F.col("_b").cast("int").alias("b"), F.col(value).alias("x"))
+    lists = pairs.where(F.col("_b") >= 0).groupBy("_j").agg(F.collect_list(entry).alias("_l"))
+    return lists.select("_j", F.col("_l.b").alias("_bs"), F.col("_l.x").alias("_xs"))
 
 
 def user_user_scores(
@@ -53,24 +73,24 @@ def user_user_scores(
     cand = R.where(is_cand)
     norms = rest.groupBy("user_id").agg(F.sqrt(F.count(F.lit(1))).alias("_norm"))
     # C[j, b]: per user, its non-candidate items times its candidate items (at most n_candidates each).
-    weighted = cand.join(norms, "user_id").select("user_id", F.col("business_id").alias("_b"), (1.0 / F.col("_norm")).alias("_w"))
-    C = rest.select("user_id", F.col("business_id").alias("_j")).join(weighted, "user_id").groupBy("_j", "_b").agg(F.sum("_w").alias("_c"))
+    weighted = cand.join(norms.hint("merge"), "user_id").select("user_id", F.col("business_id").alias("_b"), (1.0 / F.col("_norm")).alias("_w"))
+    held = rest.select("user_id", F.col("business_id").alias("_j"))
+    C = held.join(weighted.hint("merge"), "user_id").groupBy("_j", "_b").agg(F.sum("_w").alias("_c"))
     asked = rest if own is None else own.where(~is_cand)
-    scored = (
+    terms = (
         asked.select("user_id", F.col("business_id").alias("_j"))
-        .join(C, "_j")
-        .groupBy("user_id", "_b")
-        .agg(F.sum("_c").alias("_s"))
-        .join(norms, "user_id")
-        .select("user_id", F.col("_b").alias("business_id"), (F.col("_s") / F.col("_norm")).alias("score"))
+        .join(norms.hint("merge"), "user_id")
+        .join(_lists_by_item(C, "_c").hint("merge"), "_j")
+        .select("user_id", "_norm", "_bs", "_xs")
     )
-    return _zero_filled(users, scored, n_candidates)
+    score = F.coalesce(F.sum("_x") / F.max("_norm"), F.lit(0.0))
+    return _candidate_sums(users, terms, {"score": score}, n_candidates)
 
 
 def candidate_gram(R: DataFrame, n_candidates: int = N_CANDIDATES) -> tuple[DataFrame, DataFrame]:
     """``(gram, popularity)``: G[b, j] > 0 for candidate b and any item j, and G[j, j]."""
     cand = R.where(F.col("business_id") < n_candidates).select("user_id", F.col("business_id").alias("_b"))
-    gram = cand.join(R.select("user_id", F.col("business_id").alias("_j")), "user_id").groupBy("_b", "_j").agg(
+    gram = cand.join(R.select("user_id", F.col("business_id").alias("_j")).hint("merge"), "user_id").groupBy("_b", "_j").agg(
         F.count(F.lit(1)).alias("_g")
     )
     popularity = R.groupBy("business_id").agg(F.count(F.lit(1)).alias("_pop"))
@@ -80,12 +100,12 @@ def candidate_gram(R: DataFrame, n_candidates: int = N_CANDIDATES) -> tuple[Data
 def candidate_similarity(R: DataFrame, n_candidates: int = N_CANDIDATES) -> DataFrame:
     """``(business_id, other_id, cosine)`` for candidate b and item j != b with cosine > 0."""
     gram, pop = candidate_gram(R, n_candidates)
-    pb = pop.select(F.col("business_id").alias("_b"), F.col("_pop").alias("_pb"))
+    pb = pop.where(F.col("business_id") < n_candidates).select(F.col("business_id").alias("_b"), F.col("_pop").alias("_pb"))
     pj = pop.select(F.col("business_id").alias("_j"), F.col("_pop").alias("_pj"))
     return (
         gram.where(F.col("_b") != F.col("_j"))
-        .join(pb, "_b")
-        .join(pj, "_j")
+        .join(F.broadcast(pb), "_b")
+        .join(pj.hint("merge"), "_j")
         .select(
             F.col("_b").alias("business_id"),
             F.col("_j").alias("other_id"),
@@ -110,30 +130,25 @@ def item_item_scores(
     """
     asked = R if own is None else own
     gram, pop = candidate_gram(R, n_candidates)
-    pb = pop.select(F.col("business_id").alias("_b"), F.col("_pop").alias("_pb"))
+    pb = pop.where(F.col("business_id") < n_candidates).select("business_id", F.col("_pop").alias("_pb"))
     pj = pop.select(F.col("business_id").alias("_j"), F.col("_pop").alias("_pj"))
-    g = gram.where(F.col("_b") != F.col("_j")).join(pb, "_b").join(pj, "_j")
-    terms = asked.select("user_id", F.col("business_id").alias("_j")).join(g, "_j")
-
-    def safe(num, den):
-        return F.when((den > 0) & (num != 0), num / F.sqrt(den)).otherwise(F.lit(0.0))
-
-    if not leave_user_out:
-        scored = terms.groupBy("user_id", "_b").agg(F.sum(safe(F.col("_g"), F.col("_pb") * F.col("_pj"))).alias("score"))
-        return _zero_filled(users, scored.withColumnRenamed("_b", "business_id"), n_candidates)
-
-    sums = terms.groupBy("user_id", "_b").agg(
-        F.sum(safe(F.col("_g"), F.col("_pb") * (F.col("_pj") - 1))).alias("_s0"),
-        F.sum(safe(F.col("_g") - 1, (F.col("_pb") - 1) * (F.col("_pj") - 1))).alias("_s1"),
-    )
-    rated = asked.where(F.col("business_id") < n_candidates)
-    rated = rated.select("user_id", F.col("business_id").alias("_b"), F.lit(True).alias("_rated"))
-    scored = sums.join(rated, ["user_id", "_b"], "left").select(
-        "user_id",
-        F.col("_b").alias("business_id"),
-        F.when(F.col("_rated"), F.col("_s1")).otherwise(F.col("_s0")).alias("score"),
+    terms = (
+        asked.select("user_id", F.col("business_id").alias("_j"))
+        .join(_lists_by_item(gram, "_g").join(pj.hint("merge"), "_j").hint("merge"), "_j")
+        .select("user_id", "_j", "_pj", "_bs", F.col("_xs").cast("array<int>").alias("_xs"))
     )
-    return _zero_filled(users, scored, n_candidates)
+    left_out = 1 if leave_user_out else 0
+    # A user who rated b meets b among the own items; that term only says so.
+    other, weight = F.col("_j") != F.col("_b"), F.when(F.col("_pj") > left_out, 1 / F.sqrt(F.col("_pj") - left_out))
+    sums = {
+        "_s0": F.sum(F.when(other, F.col("_x") * weight)),
+        "_s1": F.sum(F.when(other, (F.col("_x") - left_out) * weight)),
+        "_rated": F.coalesce(F.max(~other), F.lit(False)),
+    }
+    scored = _candidate_sums(users, terms, sums, n_candidates).join(F.broadcast(pb), "business_id", "left")
+    without_user = F.when(F.col("_pb") > left_out, F.col("_s1") / F.sqrt(F.col("_pb") - left_out))
+    score = F.when(F.col("_rated"), without_user).otherwise(F.col("_s0") / F.sqrt("_pb"))
+    return scored.select("user_id", "business_id", F.coalesce(score, F.lit(0.0)).alias("score"))
 
 
 def right_singular_vectors(R: DataFrame, n_items: int, k: int):
@@ -173,7 +188,7 @@ def latent_factor_scores(
     )
     # Each user's row projected onto the factors: sum of V rows of the user's items.
     projected = F.array(*(F.sum(F.col("_v")[i]) for i in range(V.shape[1])))
-    place = (own if own is not None else R).join(factors, F.col("business_id") == F.col("_j")).groupBy("user_id").agg(projected.alias("_p"))
+    place = (own if own is not None else R).join(factors.hint("merge"), F.col("business_id") == F.col("_j")).groupBy("user_id").agg(projected.alias("_p"))
     candidates = spark.createDataFrame(
         [([(b, [float(x) for x in V[b]] if b < len(V) else []) for b in range(n_candidates)],)],
         "_c array<struct<business_id: long, y: array<double>>>",
@@ -195,7 +210,7 @@ def _scaled_together(parts: list[DataFrame]) -> DataFrame:
     scaled = [minmax_per_user(p).withColumnRenamed("score", f"_s{i}") for i, p in enumerate(parts)]
     joined = scaled[0]
     for s in scaled[1:]:
-        joined = joined.join(s, ["user_id", "business_id"])
+        joined = joined.join(s.hint("merge"), ["user_id", "business_id"])
     return joined
 
 
@@ -225,7 +240,7 @@ def threshold_flags(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
 def f1_by_user(flags: DataFrame, R: DataFrame, n_candidates: int = N_CANDIDATES) -> DataFrame:
     """tp, fp, fn of flags against the user's own candidate ratings; f1 = 2tp / (2tp + fp + fn)."""
     labels = R.where(F.col("business_id") < n_candidates).select("user_id", "business_id", F.lit(1).alias("_label"))
-    joined = flags.join(labels, ["user_id", "business_id"], "left").withColumn("_label", F.coalesce("_label", F.lit(0)))
+    joined = flags.join(labels.hint("merge"), ["user_id", "business_id"], "left").withColumn("_label", F.coalesce("_label", F.lit(0)))
     counts = joined.groupBy("user_id").agg(
         F.count_if((F.col("flag") == 1) & (F.col("_label") == 1)).alias("tp"),
         F.count_if((F.col("flag") == 1) & (F.col("_label") == 0)).alias("fp"),
@@ -249,7 +264,7 @@ def search_weights(parts: Mapping[str, DataFrame], hidden: DataFrame, steps: int
     schema = ", ".join(f"{name} int" for name in names)
     grid = F.array(*[F.struct(*[F.lit(w).alias(name) for name, w in zip(names, c)]) for c in choices])
     labels = hidden.select("user_id", "business_id", F.lit(1).alias("_label")).distinct()
-    scored = _scaled_together(list(parts.values())).join(labels, ["user_id", "business_id"], "left")
+    scored = _scaled_together(list(parts.values())).join(labels.hint("merge"), ["user_id", "business_id"], "left")
     blend = sum((F.col(f"_s{i}") * (F.col(name) / steps) for i, name in enumerate(names)), F.lit(0.0))
     blends = scored.select("*", F.inline(grid)).select("user_id", *names, "business_id", "_label", blend.alias("score"))
     each = ["user_id", *names]

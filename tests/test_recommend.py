@@ -1,6 +1,7 @@
 """Recommenders against DuckDB, numpy and the worked examples."""
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,24 @@ def test_worked_examples(spark):
     assert ii[0] == pytest.approx(1.5) and ii[1] == pytest.approx(2.0)
 
 
+def _broadcasts(df):
+    """Joins planned as broadcasts, those with a table of at most a row per candidate left out."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    by_candidate = re.compile(r"BroadcastHashJoin \[(business_id|_b)#\d+L\], \[(business_id|_b)#\d+L\]")
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line and not by_candidate.search(line)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        rj.item_item_scores_query,
+    ],
+)
+def test_ratings_do_not_pass_through_the_driver(spark, sf01, query):
+    # A small compressed file may hold many ratings, so its size must not choose a broadcast.
+    assert not _broadcasts(query(spark, sf01))
+
+
 def _dense(folder, splits=("train",)):
     r = pd.read_parquet(os.path.join(folder, "business_ratings.parquet"))
     n_items = int(pd.read_parquet(os.path.join(folder, "businesses.parquet"))["business_id"].max()) + 1
