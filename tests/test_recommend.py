@@ -58,6 +58,7 @@ def _broadcasts(df):
     "query",
     [
         rj.item_item_scores_query,
+        rj.item_item_scores_all_users_query,
     ],
 )
 def test_ratings_do_not_pass_through_the_driver(spark, sf01, query):
