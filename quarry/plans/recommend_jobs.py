@@ -97,7 +97,7 @@ def top5_recommendations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, scores in methods.items():
         top = rec.rank_candidates(scores).where(F.col("rank") <= 5).withColumn("method", F.lit(name))
         ranked = top if ranked is None else ranked.unionByName(top)
-    names = m.businesses.select("business_id", "name")
+    names = m.businesses.where(F.col("business_id") < rec.N_CANDIDATES).select("business_id", "name")
     return ranked.join(names, "business_id", "left").select("user_id", "method", "rank", "business_id", "name", "score")
 
 
