@@ -61,6 +61,7 @@ def _broadcasts(df):
         rj.item_item_scores_all_users_query,
         rj.top5_recommendations_query,
         rj.ensemble_scores_query,
+        rj.threshold_flags_query,
     ],
 )
 def test_ratings_do_not_pass_through_the_driver(spark, sf01, query):
