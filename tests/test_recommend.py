@@ -65,6 +65,7 @@ def _broadcasts(df):
         rj.business_recommendation_eval_query,
         rj.user_user_scores_query,
         rj.candidate_item_similarity_query,
+        rj.recommender_holdout_comparison_query,
     ],
 )
 def test_ratings_do_not_pass_through_the_driver(spark, sf01, query):
