@@ -183,12 +183,14 @@ def fill_forward_backward(
     block_col: str,
     value_cols: Sequence[str],
     own: bool = True,
+    position_col: str | None = None,
 ) -> DataFrame:
     """For each value column add ``<c>__prev`` and ``<c>__next``.
 
     ``__prev`` is ``struct(order, value)`` of the last non-NULL value at or before
     the row; ``__next`` the first at or after it.  Without ``own`` the row's own value
-    is passed over, as if it were missing.  Work happens per ``(keys, block)``
+    is passed over, as if it were missing.  ``position_col``, which must rise with ``order_col``,
+    gives the structs' ``order`` if it is another column.  Work happens per ``(keys, block)``
     with running frames only (no unbounded-following frames); each block's last /
     first known value is carried across blocks through one summary row per block.
     """
@@ -196,24 +198,23 @@ def fill_forward_backward(
     part, last = [*keys, block_col], 0 if own else -1
     fwd = Window.partitionBy(*part).orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, last)
     bwd = Window.partitionBy(*part).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, last)
-    out = df
-    summaries = []
+    summaries, before_row, after_row = [], {}, {}
     for c in value_cols:
         there = F.col(c).isNotNull()
         if df.schema[c].dataType.typeName() in ("float", "double"):
             there &= ~F.isnan(c)
-        known = F.when(there, F.struct(F.col(order_col).alias("o"), F.col(c).alias("v")))
-        out = out.withColumn(f"{c}__prev", F.max(known).over(fwd)).withColumn(f"{c}__next", F.min(known).over(bwd))
+        known = F.when(there, F.struct(F.col(position_col or order_col).alias("o"), F.col(c).alias("v")))
+        before_row[f"{c}__prev"], after_row[f"{c}__next"] = F.max(known).over(fwd), F.min(known).over(bwd)
         summaries += [F.max(known).alias(f"{c}__blast"), F.min(known).alias(f"{c}__bfirst")]
+    # All columns at once: a task sorts its rows once for each direction.
+    out = df.withColumns(before_row).withColumns(after_row)
     blocks = df.groupBy(*part).agg(*summaries)
     before = Window.partitionBy(*keys).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.col(block_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = []
-    for c in value_cols:
-        blocks = blocks.withColumn(f"{c}__carry_prev", F.max(f"{c}__blast").over(before)).withColumn(
-            f"{c}__carry_next", F.min(f"{c}__bfirst").over(after)
-        )
-        carry_cols += [f"{c}__carry_prev", f"{c}__carry_next"]
+    carried_on = {f"{c}__carry_prev": F.max(f"{c}__blast").over(before) for c in value_cols}
+    carried_back = {f"{c}__carry_next": F.min(f"{c}__bfirst").over(after) for c in value_cols}
+    blocks = blocks.withColumns(carried_on).withColumns(carried_back)
+    carry_cols = [*carried_on, *carried_back]
     out = out.join(blocks.select(*part, *carry_cols), part)
     for c in value_cols:
         out = out.withColumn(f"{c}__prev", F.coalesce(f"{c}__prev", f"{c}__carry_prev")).withColumn(

@@ -37,7 +37,7 @@ def gap_fill(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Seq
     through trailing gaps.  Nothing crosses keys.
     """
     pos = series_positions(df, keys, order_col, "_pos", block)
-    filled = fill_forward_backward(pos, keys, "_pos", "_block", value_cols)
+    filled = fill_forward_backward(pos, keys, order_col, "_block", value_cols, position_col="_pos")
     for c, n in zip(value_cols, names):
         prev, nxt = F.col(f"{c}__prev"), F.col(f"{c}__next")
         interp = (
@@ -64,7 +64,7 @@ def hold_out_errors(df: DataFrame, keys: Sequence[str], order_col: str, value_co
     ``value_col, method, readings, mean_abs_error``, one row for each column and method.
     """
     pos = series_positions(df.select(*keys, order_col, *value_cols), keys, order_col, "_pos", block)
-    beside = fill_forward_backward(pos, keys, "_pos", "_block", value_cols, own=False)
+    beside = fill_forward_backward(pos, keys, order_col, "_block", value_cols, own=False, position_col="_pos")
     errors = []
     for c in value_cols:
         prev, nxt = F.col(f"{c}__prev"), F.col(f"{c}__next")

@@ -112,3 +112,16 @@ def test_warming_trend(spark):
     assert got[1].trend_f_per_decade == pytest.approx(25.0) and got[1].months == 3
     assert got[2].trend_f_per_decade == pytest.approx(10 * np.polyfit([0, 1, 0.5, 1.5], [-1, 1, -1, 1], 1)[0])
     assert (got[3].months, got[3].trend_f_per_decade) == (1, None)
+
+
+@pytest.mark.parametrize(
+    "fill",
+    [
+        lambda df, columns: gap_fill(df, ["uuid"], "seq", columns, columns),
+    ],
+)
+def test_more_columns_need_no_more_sorts(spark, fill):
+    # Each sort holds a task's rows in memory.
+    df = spark.createDataFrame([("a", 1, 1.0, 2.0)], "uuid string, seq long, lat double, lon double")
+    one, two = (fill(df, c)._jdf.queryExecution().executedPlan().toString().count("Sort [") for c in (["lat"], ["lat", "lon"]))
+    assert one == two
