@@ -118,6 +118,7 @@ def test_warming_trend(spark):
     "fill",
     [
         lambda df, columns: gap_fill(df, ["uuid"], "seq", columns, columns),
+        lambda df, columns: hold_out_errors(df, ["uuid"], "seq", columns),
     ],
 )
 def test_more_columns_need_no_more_sorts(spark, fill):
