@@ -29,17 +29,20 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti")
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as the value ``_row`` beside its text, so a verdict on the text comes back with the row."""
+    return docs.select(F.struct("*").alias("_row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier, fitted on the labels, rejects."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    keyed = _with_key(docs)
-    return _without(keyed, score_toxicity(keyed, model, "_row").where("predicted = 1")).select(*docs.columns)
+    return score_toxicity(_whole_rows(docs), model, "_row").where("predicted = 0").select("doc_id.*")
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break the length and repetition rules."""
-    keyed = _with_key(docs)
-    return _without(keyed, repetition_rules(keyed, "_row").where("NOT kept")).select(*docs.columns)
+    return repetition_rules(_whole_rows(docs), "_row").where("kept").select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,3 +27,12 @@ def test_repetitive_documents_without_an_id_go(spark):
     rows = [(None, "the same old words again\n" * 40), (None, prose(5)), (3, prose(6))]
     kept = corpus_pipeline.drop_repetitive(spark, frame(spark, rows), "").collect()
     assert {(r.doc_id, r.text) for r in kept} == set(rows[1:])
+
+
+def test_verdicts_on_one_text_shuffle_no_texts(spark, tmp_path):
+    # Made-up prose and labels.
+    docs = frame(spark, [(i, prose(i)) for i in range(20)])
+    spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repetitive):
+        plan = stage(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan
