@@ -7,8 +7,6 @@ scan without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -100,23 +98,19 @@ def repetition_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Null and empty texts have no words and fail the length rule.
     """
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [repetition_measures(x.as_py()) for x in batch.column(1)]
-            columns = list(zip(*rows)) or [()] * 8
-            kinds = [pa.int64()] * 5 + [pa.float64()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=["doc_id", *names]
-            )
-
     names = [
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "top_run_ratio", "repeated_run_ratio", "repeated_line_ratio",
     ]
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = ", ".join([f"doc_id {kind}", *(f"{n} long" for n in names[:5]), *(f"{n} double" for n in names[5:])])
-    measured = rows.mapInArrow(measure, schema)
+    kinds = [pa.int64()] * 5 + [pa.float64()] * 3
+
+    # Only the texts go to Python and only the measures come back, however wide the rows are.
+    @F.arrow_udf(", ".join([*(f"{n} long" for n in names[:5]), *(f"{n} double" for n in names[5:])]))
+    def measure(texts: pa.Array) -> pa.Array:
+        columns = list(zip(*[repetition_measures(x.as_py() or b"") for x in texts])) or [()] * 8
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    measured = docs.select(F.col(doc_id).alias("doc_id"), measure(F.col(text).cast("binary")).alias("_m")).select("doc_id", "_m.*")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_WORDS_PERCENT * F.col("n_words")
     )

@@ -146,19 +146,19 @@ def score_toxicity(
     """
     weights, bias = model
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the texts go to Python and only the scores come back, however wide the rows are.
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordCache(lambda word: tuple(f for f in word_features(word) if f in weights))
         for batch in batches:
             out = []
-            for content in batch.column(1):
-                hits = {f for fs in map(known.__getitem__, set(content.as_py().lower().split())) if fs for f in fs}
+            for content in batch:
+                hits = {f for fs in map(known.__getitem__, set((content.as_py() or "").lower().split())) if fs for f in fs}
                 z = bias + sum(weights[f] for f in sorted(hits))
                 out.append(1 / (1 + math.exp(-z)) if z > -700 else 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.float64())], names=["doc_id", "score"])
+            yield pa.array(out, pa.float64())
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"doc_id {kind}, score double").select(
+    return docs.select(F.col(doc_id).alias("doc_id"), score(F.col(text)).alias("score")).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 

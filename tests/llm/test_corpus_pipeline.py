@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, n_chars long"
@@ -36,3 +38,12 @@ def test_verdicts_on_one_text_shuffle_no_texts(spark, tmp_path):
     for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repetitive):
         plan = stage(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_verdicts_send_python_the_text_alone(spark, tmp_path):
+    # Made-up prose and labels.
+    docs = frame(spark, [(i, prose(i)) for i in range(20)]).withColumn("source", F.lit("web"))
+    spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repetitive):
+        plan = stage(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
