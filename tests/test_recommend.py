@@ -241,3 +241,10 @@ def test_dense_matrix_files(spark, tmp_path):
     (tmp_path / "test.csv").write_text("0,0,1")
     got = read_matrix(spark, [str(tmp_path / "train.csv"), str(tmp_path / "test.csv")]).collect()
     assert sorted(map(tuple, got)) == [(0, 1, 1.0), (2, 0, 1.0), (2, 2, 1.0), (3, 2, 1.0)]
+
+
+def test_dense_matrix_folder_of_several_files(spark, tmp_path):
+    for i, text in enumerate(["0,1,0\n0,0,0\n", "2,0,10\n", "0, 0 ,1.5\n0,0,1\n"]):
+        (tmp_path / f"part-{i}.csv").write_text(text)
+    got = read_matrix(spark, [str(tmp_path)]).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1.0), (2, 0, 2.0), (2, 2, 10.0), (3, 2, 1.5), (4, 2, 1.0)]
