@@ -31,17 +31,28 @@ MIN_POSITIVES = 3
 MIN_Z = 4.0
 PREFIXES = (4, 5, 6)
 PUNCTUATION = ".,;:!?\"'()[]{}<>*_-"
+# Words whose features a scoring task remembers at a time.  Large corpora hold millions of different
+# words, and each worker on a machine has its own memory of them.
+SCORED_WORDS = 100_000
 
 
-@lru_cache(maxsize=200_000)
 def word_features(word: str) -> tuple[str, ...]:
     """The word itself and its beginnings, which inflected forms share."""
     word = word.strip(PUNCTUATION)
     return (word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n)) if word else ()
 
 
+# For fitting, which reads its few texts more than once.
+_fitted_word_features = lru_cache(maxsize=200_000)(word_features)
+
+
 def text_features(text: str) -> set[str]:
-    return {f for word in set(text.lower().split()) for f in word_features(word)}
+    return {f for word in set(text.lower().split()) for f in _fitted_word_features(word)}
+
+
+def weighted_features(weights: dict[str, float]) -> WordCache:
+    """Of each word, the features that have a weight; only SCORED_WORDS words are remembered."""
+    return WordCache(lambda word: tuple([f for f in word_features(word) if f in weights]), SCORED_WORDS)
 
 
 def _sparse(texts: list[str], index: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +160,7 @@ def score_toxicity(
     # Only the texts go to Python and only the scores come back, however wide the rows are.
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordCache(lambda word: tuple(f for f in word_features(word) if f in weights))
+        known = weighted_features(weights)
         for batch in batches:
             out = []
             for content in batch:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -122,6 +123,17 @@ def test_toxicity_on_unseen_texts():
     assert sum(score(toxic()) > 0 for _ in range(100)) >= 97 and sum(score(plain()) > 0 for _ in range(100)) <= 3
 
 
+def test_scoring_toxicity_remembers_few_words():
+    known = toxicity.weighted_features({"bad": 1.0, "word*": 2.0})
+    tracemalloc.start()
+    try:
+        found = {known[f"word{i}"] for i in range(400_000)} | {known["(bad)"], known["good"]}
+        used = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert found == {("word*",), ("bad",), ()} and used < 40e6
+
+
 def test_toxicity_without_examples_scores_zero(spark):
     docs = frame(spark, ["bad", None])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
