@@ -18,6 +18,9 @@ from quarry.llm.toxicity import fit_toxicity, score_toxicity
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
+# Repeated passages of so many words are cut, even if they are short in bytes.
+PASSAGE_WORDS = 50
+
 
 def _with_key(docs: DataFrame) -> DataFrame:
     """Add ``_row``, the id and a hash of the text: only repeated rows share it."""
@@ -53,12 +56,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur more than once; parts of a character left at a cut go too.
+    """Cut passages of PASSAGE_WORDS words or 400 bytes that occur more than once.
+
+    Parts of a character left at a cut go too.
 
     Every document stays, even if nothing of its text does.
     """
     keyed = _with_key(docs)
-    cut = remove_repeated_passages(keyed, doc_id="_row").where(F.size("spans") > 0)
+    cut = remove_repeated_passages(keyed, doc_id="_row", words=PASSAGE_WORDS).where(F.size("spans") > 0)
     whole = F.expr("try_validate_utf8(CAST(kept AS string))")
     mended = F.expr("replace(make_valid_utf8(CAST(kept AS string)), '\ufffd', '')")
     fixed = cut.select(F.col("doc_id").alias("_row"), F.coalesce(whole, mended).alias("_text")).dropDuplicates(["_row"])

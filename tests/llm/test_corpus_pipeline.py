@@ -47,3 +47,18 @@ def test_verdicts_send_python_the_text_alone(spark, tmp_path):
     for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repetitive):
         plan = stage(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
         assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
+def test_repeated_passages_of_fifty_words_go_however_short(spark):
+    # Made-up prose; the passages have 50 words of one letter, 50 longer words, 49 words, and 400 bytes without a blank.
+    letters = " ".join(random.Random(1).choice("abcdefghij") for _ in range(50))
+    passages = [letters, prose(20, 50), prose(21, 49), prose(22, 100).replace(" ", "")[:400]]
+    assert len(passages[1]) < 400 and len(passages[2]) < 400 and len(passages[3]) == 400
+    # Digits around the passages differ, so that chance adds nothing to what is repeated.
+    rows = [(10 * i + k, f"{prose(100 + 10 * i + k)} {k} <{p}> {k} {prose(200 + 10 * i + k)}") for i, p in enumerate(passages) for k in (1, 2)]
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, frame(spark, rows), "").collect()}
+    gone = [0, 1, 3]
+    for doc_id, text in rows:
+        i, k = divmod(doc_id, 10)
+        # The blank and the bracket on either side are repeated too.
+        assert cut[doc_id] == (text.replace(f" <{passages[i]}> ", "") if i in gone else text)
